@@ -87,14 +87,14 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
     carry = (p.where(F.col(_LARGE)).groupBy(*keys, PIECE).agg(*piece_aggs)
              .select(*keys, PIECE, *carry_cols))
 
-    scanned = p.select(*p.columns, *[c.alias(n) for n, c in local.items()])
+    scanned = p.select(*p.columns, *[c.alias(f"_l_{n}") for n, c in local.items()])
     # Piece summaries number at most rows / piece_rows plus one per large key.
     joined = scanned.join(F.broadcast(carry), [*keys, PIECE], "left")
     out = []
     for name in [*counts, *sums]:
-        out.append((F.col(name) + F.coalesce(F.col(f"_c_{name}"), F.lit(0))).alias(name))
+        out.append((F.col(f"_l_{name}") + F.coalesce(F.col(f"_c_{name}"), F.lit(0))).alias(name))
     for name in maxes:
-        out.append(F.greatest(F.col(name), F.col(f"_c_{name}")).alias(name))
+        out.append(F.greatest(F.col(f"_l_{name}"), F.col(f"_c_{name}")).alias(name))
     keep = [c for c in df.columns if c not in local]
     return joined.select(*keep, *out)
 
