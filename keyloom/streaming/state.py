@@ -1,0 +1,146 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Spark hands each function one key's rows of a micro-batch in chunks and in
+no particular order, plus that key's saved state. Each function sorts by
+``seq``, skips records it has already applied (``seq`` at or below the last
+applied one: copies and re-deliveries), folds the rest with vectorised pandas
+code and saves the new state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+BALANCE_STATE = T.StructType([
+    T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
+    T.StructField("ms", T.LongType()), T.StructField("last_seq", T.LongType()),
+])
+BALANCE_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
+    T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
+    T.StructField("ms", T.LongType()),
+])
+SUM_STATE = T.StructType([T.StructField("balance", T.LongType()), T.StructField("last_seq", T.LongType())])
+SUM_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
+    T.StructField("balance", T.LongType()),
+])
+COLOUR_STATE = T.StructType([T.StructField("colour", T.StringType()), T.StructField("last_seq", T.LongType())])
+DELTA_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
+    T.StructField("colour", T.StringType()), T.StructField("delta", T.LongType()),
+])
+ADDRESS_STATE = T.StructType([
+    T.StructField("present", T.BooleanType()), T.StructField("address_id", T.StringType()),
+    T.StructField("address_name", T.StringType()),
+])
+ENRICHED_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
+    T.StructField("address_name", T.StringType()), T.StructField("address_id", T.StringType()),
+    T.StructField("customer_name", T.StringType()), T.StructField("customer_id", T.StringType()),
+])
+
+
+def _new_rows(chunks: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
+    rows = pd.concat(list(chunks), ignore_index=True)
+    rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    return rows.reset_index(drop=True)
+
+
+def _fold_balance(key, chunks, state):
+    count, balance, ms, last_seq = state.get if state.exists else (0, 0, 0, None)
+    rows = _new_rows(chunks, last_seq)
+    if rows.empty:
+        return None
+    counts = count + np.arange(1, len(rows) + 1, dtype=np.int64)
+    balances = balance + np.cumsum(rows["amount"].to_numpy(dtype=object))
+    times = np.maximum.accumulate(np.maximum(rows["ms"].to_numpy(dtype=np.int64), ms))
+    out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "key": key[0], "count": counts,
+                        "balance": balances.astype("int64"), "ms": times})
+    state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(rows["seq"].iloc[-1])))
+    return out
+
+
+def balance_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Count, balance and latest time after every new accepted transaction."""
+    out = _fold_balance(key, chunks, state)
+    if out is not None:
+        yield out
+
+
+def balance_per_batch(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The same fold, emitting only the key's newest totals once per batch."""
+    out = _fold_balance(key, chunks, state)
+    if out is not None:
+        yield out.tail(1)
+
+
+def sum_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Running sum after every new amount."""
+    balance, last_seq = state.get if state.exists else (0, None)
+    rows = _new_rows(chunks, last_seq)
+    if rows.empty:
+        return
+    sums = balance + np.cumsum(rows["amount"].to_numpy(dtype=object))
+    state.update((int(sums[-1]), int(rows["seq"].iloc[-1])))
+    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "key": key[0],
+                        "balance": sums.astype("int64")})
+
+
+def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Signed colour deltas as a user's valid choices arrive."""
+    current, last_seq = state.get if state.exists else (None, None)
+    rows = _new_rows(chunks, last_seq)
+    if rows.empty:
+        return
+    colours = rows["colour"].tolist()
+    prev = [current, *colours[:-1]]
+    seqs = rows["seq"].tolist()
+    out_seq, out_step, out_colour, out_delta = [], [], [], []
+    for seq, old, new in zip(seqs, prev, colours):
+        if old is None:
+            out_seq.append(seq), out_step.append(0), out_colour.append(new), out_delta.append(1)
+        elif old == new:
+            out_seq.append(seq), out_step.append(0), out_colour.append(new), out_delta.append(0)
+        else:
+            out_seq += [seq, seq]
+            out_step += [0, 1]
+            out_colour += [old, new]
+            out_delta += [-1, 1]
+    state.update((colours[-1], int(seqs[-1])))
+    yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "step": pd.Series(out_step, dtype="int32"),
+                        "colour": out_colour, "delta": pd.Series(out_delta, dtype="int64")})
+
+
+def address_lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Enrich customer rows with the address their key holds at that moment.
+
+    Rows with ``side`` 0 are address changes (``deleted`` for a tombstone),
+    rows with ``side`` 1 customer records; both share one seq order."""
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "side"], kind="stable")
+    present, aid, aname = state.get if state.exists else (False, None, None)
+    is_addr = (rows["side"] == 0).to_numpy()
+    # Running "current address" over the batch: forward-fill the latest change.
+    version = pd.Series(np.where(is_addr, np.arange(len(rows)), np.nan)).ffill()
+    ids = np.array(rows["address_id"].tolist(), dtype=object)
+    names = np.array(rows["address_name"].tolist(), dtype=object)
+    deleted = rows["deleted"].to_numpy(dtype=bool)
+    out = rows.loc[~is_addr, ["seq", "key", "customer_name", "customer_id"]].copy()
+    v = version.to_numpy()[~is_addr]
+    has = ~np.isnan(v)
+    idx = np.where(has, v, 0).astype(np.int64)
+    live = np.where(has, ~deleted[idx], present)
+    out["address_id"] = np.where(live, np.where(has, ids[idx], aid), None)
+    out["address_name"] = np.where(live, np.where(has, names[idx], aname), None)
+    if is_addr.any():
+        last = int(np.flatnonzero(is_addr)[-1])
+        present, aid, aname = (not bool(deleted[last]), ids[last], names[last])
+        state.update((present, aid if present else None, aname if present else None))
+    if len(out):
+        yield out[["seq", "key", "address_name", "address_id", "customer_name", "customer_id"]]
