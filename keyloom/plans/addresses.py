@@ -218,3 +218,10 @@ d AS (SELECT address_id AS key, 1 AS delta FROM l WHERE address_id IS NOT NULL
       UNION ALL SELECT prev, -1 FROM l WHERE prev IS NOT NULL AND n > 1)
 SELECT key, sum(delta)::BIGINT AS count FROM d GROUP BY key
 """
+
+# Reference result of customer_address_enrich_json in DuckDB.
+CUSTOMER_ADDRESS_ENRICH_JSON_SQL = f"""
+SELECT seq, key, json_object('address_name', address_name, 'address_id', address_id,
+                             'customer_name', customer_name, 'customer_id', customer_id)::VARCHAR AS value
+FROM ({CUSTOMER_ADDRESS_ENRICH_SQL})
+"""

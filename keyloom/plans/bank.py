@@ -248,3 +248,15 @@ SELECT key, count(*)::BIGINT AS count FROM (
   SELECT DISTINCT seq, key FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL)
 GROUP BY key
 """
+
+# Reference result of bank_balance_changelog_json in DuckDB.
+BANK_BALANCE_CHANGELOG_JSON_SQL = f"""
+SELECT seq, key, json_object('count', count, 'balance', balance, 'time', time)::VARCHAR AS value
+FROM ({BANK_BALANCE_CHANGELOG_SQL})
+"""
+
+# Reference result of encode_balances in DuckDB.
+ENCODE_BALANCES_SQL = f"""
+SELECT encode(key) AS key, encode(json_object('count', count, 'balance', balance, 'time', time)::VARCHAR) AS value
+FROM ({BANK_BALANCE_SQL})
+"""

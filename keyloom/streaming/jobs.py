@@ -17,7 +17,7 @@ from keyloom.functions.time import format_instant
 from keyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from keyloom.operators.records import keyed
 from keyloom.operators.tables import latest_records, table_snapshot
-from keyloom.plans import bank, colours, markets, purchases, words
+from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
 from keyloom.plans.amounts import decoded_amounts
 from keyloom.sources.logs import read_log, table_path
 from keyloom.streaming import state as st
@@ -339,3 +339,19 @@ def land_bank_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     run_land_bank_transactions(spark, table_path(source_dir, bank.TRANSACTIONS), f"{work}/landed",
                                f"{work}/checkpoint")
     return read_landed(spark, f"{work}/landed")
+
+
+# Reference SQL of the streaming jobs' final tables: each equals its batch job.
+WORD_COUNT_STREAM_SQL = words.WORD_COUNT_SQL
+BANK_BALANCE_STREAM_SQL = bank.BANK_BALANCE_CHANGELOG_SQL
+BANK_BALANCE_RESUME_SQL = bank.BANK_BALANCE_SQL
+BALANCE_STATE_SCAN_SQL = bank.BANK_BALANCE_SQL
+FAVOURITE_COLOUR_STREAM_SQL = colours.FAVOURITE_COLOUR_SQL
+MARKET_INFO_SNAPSHOT_STREAM_SQL = markets.MARKET_INFO_SNAPSHOT_SQL
+
+# Reference result of land_bank_transactions in DuckDB: one row per seq.
+LAND_BANK_TRANSACTIONS_SQL = """
+SELECT DISTINCT seq, key, value, timezone('UTC', log_time) AS log_time FROM bank_transactions
+"""
+BANK_BALANCE_SUM_STREAM_SQL = amounts.BANK_BALANCE_SUM_CHANGELOG_SQL
+CUSTOMER_ADDRESS_ENRICH_STREAM_SQL = addresses.CUSTOMER_ADDRESS_ENRICH_SQL
