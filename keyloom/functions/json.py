@@ -6,7 +6,7 @@ the variant without re-parsing the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -17,6 +17,21 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
 
 
+def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """``df`` plus column ``name`` = ``expr``, evaluated once per row.
+
+    The value comes out of a one-element generator. Catalyst pushes filters
+    below projections by substituting the projected expression, so a filter
+    on a parsed field would parse the text again; it cannot push a filter on
+    a generator's output below the generator."""
+    return df.select(*df.columns, F.explode(F.array(expr)).alias(name))
+
+
+def with_object(df: DataFrame, text: str = "value", name: str = "obj") -> DataFrame:
+    """``df`` plus ``name``: the text column parsed once as a JSON object (or null)."""
+    return computed_once(df, parse_object(F.col(text)), name)
+
+
 def _path(field: str) -> str:
     return "$['" + field.replace("'", "\\'") + "']"
 

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 def drop_copies(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Keep one row per ``seq``: rows that share an arrival number are copies of
-    one record delivered twice, identical in every column.
+    one record delivered twice.
 
-    Because copies are identical rows this is a ``distinct``, which plans as a
-    hash aggregate with a map-side step and one shuffle spread by the whole
-    row, whatever the key skew. (``dropDuplicates([seq])`` gives the same rows
-    but sorts, since it keeps the first value of each text column.)"""
-    return df.distinct()
+    Plans as an aggregate on ``seq`` with a map-side step and one shuffle
+    spread by ``seq``, so a hot key does not land in one task."""
+    return df.dropDuplicates([seq])
 
 
 def keyed(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

@@ -35,13 +35,16 @@ def _cols(names: Sequence[str] | str) -> list[str]:
 
 
 def with_pieces(df: DataFrame, keys: Sequence[str] | str, seq: str,
-                piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+                piece_rows: int = DEFAULT_PIECE_ROWS, stats_from: DataFrame | None = None) -> DataFrame:
     """Add ``_piece`` (0 for ordinary keys) and ``_large`` (true for split keys).
 
-    Pieces of a key are contiguous, non-decreasing ``seq`` ranges."""
+    Pieces of a key are contiguous, non-decreasing ``seq`` ranges. Row counts
+    only steer the split, never the result, so ``stats_from`` may be a cheaper
+    superset of the rows with the same key and seq columns (such as the raw
+    log before parsing)."""
     keys = _cols(keys)
     stats = (
-        df.groupBy(*keys)
+        (df if stats_from is None else stats_from).groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
         .where(F.col("_n") > F.lit(piece_rows))
         .select(*keys, "_lo", "_hi",
@@ -61,7 +64,7 @@ def with_pieces(df: DataFrame, keys: Sequence[str] | str, seq: str,
 def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
                    counts: Sequence[str] = (), sums: dict[str, str] | None = None,
                    maxes: dict[str, str] | None = None,
-                   piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+                   piece_rows: int = DEFAULT_PIECE_ROWS, stats_from: DataFrame | None = None) -> DataFrame:
     """Running aggregates per key in ``order``, up to and including each row.
 
     ``counts`` names output columns holding the running row count; ``sums`` and
@@ -69,7 +72,7 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
     """
     keys, order = _cols(keys), _cols(order)
     sums, maxes = dict(sums or {}), dict(maxes or {})
-    p = with_pieces(df, keys, order[0], piece_rows)
+    p = with_pieces(df, keys, order[0], piece_rows, stats_from)
 
     w = (Window.partitionBy(*keys, PIECE).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -84,6 +87,7 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
     carry_cols = [F.sum(f"_t_{n}").over(before).alias(f"_c_{n}") for n in counts]
     carry_cols += [F.sum(f"_t_{n}").over(before).alias(f"_c_{n}") for n in sums]
     carry_cols += [F.max(f"_t_{n}").over(before).alias(f"_c_{n}") for n in maxes]
+    # Summaries only cover the rows of large keys.
     carry = (p.where(F.col(_LARGE)).groupBy(*keys, PIECE).agg(*piece_aggs)
              .select(*keys, PIECE, *carry_cols))
 
@@ -100,7 +104,8 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
 
 
 def last_before(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
-                value: str, out: str, piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+                value: str, out: str, piece_rows: int = DEFAULT_PIECE_ROWS,
+                stats_from: DataFrame | None = None) -> DataFrame:
     """For each row, the last non-null ``value`` of an earlier row of its key.
 
     "Earlier" is strictly before in ``order``. ``value`` should be a struct so
@@ -109,7 +114,7 @@ def last_before(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
     row of the key carries a value.
     """
     keys, order = _cols(keys), _cols(order)
-    p = with_pieces(df, keys, order[0], piece_rows)
+    p = with_pieces(df, keys, order[0], piece_rows, stats_from)
 
     w = (Window.partitionBy(*keys, PIECE).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, -1))

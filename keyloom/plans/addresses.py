@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.json import field_text, parse_object, to_json_text
+from keyloom.functions.json import field_text, to_json_text, with_object
 from keyloom.operators.joins import asof_join
 from keyloom.operators.scan import DEFAULT_PIECE_ROWS
 from keyloom.operators.tables import compact_changelog, group_counts, snapshot_as_of, table_snapshot
@@ -30,12 +30,12 @@ ENRICHED_COLUMNS = ["seq", "key", "address_name", "address_id", "customer_name",
 
 def decoded_customers(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object, with the object as ``obj``."""
-    parsed = records.where(F.col("value").isNotNull()).withColumn("obj", parse_object(F.col("value")))
+    parsed = with_object(records.where(F.col("value").isNotNull()))
     return parsed.where(F.col("obj").isNotNull())
 
 
 def customer_rejects(records: DataFrame) -> DataFrame:
-    parsed = records.where(F.col("value").isNotNull()).withColumn("obj", parse_object(F.col("value")))
+    parsed = with_object(records.where(F.col("value").isNotNull()))
     return (parsed.where(F.col("obj").isNull())
             .select("seq", "key", "value", F.lit("value is not a JSON object").alias("reason")))
 
@@ -53,10 +53,10 @@ def customer_fields(records: DataFrame) -> DataFrame:
 def address_fields(changelog: DataFrame) -> DataFrame:
     """The changelog with ``address``: the parsed fields, null for a tombstone
     (a value that is not a JSON object gives a struct of nulls)."""
-    obj = parse_object(F.col("value"))
+    obj = F.col("obj")
     fields = F.struct(field_text(obj, "address_id").alias("address_id"),
                       field_text(obj, "address_name").alias("address_name"))
-    return changelog.select("seq", "key", F.when(F.col("value").isNotNull(), fields).alias("address"))
+    return with_object(changelog).select("seq", "key", F.when(F.col("value").isNotNull(), fields).alias("address"))
 
 
 def enrich_customers(customers: DataFrame, addresses: DataFrame,

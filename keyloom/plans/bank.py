@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.binary import encode_utf8
-from keyloom.functions.json import field_int, field_present, field_text, field_type, parse_object, to_json_text
+from keyloom.functions.json import computed_once, field_int, field_present, field_text, to_json_text, with_object
 from keyloom.functions.time import format_instant, parse_instant_millis
 from keyloom.operators.records import drop_copies, keyed
 from keyloom.operators.scan import DEFAULT_PIECE_ROWS, running_totals
@@ -28,22 +28,25 @@ TRANSACTIONS = "bank_transactions"
 
 
 def classify(records: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when accepted), ``name``, ``amount`` and ``ms``."""
-    obj = parse_object(F.col("value"))
-    time_text = F.when(field_type(obj, "time") == "STRING", field_text(obj, "time"))
-    ms = parse_instant_millis(time_text)
-    reason = (F.when(obj.isNull(), F.lit("value is not a JSON object"))
-              .when(~field_present(obj, "amount"), F.lit("no amount field"))
-              .when(~field_present(obj, "time"), F.lit("no time field"))
-              .when(time_text.isNull(), F.lit("time is not a string"))
-              .when(ms.isNull(), F.lit("time is not an ISO-8601 instant with a zone")))
-    return records.select(
-        *records.columns,
-        reason.alias("reason"),
-        field_text(obj, "name").alias("name"),
-        field_int(obj, "amount").alias("amount"),
-        ms.alias("ms"),
-    )
+    """Add ``reason`` (null when accepted), ``name``, ``amount`` and ``ms``.
+
+    The value is parsed once and the time once; the reason then only compares
+    ready columns, so filtering on it re-parses nothing. A time that is not a
+    JSON string can never match the instant pattern, so the pattern alone
+    decides whether ``time`` is usable."""
+    cols = records.columns
+    obj = F.col("_obj")
+    fields = with_object(records, "value", "_obj").select(
+        *cols, obj.isNull().alias("_not_object"),
+        field_present(obj, "amount").alias("_has_amount"), field_present(obj, "time").alias("_has_time"),
+        field_text(obj, "name").alias("name"), field_int(obj, "amount").alias("amount"),
+        field_text(obj, "time").alias("_time"))
+    timed = computed_once(fields, parse_instant_millis(F.col("_time")), "ms")
+    reason = (F.when(F.col("_not_object"), F.lit("value is not a JSON object"))
+              .when(~F.col("_has_amount"), F.lit("no amount field"))
+              .when(~F.col("_has_time"), F.lit("no time field"))
+              .when(F.col("ms").isNull(), F.lit("time is not a string holding an ISO-8601 instant with a zone")))
+    return timed.select(*cols, reason.alias("reason"), "name", "amount", "ms")
 
 
 def accepted_transactions(log: DataFrame) -> DataFrame:
@@ -65,13 +68,14 @@ def balances(accepted: DataFrame) -> DataFrame:
             .select("key", "count", "balance", _time_text(F.col("ms")).alias("time")))
 
 
-def balance_changelog(accepted: DataFrame, piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+def balance_changelog(accepted: DataFrame, piece_rows: int = DEFAULT_PIECE_ROWS,
+                      stats_from: DataFrame | None = None) -> DataFrame:
     """(seq, key, count, balance, time) after every accepted record, per key in
     seq order, starting from 0, 0 and the epoch; a late record changes count
     and balance but cannot move the time back."""
     run = running_totals(accepted, "key", ["seq"], counts=["count"],
                          sums={"balance": "amount"}, maxes={"ms": "ms"},
-                         piece_rows=piece_rows)
+                         piece_rows=piece_rows, stats_from=stats_from)
     return run.select("seq", "key", "count", "balance", _time_text(F.col("ms")).alias("time"))
 
 
@@ -110,8 +114,8 @@ def bank_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bank_balance_changelog(spark: SparkSession, source_dir: str,
                            piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
-    return balance_changelog(accepted_transactions(read_table(spark, source_dir, TRANSACTIONS)),
-                             piece_rows)
+    log = read_table(spark, source_dir, TRANSACTIONS)
+    return balance_changelog(accepted_transactions(log), piece_rows, stats_from=keyed(log).select("key", "seq"))
 
 
 def bank_balance_changelog_json(spark: SparkSession, source_dir: str,

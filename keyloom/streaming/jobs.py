@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyloom.functions.json import field_text, parse_object
+from keyloom.functions.json import field_text, with_object
 from keyloom.functions.time import format_instant
 from keyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from keyloom.operators.records import keyed
@@ -184,16 +184,15 @@ def run_customer_address_enrich_stream(spark: SparkSession, customers_path: str,
     cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger)
     addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger)
     obj = F.col("obj")
-    cust_rows = (cust.where(F.col("value").isNotNull())
-                 .withColumn("obj", parse_object(F.col("value"))).where(obj.isNotNull())
+    cust_rows = (with_object(cust.where(F.col("value").isNotNull())).where(obj.isNotNull())
                  .select(F.col("seq"), field_text(obj, "address_id").alias("key"), F.lit(1).alias("side"),
                          field_text(obj, "customer_id").alias("customer_id"),
                          field_text(obj, "customer_name").alias("customer_name"),
                          F.lit(None).cast("string").alias("address_id"),
                          F.lit(None).cast("string").alias("address_name"), F.lit(False).alias("deleted"))
                  .where(F.col("key").isNotNull()))
-    aobj = parse_object(F.col("value"))
-    addr_rows = addr.where(F.col("key").isNotNull()).select(
+    aobj = F.col("obj")
+    addr_rows = with_object(addr.where(F.col("key").isNotNull())).select(
         "seq", "key", F.lit(0).alias("side"),
         F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("string").alias("customer_name"),
         field_text(aobj, "address_id").alias("address_id"), field_text(aobj, "address_name").alias("address_name"),
