@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 def drop_copies(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Keep one row per ``seq``: rows that share an arrival number are copies of
-    one record delivered twice.
+    one record delivered twice, identical in every column.
 
-    Plans as an aggregate on ``seq`` with a map-side step and one shuffle
-    spread by ``seq``, so a hot key does not land in one task."""
-    return df.dropDuplicates([seq])
+    Since copies are identical rows this is a ``distinct``: a hash aggregate
+    with a map-side step and one shuffle spread over whole rows, so a hot key
+    does not land in one task. (``dropDuplicates([seq])`` gives the same rows,
+    but on Spark 4.1 a later ``exceptAll`` over it fails to plan.)"""
+    return df.distinct()
 
 
 def keyed(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

@@ -114,8 +114,10 @@ def bank_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bank_balance_changelog(spark: SparkSession, source_dir: str,
                            piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
-    log = read_table(spark, source_dir, TRANSACTIONS)
-    return balance_changelog(accepted_transactions(log), piece_rows, stats_from=keyed(log).select("key", "seq"))
+    accepted = accepted_transactions(read_table(spark, source_dir, TRANSACTIONS))
+    # Split statistics from a scan of just the key and seq columns.
+    keys = keyed(read_table(spark, source_dir, TRANSACTIONS)).select("key", "seq")
+    return balance_changelog(accepted, piece_rows, stats_from=keys)
 
 
 def bank_balance_changelog_json(spark: SparkSession, source_dir: str,

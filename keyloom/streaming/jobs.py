@@ -78,11 +78,19 @@ def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output:
                                       "append", GroupStateTimeout.NoTimeout))
     run_until_caught_up(_time_text(folded).writeStream.format("parquet")
                         .option("path", f"{output}/changelog"), f"{checkpoint}/changelog", "bank_balance")
-    rejects = bank.transaction_rejects(keyed(log)).dropDuplicates(["seq"])
+    # Re-delivered copies of a rejected record may both be written; readers
+    # of the rejects table take distinct rows (see read_stream_rejects), which
+    # keeps this query stateless.
+    rejects = bank.transaction_rejects(keyed(log))
     run_until_caught_up(rejects.writeStream.format("parquet").option("path", f"{output}/rejects"),
                         f"{checkpoint}/rejects", "bank_balance_rejects")
 
 
+def read_stream_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """The rejects written by :func:`run_bank_balance_stream`, one row per record."""
+    return spark.read.parquet(f"{output}/rejects").select("seq", "key", "value", "reason").distinct()
+
+
 def bank_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     work = fresh_dir(spark, "bank_balance_stream")
     run_bank_balance_stream(spark, table_path(source_dir, bank.TRANSACTIONS), f"{work}/out", f"{work}/checkpoint")

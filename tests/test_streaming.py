@@ -80,7 +80,7 @@ def test_bank_balance_stream_and_state_scan(spark, sf001, tmp_path):
     jobs.run_bank_balance_stream(spark, src, out, cp, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/changelog").select("seq", "key", "count", "balance", "time")
     assert same_rows(got, bank.bank_balance_changelog(spark, sf001))
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = jobs.read_stream_rejects(spark, out)
     assert same_rows(rejects.select("seq"), bank.bank_balance_rejects(spark, sf001).select("seq"))
 
 
