@@ -16,7 +16,9 @@ def ship_package(spark: SparkSession) -> None:
     per partition or per key (pandas state functions, user functions).
 
     The package is zipped once per session and added with ``addPyFile``;
-    where it is already installed on the executors this is harmless."""
+    where it is already installed on the executors this is harmless. Call it
+    before building the plan: a Python function keeps the list of shipped
+    files current when it is defined."""
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))

@@ -20,6 +20,7 @@ from keyloom.operators.tables import latest_records, table_snapshot
 from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
 from keyloom.plans.amounts import decoded_amounts
 from keyloom.sources.logs import read_log, table_path
+from keyloom.session import ship_package
 from keyloom.streaming import state as st
 from keyloom.streaming.runner import (
     BATCH_ID, batch_folders, fresh_dir, read_batches, read_log_stream, read_upserts,
@@ -72,6 +73,7 @@ def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output:
     Per-account state (count, balance, latest time, last applied seq) is kept
     in the checkpoint; rows go to a file sink committed with it, at
     ``output/changelog``. Unreadable records go to ``output/rejects``."""
+    ship_package(spark)
     log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger)
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_record, st.BALANCE_ROWS, st.BALANCE_STATE,
@@ -102,6 +104,7 @@ def run_bank_balance_resume(spark: SparkSession, transactions_path: str, output:
     """The per-account balance table under the stable query name
     ``bank_balance`` and ``checkpoint``: each run reads only new input and
     writes the changed accounts' rows as one upsert batch under ``output``."""
+    ship_package(spark)
     log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger)
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_batch, st.BALANCE_ROWS, st.BALANCE_STATE,
@@ -141,6 +144,7 @@ def balance_state_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_bank_balance_sum_stream(spark: SparkSession, amounts_path: str, output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> None:
     """Running sum per account after every counted amount, exactly once."""
+    ship_package(spark)
     log = read_log_stream(spark, amounts_path, binary_value=True, max_files_per_trigger=max_files_per_trigger)
     amounts = decoded_amounts(keyed(log))
     folded = (amounts.groupBy("key")
@@ -164,6 +168,7 @@ def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: st
     """Users per current colour. Each user's colour is keyed state; a change
     emits -1 for the old colour and +1 for the new, and the per-colour sums
     of those deltas are written as upserts per micro-batch."""
+    ship_package(spark)
     lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
     deltas = (colours.valid_choices(lines).groupBy("user_name")
               .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
@@ -189,6 +194,7 @@ def run_customer_address_enrich_stream(spark: SparkSession, customers_path: str,
     Both logs are read as streams and unioned; the address table is keyed
     state (a tombstone removes the entry) and enriched rows are appended to
     a file sink at ``output``."""
+    ship_package(spark)
     cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger)
     addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger)
     obj = F.col("obj")

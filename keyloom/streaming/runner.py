@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.operators.tables import latest_records
-from keyloom.session import ship_package
 from keyloom.sources.logs import log_schema, table_path
 
 BATCH_ID = "batch_id"
@@ -69,7 +68,6 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | N
     """Process everything available now, in as many micro-batches as the
     source allows, then stop. State and progress live in ``checkpoint``."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    ship_package(SparkSession.active())
     if name:
         writer = writer.queryName(name)
     query = writer.start()

@@ -46,11 +46,26 @@ ENRICHED_ROWS = T.StructType([
 
 
 def _new_rows(chunks: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = rows["seq"].to_numpy()
+    order = np.argsort(seq, kind="stable")
+    seq = seq[order]
+    keep = np.ones(len(seq), dtype=bool)
+    keep[1:] = seq[1:] != seq[:-1]
     if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    return rows.reset_index(drop=True)
+        keep &= seq > last_seq
+    return rows.iloc[order[keep]].reset_index(drop=True)
+
+
+def _running_sum(start: int, amounts: np.ndarray) -> np.ndarray:
+    """start + cumulative sum; exact Python integers when int64 could overflow
+    (the int64 output column then raises instead of wrapping)."""
+    values = amounts.astype(np.int64)
+    bound = abs(start) + (int(np.abs(values).max()) if len(values) else 0) * len(values)
+    if bound < 2**62:
+        return start + np.cumsum(values)
+    return start + np.cumsum(values.astype(object))
 
 
 def _fold_balance(key, chunks, state):
@@ -58,12 +73,13 @@ def _fold_balance(key, chunks, state):
     rows = _new_rows(chunks, last_seq)
     if rows.empty:
         return None
-    counts = count + np.arange(1, len(rows) + 1, dtype=np.int64)
-    balances = balance + np.cumsum(rows["amount"].to_numpy(dtype=object))
+    n = len(rows)
+    counts = count + np.arange(1, n + 1, dtype=np.int64)
+    balances = _running_sum(balance, rows["amount"].to_numpy())
     times = np.maximum.accumulate(np.maximum(rows["ms"].to_numpy(dtype=np.int64), ms))
-    out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "key": key[0], "count": counts,
-                        "balance": balances.astype("int64"), "ms": times})
-    state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(rows["seq"].iloc[-1])))
+    out = pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64), "key": key[0], "count": counts,
+                        "balance": balances.astype(np.int64), "ms": times})
+    state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(out["seq"].iloc[-1])))
     return out
 
 
@@ -87,10 +103,10 @@ def sum_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterato
     rows = _new_rows(chunks, last_seq)
     if rows.empty:
         return
-    sums = balance + np.cumsum(rows["amount"].to_numpy(dtype=object))
+    sums = _running_sum(balance, rows["amount"].to_numpy())
     state.update((int(sums[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "key": key[0],
-                        "balance": sums.astype("int64")})
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64), "key": key[0],
+                        "balance": sums.astype(np.int64)})
 
 
 def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
