@@ -13,6 +13,7 @@ cannot be written as one.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from keyloom.operators.scan import DEFAULT_PIECE_ROWS, PIECE, large_keys, with_pieces
 from keyloom.session import ship_package
 
 ROLES = ("filter", "value", "key", "join")
@@ -68,21 +70,36 @@ def flat_map_records(df: DataFrame, fn: Callable[[Any], list], input_col: str =
 
 def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, dict], Any],
                  state_type: T.DataType, key: str = "key", seq: str = "seq",
-                 columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+                 columns: list[str] | None = None, partitions: int | None = None,
+                 combine: Callable[[Any, Any], Any] | None = None,
+                 piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """The state after every record of each key, folding in ``seq`` order.
 
     ``step(state, record)`` gets the previous state and the record as a dict
     of ``columns`` and returns the new state; ``init()`` seeds each key.
-    Output: (seq, key, state).
+    Output: (seq, key, state). States must fit ``state_type`` (a dict for a
+    struct).
 
-    Records are hash-partitioned by key and sorted by (key, seq) inside each
-    partition; the fold then streams through the partition's Arrow batches,
+    Records are hash-partitioned and sorted by (key, seq) inside each
+    partition; the fold streams through the partition's Arrow batches,
     carrying the state across batch boundaries, so memory stays at one batch
-    however many records a key has. A fold that is not associative must see
-    a key's records one after another, so one key is folded by one task.
+    however many records a key has.
+
+    Without ``combine`` a key's records are folded one after another by one
+    task. With ``combine`` (an associative function such that folding ``xs``
+    then ``ys`` equals ``combine(fold(xs), fold(ys))``, both folds starting
+    from ``init()``), keys with more than ``piece_rows`` records are cut into
+    seq pieces folded in parallel, and each row's state is combined with the
+    summary of the pieces before it.
     """
     ship_package(df.sparkSession)
     columns = list(columns or [c for c in df.columns if c not in (key, seq)])
+    rows = df.where(F.col(key).isNotNull()).select(key, seq, *columns)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if combine is not None:
+        big = large_keys(rows, key, seq, piece_rows)
+        if big.limit(1).count() > 0:
+            return _split_fold(rows, big, init, step, combine, state_type, key, seq, columns, n)
     schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
                            T.StructField("state", state_type)])
 
@@ -90,8 +107,7 @@ def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, di
         current, state = object(), None
         for batch in batches:
             out_seq, out_key, out_state = [], [], []
-            records = batch.to_dict("records")
-            for r in records:
+            for r in batch.to_dict("records"):
                 k = r[key]
                 if k != current:
                     current, state = k, init()
@@ -101,10 +117,66 @@ def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, di
                 out_state.append(state)
             yield pd.DataFrame({seq: out_seq, key: out_key, "state": out_state})
 
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = (df.where(F.col(key).isNotNull()).select(key, seq, *columns)
-               .repartition(n, key).sortWithinPartitions(key, seq))
-    return ordered.mapInPandas(run, schema)
+    return rows.repartition(n, key).sortWithinPartitions(key, seq).mapInPandas(run, schema)
+
+
+def _split_fold(rows: DataFrame, big: DataFrame, init, step, combine, state_type: T.DataType,
+                key: str, seq: str, columns: list[str], n: int) -> DataFrame:
+    """Fold with large keys cut into seq pieces; see :func:`fold_per_key`."""
+    pieces = with_pieces(rows, key, seq, large=big).drop("_large")
+    local_schema = T.StructType([
+        T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
+        T.StructField(PIECE, T.IntegerType()), T.StructField("state", T.BinaryType()),
+    ])
+
+    def local_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = object(), None
+        for batch in batches:
+            out = {seq: [], key: [], PIECE: [], "state": []}
+            for r in batch.to_dict("records"):
+                group = (r[key], r[PIECE])
+                if group != current:
+                    current, state = group, init()
+                state = step(state, {c: r[c] for c in columns})
+                out[seq].append(r[seq])
+                out[key].append(r[key])
+                out[PIECE].append(r[PIECE])
+                out["state"].append(pickle.dumps(state))
+            yield pd.DataFrame(out)
+
+    local = (pieces.repartition(n, key, PIECE).sortWithinPartitions(key, PIECE, seq)
+             .mapInPandas(local_fold, local_schema))
+
+    def carry_in(summaries: pd.DataFrame) -> pd.DataFrame:
+        summaries = summaries.sort_values(PIECE)
+        acc, carries = None, []
+        for blob in summaries["summary"]:
+            carries.append(None if acc is None else pickle.dumps(acc))
+            part = pickle.loads(blob)
+            acc = part if acc is None else combine(acc, part)
+        return pd.DataFrame({key: summaries[key].to_numpy(), PIECE: summaries[PIECE].to_numpy(),
+                             "carry": carries})
+
+    carry_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(PIECE, T.IntegerType()),
+                                 T.StructField("carry", T.BinaryType())])
+    # One summary per piece of a large key: at most rows / piece_rows rows,
+    # and one group per large key holds only that key's pieces.
+    carries = (local.join(F.broadcast(big.select(key)), key, "inner")
+               .groupBy(key, PIECE).agg(F.max_by("state", F.col(seq)).alias("summary"))
+               .groupBy(key).applyInPandas(carry_in, carry_schema))
+    out_schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
+                               T.StructField("state", state_type)])
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            states = []
+            for blob, carry in zip(batch["state"], batch["carry"]):
+                state = pickle.loads(blob)
+                states.append(state if carry is None else combine(pickle.loads(carry), state))
+            yield pd.DataFrame({seq: batch[seq].to_numpy(), key: batch[key].to_numpy(), "state": states})
+
+    return (local.join(F.broadcast(carries), [key, PIECE], "left")
+            .select(seq, key, "state", "carry").mapInPandas(finish, out_schema))
 
 
 def final_states(folded: DataFrame, key: str = "key", seq: str = "seq") -> DataFrame:

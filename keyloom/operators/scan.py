@@ -34,22 +34,34 @@ def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def large_keys(df: DataFrame, keys: Sequence[str] | str, seq: str,
+               piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Keys with more than ``piece_rows`` rows, with their seq bounds and piece
+    count. A partial aggregate, so a hot key is combined map-side; the result
+    has at most rows / ``piece_rows`` rows."""
+    keys = _cols(keys)
+    return (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
+        .where(F.col("_n") > F.lit(piece_rows))
+        .select(*keys, "_lo", "_hi",
+                F.ceil(F.col("_n") / F.lit(piece_rows)).alias("_pieces"))
+    )
+
+
 def with_pieces(df: DataFrame, keys: Sequence[str] | str, seq: str,
-                piece_rows: int = DEFAULT_PIECE_ROWS, stats_from: DataFrame | None = None) -> DataFrame:
+                piece_rows: int = DEFAULT_PIECE_ROWS, stats_from: DataFrame | None = None,
+                large: DataFrame | None = None) -> DataFrame:
     """Add ``_piece`` (0 for ordinary keys) and ``_large`` (true for split keys).
 
     Pieces of a key are contiguous, non-decreasing ``seq`` ranges. Row counts
     only steer the split, never the result, so ``stats_from`` may be a cheaper
     superset of the rows with the same key and seq columns (such as the raw
-    log before parsing)."""
+    log before parsing). ``large`` may pass a :func:`large_keys` table that
+    was already computed."""
     keys = _cols(keys)
-    stats = (
-        (df if stats_from is None else stats_from).groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
-        .where(F.col("_n") > F.lit(piece_rows))
-        .select(*keys, "_lo", "_hi",
-                F.ceil(F.col("_n") / F.lit(piece_rows)).alias("_pieces"))
-    )
+    stats = large if large is not None else large_keys(df if stats_from is None else stats_from,
+                                                        keys, seq, piece_rows)
     # At most rows / piece_rows keys exceed the threshold: bounded, so broadcast.
     tagged = df.join(F.broadcast(stats), keys, "left")
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")

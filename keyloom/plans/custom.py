@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from keyloom.operators.custom import flat_map_records, fold_per_key, map_records
+from keyloom.operators.scan import DEFAULT_PIECE_ROWS
 from keyloom.plans.bank import accepted_transactions
 from keyloom.sources.logs import read_table
 
@@ -79,14 +80,49 @@ def start_balance() -> int:
 
 def add_with_overdraft_fee(balance: int, record: dict) -> int:
     """Accumulator: add the amount, and charge a fee whenever the balance is
-    below zero afterwards. The order of records changes the result."""
+    below zero afterwards. The order of records changes the result, and the
+    fold cannot be split, so each account is folded by one task."""
     balance += int(record["amount"])
     return balance - OVERDRAFT_FEE if balance < 0 else balance
 
 
-def user_fold_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Balance with overdraft fees per account after every accepted
-    transaction, folded in arrival order: (seq, key, state)."""
+LOWEST_BALANCE = T.StructType([T.StructField("balance", T.LongType()), T.StructField("lowest", T.LongType())])
+
+
+def no_activity() -> dict:
+    return {"balance": 0, "lowest": None}
+
+
+def add_amount(state: dict, record: dict) -> dict:
+    """Accumulator: the running balance and the lowest balance reached so far.
+    Order matters (the same amounts in another order reach other lows)."""
+    balance = state["balance"] + int(record["amount"])
+    lowest = balance if state["lowest"] is None else min(state["lowest"], balance)
+    return {"balance": balance, "lowest": lowest}
+
+
+def chain(first: dict, second: dict) -> dict:
+    """Combine the states of two consecutive runs of records: the second run's
+    lows are shifted by the first run's balance. Associative, not commutative."""
+    if second["lowest"] is None:
+        return first
+    shifted = first["balance"] + second["lowest"]
+    lowest = shifted if first["lowest"] is None else min(first["lowest"], shifted)
+    return {"balance": first["balance"] + second["balance"], "lowest": lowest}
+
+
+def user_fold_per_key(spark: SparkSession, source_dir: str, piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Per account, after every accepted transaction in arrival order, the
+    balance and the lowest balance reached so far: (seq, key, state). The
+    fold comes with a combine, so a very busy account is folded in pieces."""
+    accepted = accepted_transactions(read_table(spark, source_dir, "bank_transactions"))
+    return fold_per_key(accepted.select("seq", "key", "amount"), no_activity, add_amount, LOWEST_BALANCE,
+                        columns=["amount"], combine=chain, piece_rows=piece_rows)
+
+
+def overdraft_fee_fold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account, the balance with overdraft fees after every accepted
+    transaction, folded in arrival order without splitting: (seq, key, state)."""
     accepted = accepted_transactions(read_table(spark, source_dir, "bank_transactions"))
     return fold_per_key(accepted.select("seq", "key", "amount"), start_balance,
                         add_with_overdraft_fee, T.LongType(), columns=["amount"])
