@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
             raise SystemExit(f"unknown job {args.job}; try: {', '.join(sorted(BATCH_JOBS))}")
         print(BATCH_JOBS[args.job](spark, args.input, args.output))
     else:
-        _stream(args.job, spark, args.input, os.path.join(args.output, args.job), args.checkpoint,
+        _stream(args.job, spark, args.input, os.path.join(args.output, f"{args.job}_stream"), args.checkpoint,
                 args.max_files_per_trigger)
 
 
