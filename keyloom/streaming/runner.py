@@ -80,7 +80,8 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | N
 def batch_folders(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``.
 
-    A replayed batch overwrites its own folder, so every batch lands once."""
+    Only this job writes ``batch_id=N``, and only for batch N; a batch that is
+    replayed after a failure rewrites that folder, so every batch lands once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_ID}={batch_id}"))
     return write

@@ -12,7 +12,7 @@ from keyloom.functions.time import format_instant, parse_instant_millis
 
 
 @pytest.mark.parametrize("line, tokens", [
-    ("kafka streams udemy", ["kafka", "streams", "udemy"]),
+    ("logs streams tables", ["logs", "streams", "tables"]),
     ("A b.", ["a", "b"]),
     (" a", ["", "a"]),
     ("", [""]),

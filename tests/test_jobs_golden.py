@@ -8,29 +8,29 @@ from tests.conftest import rows_of, write_logs
 
 def test_word_count_sample(spark, tmp_path):
     src = write_logs(str(tmp_path), text_lines=[
-        (0, None, "kafka streams udemy"), (1, None, "kafka data processing"), (2, None, "kafka streams course"),
+        (0, None, "logs streams tables"), (1, None, "logs data processing"), (2, None, "logs streams joins"),
     ])
     assert rows_of(words.word_count(spark, src)) == sorted(
-        [("course", 1), ("data", 1), ("kafka", 3), ("processing", 1), ("streams", 2), ("udemy", 1)])
+        [("joins", 1), ("data", 1), ("logs", 3), ("processing", 1), ("streams", 2), ("tables", 1)])
 
 
 def test_word_count_odd_lines(spark, tmp_path):
     src = write_logs(str(tmp_path), text_lines=[
         (0, None, "A b."), (1, None, " a"), (2, None, ""), (3, None, "!!"), (4, None, "Café x_1"),
-        (5, None, "it's"), (6, None, None), (7, "k", "KAFKA Kafka"),
+        (5, None, "it's"), (6, None, None), (7, "k", "LOGS Logs"),
     ])
     counts = dict(rows_of(words.word_count(spark, src)))
-    assert counts == {"a": 2, "b": 1, "": 2, "caf": 1, "x_1": 1, "it": 1, "s": 1, "kafka": 2}
+    assert counts == {"a": 2, "b": 1, "": 2, "caf": 1, "x_1": 1, "it": 1, "s": 1, "logs": 2}
     tokens = rows_of(words.word_tokens(spark, src), "seq", "position", "word")
     assert (1, 0, "") in tokens and (1, 1, "a") in tokens and not [t for t in tokens if t[0] == 3]
     changelog = rows_of(words.word_count_changelog(spark, src), "seq", "position", "word", "count")
-    assert [r for r in changelog if r[2] == "kafka"] == [(7, 0, "kafka", 1), (7, 1, "kafka", 2)]
+    assert [r for r in changelog if r[2] == "logs"] == [(7, 0, "logs", 1), (7, 1, "logs", 2)]
 
 
 COLOUR_LINES = [
-    (0, None, "stephane,blue"), (1, None, "john,green"), (2, None, "stephane,red"), (3, None, "alice,red"),
-    (4, None, "ALICE,Red"), (5, None, "john,yellow"), (6, None, "john, blue"), (7, None, "john"),
-    (8, None, "bob,"), (9, None, "john,blue,x"), (10, None, ",red"), (11, None, None),
+    (0, None, "user1,blue"), (1, None, "user2,green"), (2, None, "user1,red"), (3, None, "user3,red"),
+    (4, None, "USER3,Red"), (5, None, "user2,yellow"), (6, None, "user2, blue"), (7, None, "user2"),
+    (8, None, "user4,"), (9, None, "user2,blue,x"), (10, None, ",red"), (11, None, None),
 ]
 
 
@@ -51,7 +51,7 @@ def test_favourite_colour_changelog_sample(spark, tmp_path):
     deltas = sorted(tuple(r) for r in colours.colour_count_deltas(spark, src).collect())
     assert (4, 0, "red", 0) in deltas and (9, 0, "green", -1) in deltas
     table = rows_of(colours.colour_choice_table(spark, src))
-    assert table == sorted([("stephane", "red", 2), ("john", "blue", 9), ("alice", "red", 4), ("", "red", 10)])
+    assert table == sorted([("user1", "red", 2), ("user2", "blue", 9), ("user3", "red", 4), ("", "red", 10)])
 
 
 # Made-up transactions for the test, covering each coercion and rejection rule.
