@@ -23,7 +23,7 @@ from keyloom.sources.logs import read_log, table_path
 from keyloom.session import ship_package
 from keyloom.streaming import state as st
 from keyloom.streaming.runner import (
-    BATCH_ID, batch_folders, fresh_dir, read_batches, read_log_stream, read_upserts,
+    BATCH_ID, STATEFUL_BATCH_BYTES, batch_folders, fresh_dir, read_batches, read_log_stream, read_upserts,
     run_until_caught_up,
 )
 
@@ -74,7 +74,8 @@ def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output:
     in the checkpoint; rows go to a file sink committed with it, at
     ``output/changelog``. Unreadable records go to ``output/rejects``."""
     ship_package(spark)
-    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger,
+                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_record, st.BALANCE_ROWS, st.BALANCE_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -105,7 +106,8 @@ def run_bank_balance_resume(spark: SparkSession, transactions_path: str, output:
     ``bank_balance`` and ``checkpoint``: each run reads only new input and
     writes the changed accounts' rows as one upsert batch under ``output``."""
     ship_package(spark)
-    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger,
+                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_batch, st.BALANCE_ROWS, st.BALANCE_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -145,7 +147,8 @@ def run_bank_balance_sum_stream(spark: SparkSession, amounts_path: str, output:
                                 max_files_per_trigger: int | None = None) -> None:
     """Running sum per account after every counted amount, exactly once."""
     ship_package(spark)
-    log = read_log_stream(spark, amounts_path, binary_value=True, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, amounts_path, binary_value=True, max_files_per_trigger=max_files_per_trigger,
+                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
     amounts = decoded_amounts(keyed(log))
     folded = (amounts.groupBy("key")
               .applyInPandasWithState(st.sum_per_record, st.SUM_ROWS, st.SUM_STATE,
@@ -169,7 +172,8 @@ def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: st
     emits -1 for the old colour and +1 for the new, and the per-colour sums
     of those deltas are written as upserts per micro-batch."""
     ship_package(spark)
-    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
+    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
+                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
     deltas = (colours.valid_choices(lines).groupBy("user_name")
               .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -195,8 +199,10 @@ def run_customer_address_enrich_stream(spark: SparkSession, customers_path: str,
     state (a tombstone removes the entry) and enriched rows are appended to
     a file sink at ``output``."""
     ship_package(spark)
-    cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger)
-    addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger)
+    cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger,
+                           max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+    addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger,
+                           max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
     obj = F.col("obj")
     cust_rows = (with_object(cust.where(F.col("value").isNotNull())).where(obj.isNotNull())
                  .select(F.col("seq"), field_text(obj, "address_id").alias("key"), F.lit(1).alias("side"),

@@ -43,16 +43,26 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+# Input per micro-batch for jobs that hand a key's rows of a batch to pandas:
+# it bounds the largest such group, even on a first run over a long backlog.
+STATEFUL_BATCH_BYTES = 1 << 30
+
+
 def read_log_stream(spark: SparkSession, path: str, binary_value: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A keyed log at ``path`` read as a file stream with an explicit schema.
 
     ``path`` is a folder of Parquet files, or one Parquet file (streamed from
     its folder with a name filter). A first run starts at the earliest file; a
-    restart resumes after the last committed one."""
+    restart resumes after the last committed one. ``max_files_per_trigger``
+    or ``max_bytes_per_trigger`` cap each micro-batch (a batch holds at least
+    one file)."""
     reader = spark.readStream.schema(log_schema(binary_value))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
