@@ -40,25 +40,22 @@ def _union_for_asof(stream: DataFrame, changelog: DataFrame, key: str, seq: str,
 
 
 def asof_join(stream: DataFrame, changelog: DataFrame, key: str = "key",
-                   seq: str = "seq", table_value: str = "value", out: str = "table_value",
-                   piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+              seq: str = "seq", table_value: str = "value", out: str = "table_value",
+              piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """Attach to every stream row the table value its key held just before it.
 
     ``stream`` and ``changelog`` share one ``seq`` order. Changelog rows with a
     null key are skipped and a null value deletes the key. Stream rows with a
-    null key get null. The result has the stream's columns plus ``out``: the
-    table value (null when the key was absent or deleted at that moment).
+    null key have nothing to join and are dropped. The result has the
+    stream's columns plus ``out``: the table value (null when the key was
+    absent or deleted at that moment).
 
     Both sides are unioned and scanned once per key in ``seq`` order, with the
     table first on equal ``seq``; a large key is split into ``seq`` pieces.
     """
     both = _union_for_asof(stream, changelog, key, seq, table_value)
     scanned = last_before(both, "_k", ["_q", "_side"], "_t", "_before", piece_rows)
-    matched = scanned.where(F.col("_side") == 1).select(
-        "_s.*", F.col("_before")["v"].alias(out))
-    nokey = stream.where(F.col(key).isNull()).select(
-        *stream.columns, F.lit(None).cast(changelog.schema[table_value].dataType).alias(out))
-    return matched.unionByName(nokey)
+    return scanned.where(F.col("_side") == 1).select("_s.*", F.col("_before")["v"].alias(out))
 
 
 def checked_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -39,6 +39,8 @@ def large_keys(df: DataFrame, keys: Sequence[str] | str, seq: str,
     """Keys with more than ``piece_rows`` rows, with their seq bounds and piece
     count. A partial aggregate, so a hot key is combined map-side; the result
     has at most rows / ``piece_rows`` rows."""
+    if piece_rows < 1:
+        raise ValueError("piece_rows must be at least 1")
     keys = _cols(keys)
     return (
         df.groupBy(*keys)

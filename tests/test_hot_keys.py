@@ -81,10 +81,10 @@ def test_asof_join_tombstones_and_missing_keys(spark):
     table = spark.createDataFrame([(i * 2, "k", None if i % 4 == 3 else f"v{i}") for i in range(40)],
                                   "seq long, key string, value string")
     got = {r["seq"]: r["table_value"] for r in asof_join(stream, table, piece_rows=3).collect()}
+    assert sorted(got) == [i * 2 + 1 for i in range(40) if i % 3]
     for i in range(40):
-        seq = i * 2 + 1
-        expected = None if i % 3 == 0 or i % 4 == 3 else f"v{i}"
-        assert got[seq] == expected
+        if i % 3:
+            assert got[i * 2 + 1] == (None if i % 4 == 3 else f"v{i}")
 
 
 def test_group_deltas_split_equals_unsplit(spark):
