@@ -42,6 +42,11 @@ BATCH_JOBS = {
 }
 
 
+STREAM_JOBS = ("word_count", "favourite_colour", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
+               "customer_address_enrich", "market_info_snapshot", "order_market_enrich",
+               "user_purchases_enrich", "land_bank_transactions")
+
+
 def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str, files: int | None) -> None:
     def t(table: str) -> str:
         return table_path(src, table)
@@ -82,6 +87,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         print("batch:", ", ".join(sorted(BATCH_JOBS)))
+        print("stream:", ", ".join(sorted(STREAM_JOBS)))
         return
     spark = SparkSession.builder.appName(f"keyloom-{args.job}").getOrCreate()
     if args.command == "run":
