@@ -41,3 +41,36 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<value:string>" in plan
     plan = plan_of(purchases.purchases_per_user(spark, sf001))
     assert "log_time" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _all_batch_queries():
+    from keyloom.plans import custom
+    modules = (words, colours, bank, amounts, addresses, markets, purchases, custom)
+    found = []
+    for module in modules:
+        for name in dir(module):
+            fn = getattr(module, name)
+            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith(("run_", "_"))
+                    and fn.__code__.co_varnames[:2] == ("spark", "source_dir")):
+                found.append(fn)
+    return found
+
+
+@pytest.mark.parametrize("query", _all_batch_queries(), ids=lambda q: q.__name__)
+def test_no_cross_or_nested_loop_joins(spark, sf001, query):
+    plan = plan_of(query(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_asof_join_shuffles_the_union_once(spark, sf001):
+    """One shuffle of all rows by (key, piece) feeds the scan; the only other
+    (key, piece) shuffle carries summaries of large keys, behind an inner join
+    with the large-key table; no sort-merge or range join."""
+    df = addresses.customer_address_enrich(spark, sf001)
+    df.count()
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    by_piece = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(_k" in line and "_piece" in line]
+    assert len(by_piece) == 2
+    below_second = "\n".join(lines[by_piece[1]:])
+    assert "BroadcastHashJoin" in below_second and "Inner" in below_second
+    assert not any("SortMergeJoin" in line for line in lines)
