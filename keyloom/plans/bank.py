@@ -140,6 +140,27 @@ def transactions_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return log.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
+def late_transactions(spark: SparkSession, source_dir: str,
+                      piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Accepted transactions that arrived after a transaction of the same
+    account with a later event time: (seq, key, event_time, latest_time).
+    They still count toward the balance but do not move its time back."""
+    accepted = accepted_transactions(read_table(spark, source_dir, TRANSACTIONS))
+    keys = keyed(read_table(spark, source_dir, TRANSACTIONS)).select("key", "seq")
+    run = running_totals(accepted, "key", ["seq"], maxes={"latest": "ms"}, piece_rows=piece_rows,
+                         stats_from=keys)
+    return (run.where(F.col("ms") < F.col("latest"))
+            .select("seq", "key", F.timestamp_millis("ms").alias("event_time"),
+                    F.timestamp_millis("latest").alias("latest_time")))
+
+
+def redelivered_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records delivered more than once (rows sharing a seq): (seq, key, copies)."""
+    log = read_table(spark, source_dir, TRANSACTIONS)
+    return (log.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"), F.first("key").alias("key"))
+            .where(F.col("copies") > 1).select("seq", "key", "copies"))
+
+
 def run_bank_balance(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
     """Write ``output_dir/bank_balance`` and the rejects to ``output_dir/bank_balance_rejects``."""
     out = {"bank_balance": os.path.join(output_dir, "bank_balance"),
@@ -266,3 +287,18 @@ ENCODE_BALANCES_SQL = f"""
 SELECT encode(key) AS key, encode(json_object('count', count, 'balance', balance, 'time', time)::VARCHAR) AS value
 FROM ({BANK_BALANCE_SQL})
 """
+
+# Reference result of late_transactions in DuckDB: the running latest time
+# of earlier records per account, compared with each record's own.
+LATE_TRANSACTIONS_SQL = f"""
+WITH a AS (SELECT seq, key, event_ms FROM ({_DECODED_SQL}) WHERE reason IS NULL AND key IS NOT NULL),
+w AS (SELECT *, max(event_ms) OVER (PARTITION BY key ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM a)
+SELECT seq, key, make_timestamp(event_ms * 1000) AS event_time, make_timestamp(before * 1000) AS latest_time
+FROM w WHERE event_ms < before
+"""
+
+# Reference result of redelivered_transactions in DuckDB.
+REDELIVERED_TRANSACTIONS_SQL = """
+SELECT seq, any_value(key) AS key, count(*)::BIGINT AS copies FROM bank_transactions GROUP BY seq HAVING count(*) > 1
+"""

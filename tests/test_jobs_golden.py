@@ -89,6 +89,8 @@ def test_bank_balance_sample(spark, tmp_path):
     assert decoded[3]["amount"] == 3 and decoded[6]["key"] is None
     assert str(decoded[3]["event_time"]).startswith("1969-01-01")
     assert rows_of(bank.transactions_per_account(spark, src)) == [("a", 3), ("b", 7)]
+    assert rows_of(bank.late_transactions(spark, src), "seq", "key") == [(1, "a")]
+    assert rows_of(bank.redelivered_transactions(spark, src)) == [(2, "a", 2)]
 
 
 def test_bank_balance_json_and_bytes(spark, tmp_path):

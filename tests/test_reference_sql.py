@@ -24,6 +24,8 @@ CASES = [
     (bank.bank_balance_changelog_json, bank.BANK_BALANCE_CHANGELOG_JSON_SQL),
     (bank.encode_balances, bank.ENCODE_BALANCES_SQL),
     (bank.transactions_per_account, bank.TRANSACTIONS_PER_ACCOUNT_SQL),
+    (bank.late_transactions, bank.LATE_TRANSACTIONS_SQL),
+    (bank.redelivered_transactions, bank.REDELIVERED_TRANSACTIONS_SQL),
     (amounts.decode_amounts, amounts.DECODE_AMOUNTS_SQL),
     (amounts.bank_balance_sum, amounts.BANK_BALANCE_SUM_SQL),
     (amounts.bank_balance_sum_changelog, amounts.BANK_BALANCE_SUM_CHANGELOG_SQL),
