@@ -41,7 +41,7 @@ def _union_for_asof(stream: DataFrame, changelog: DataFrame, key: str, seq: str,
 
 def asof_join(stream: DataFrame, changelog: DataFrame, key: str = "key",
               seq: str = "seq", table_value: str = "value", out: str = "table_value",
-              piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+              piece_rows: int = DEFAULT_PIECE_ROWS, stats_from: DataFrame | None = None) -> DataFrame:
     """Attach to every stream row the table value its key held just before it.
 
     ``stream`` and ``changelog`` share one ``seq`` order. Changelog rows with a
@@ -52,9 +52,12 @@ def asof_join(stream: DataFrame, changelog: DataFrame, key: str = "key",
 
     Both sides are unioned and scanned once per key in ``seq`` order, with the
     table first on equal ``seq``; a large key is split into ``seq`` pieces.
+    ``stats_from`` may give cheaper (key, seq) rows of both sides, such as the
+    raw logs, to size the pieces.
     """
     both = _union_for_asof(stream, changelog, key, seq, table_value)
-    scanned = last_before(both, "_k", ["_q", "_side"], "_t", "_before", piece_rows)
+    stats = None if stats_from is None else stats_from.select(F.col(key).alias("_k"), F.col(seq).alias("_q"))
+    scanned = last_before(both, "_k", ["_q", "_side"], "_t", "_before", piece_rows, stats_from=stats)
     return scanned.where(F.col("_side") == 1).select("_s.*", F.col("_before")["v"].alias(out))
 
 
