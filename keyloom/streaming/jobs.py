@@ -23,8 +23,8 @@ from keyloom.sources.logs import read_log, table_path
 from keyloom.session import ship_package
 from keyloom.streaming import state as st
 from keyloom.streaming.runner import (
-    BATCH_ID, STATEFUL_BATCH_BYTES, batch_folders, fresh_dir, read_batches, read_log_stream, read_upserts,
-    run_until_caught_up,
+    BATCH_ID, batch_folders, fresh_dir, read_batches, read_log_stream, read_upserts,
+    run_until_caught_up, stateful_batch_bytes,
 )
 
 
@@ -75,7 +75,7 @@ def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output:
     ``output/changelog``. Unreadable records go to ``output/rejects``."""
     ship_package(spark)
     log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+                          max_bytes_per_trigger=stateful_batch_bytes(spark))
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_record, st.BALANCE_ROWS, st.BALANCE_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -107,7 +107,7 @@ def run_bank_balance_resume(spark: SparkSession, transactions_path: str, output:
     writes the changed accounts' rows as one upsert batch under ``output``."""
     ship_package(spark)
     log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+                          max_bytes_per_trigger=stateful_batch_bytes(spark))
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_batch, st.BALANCE_ROWS, st.BALANCE_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -148,7 +148,7 @@ def run_bank_balance_sum_stream(spark: SparkSession, amounts_path: str, output:
     """Running sum per account after every counted amount, exactly once."""
     ship_package(spark)
     log = read_log_stream(spark, amounts_path, binary_value=True, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+                          max_bytes_per_trigger=stateful_batch_bytes(spark))
     amounts = decoded_amounts(keyed(log))
     folded = (amounts.groupBy("key")
               .applyInPandasWithState(st.sum_per_record, st.SUM_ROWS, st.SUM_STATE,
@@ -173,7 +173,7 @@ def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: st
     of those deltas are written as upserts per micro-batch."""
     ship_package(spark)
     lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+                          max_bytes_per_trigger=stateful_batch_bytes(spark))
     deltas = (colours.valid_choices(lines).groupBy("user_name")
               .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -200,9 +200,9 @@ def run_customer_address_enrich_stream(spark: SparkSession, customers_path: str,
     a file sink at ``output``."""
     ship_package(spark)
     cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger,
-                           max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+                           max_bytes_per_trigger=stateful_batch_bytes(spark))
     addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger,
-                           max_bytes_per_trigger=STATEFUL_BATCH_BYTES)
+                           max_bytes_per_trigger=stateful_batch_bytes(spark))
     obj = F.col("obj")
     cust_rows = (with_object(cust.where(F.col("value").isNotNull())).where(obj.isNotNull())
                  .select(F.col("seq"), field_text(obj, "address_id").alias("key"), F.lit(1).alias("side"),

@@ -45,7 +45,14 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 # Input per micro-batch for jobs that hand a key's rows of a batch to pandas:
 # it bounds the largest such group, even on a first run over a long backlog.
+# A session can change it with spark.keyloom.stream.maxBytesPerTrigger.
 STATEFUL_BATCH_BYTES = 1 << 30
+BATCH_BYTES_CONF = "spark.keyloom.stream.maxBytesPerTrigger"
+
+
+def stateful_batch_bytes(spark: SparkSession) -> int:
+    """Input bytes per micro-batch for jobs with pandas state."""
+    return int(spark.conf.get(BATCH_BYTES_CONF, str(STATEFUL_BATCH_BYTES)))
 
 
 def read_log_stream(spark: SparkSession, path: str, binary_value: bool = False,
