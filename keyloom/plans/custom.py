@@ -9,9 +9,12 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.operators.custom import flat_map_records, fold_per_key, map_records
+from keyloom.operators.joins import lookup_join
+from keyloom.operators.tables import table_snapshot
 from keyloom.operators.scan import DEFAULT_PIECE_ROWS
 from keyloom.plans.bank import accepted_transactions
 from keyloom.sources.logs import read_table
@@ -46,18 +49,31 @@ def display_name(value: str | None) -> str | None:
 
 
 def name_at_address(name: str | None, address: str | None) -> str:
-    """Joiner: one label from two values."""
-    return f"{name or '?'} @ {address or '?'}"
+    """Joiner: a label from a customer's name and the JSON of their address
+    (the other side of the join; null when the address is unknown)."""
+    place = None
+    if address is not None:
+        try:
+            obj = json.loads(address)
+        except ValueError:
+            obj = None
+        place = obj.get("address_name") if isinstance(obj, dict) else None
+    return f"{name or '?'} @ {place or '?'}"
 
 
 def user_mapped_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer records passed through a user filter, key selector, value mapper
-    and joiner: (seq, key, value, label)."""
+    """Customer records through a user filter, key selector and value mapper,
+    then left-joined to the current address table with a user joiner that
+    builds a label from both sides: (seq, key, value, label)."""
     records = read_table(spark, source_dir, "customer_records").select("seq", "key", "value")
     kept = map_records(records, has_customer_id, "filter", ["value"])
     rekeyed = map_records(kept, address_key, "key", ["key", "value"])
     named = map_records(rekeyed, display_name, "value", ["value"])
-    return map_records(named, name_at_address, "join", ["value", "key"], out="label")
+    addresses = table_snapshot(read_table(spark, source_dir, "address_changes")).select(
+        "key", F.col("value").alias("address"))
+    joined = lookup_join(named, addresses, "key", "left")
+    return map_records(joined, name_at_address, "join", ["value", "address"], out="label").select(
+        "seq", "key", "value", "label")
 
 
 def whitespace_words(line: str) -> list[str]:
