@@ -34,6 +34,13 @@ def split_log(src_file: str, folder: str, parts: int = PARTS, bounds: list[int]
     return paths
 
 
+def seq_below(table, bound, invert=False):
+    """Row mask of an Arrow table: seq below ``bound`` (or at or above it)."""
+    import pyarrow.compute as pc
+    mask = pc.less(table.column("seq"), bound)
+    return pc.invert(mask) if invert else mask
+
+
 def same_rows(a, b) -> bool:
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -152,3 +159,34 @@ def test_market_snapshot_stream_and_landing(spark, sf001, tmp_path):
     source = spark.read.parquet(os.path.join(sf001, "bank_transactions.parquet")).distinct()
     assert got.count() == got.select("seq").distinct().count()
     assert same_rows(got, source.select("seq", "key", "value", "log_time"))
+
+
+@pytest.mark.slow
+def test_order_enrichment_sees_markets_added_while_running(spark, sf001, tmp_path):
+    from keyloom.sources.logs import read_log
+    orders_all = pq.read_table(os.path.join(sf001, "market_orders.parquet")).sort_by("seq")
+    markets_all = pq.read_table(os.path.join(sf001, "market_info.parquet")).sort_by("seq")
+    half = orders_all.column("seq").to_pylist()[orders_all.num_rows // 2]
+    orders_dir, markets_dir = tmp_path / "orders", tmp_path / "markets"
+    orders_dir.mkdir()
+    markets_dir.mkdir()
+    early = markets_all.filter(seq_below(markets_all, half))
+    pq.write_table(orders_all.filter(seq_below(orders_all, half)), str(orders_dir / "part-000.parquet"))
+    pq.write_table(early, str(markets_dir / "part-000.parquet"))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    jobs.run_order_market_enrich_stream(spark, str(orders_dir), str(markets_dir), out, cp)
+    first = jobs.read_batches(spark, out).drop("batch_id")
+    # Later markets and orders arrive; the next run sees the grown table.
+    pq.write_table(markets_all.filter(seq_below(markets_all, half, invert=True)), str(markets_dir / "part-001.parquet"))
+    late = str(orders_dir / "part-001.parquet")
+    pq.write_table(orders_all.filter(seq_below(orders_all, half, invert=True)), late)
+    os.utime(late, (2_000_000_000, 2_000_000_000))
+    jobs.run_order_market_enrich_stream(spark, str(orders_dir), str(markets_dir), out, cp)
+    both = jobs.read_batches(spark, out)
+    assert both.select("batch_id").distinct().count() == 2
+    first_expected = markets.enrich_orders(read_log(spark, str(orders_dir / "part-000.parquet")),
+                                           read_log(spark, str(markets_dir / "part-000.parquet")))
+    assert same_rows(first, first_expected)
+    second = both.where(f"batch_id = {both.agg({'batch_id': 'max'}).first()[0]}").drop("batch_id")
+    second_expected = markets.enrich_orders(read_log(spark, late), read_log(spark, str(markets_dir)))
+    assert same_rows(second, second_expected)
