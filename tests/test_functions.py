@@ -41,6 +41,7 @@ def test_split_field(spark):
     assert got == [("a", "b"), ("a", None), ("bob", ""), ("", "red")]
 
 
+# Made-up JSON payloads covering each coercion rule.
 @pytest.mark.parametrize("value, expected", [
     ('{"a":10}', 10), ('{"a":-3}', -3), ('{"a":"12"}', 12), ('{"a":3.9}', 3), ('{"a":-3.9}', -3),
     ('{"a":"3.9"}', 3), ('{"a":true}', 1), ('{"a":false}', 0), ('{"a":null}', 0), ('{"a":"n/a"}', 0),
@@ -61,6 +62,7 @@ def test_field_text(spark, value, expected):
     assert df.select(field_text(parse_object(F.col("v")), "a")).first()[0] == expected
 
 
+# Made-up payloads, some deliberately truncated or not JSON at all.
 @pytest.mark.parametrize("value", ['[1,2]', '"text"', '7', '{"a":1', 'junk', '', None])
 def test_parse_object_rejects_non_objects(spark, value):
     df = spark.createDataFrame([(value,)], "v string")

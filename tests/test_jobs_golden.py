@@ -27,6 +27,7 @@ def test_word_count_odd_lines(spark, tmp_path):
     assert [r for r in changelog if r[2] == "logs"] == [(7, 0, "logs", 1), (7, 1, "logs", 2)]
 
 
+# Made-up colour choices for the test, with invalid lines of each kind.
 COLOUR_LINES = [
     (0, None, "user1,blue"), (1, None, "user2,green"), (2, None, "user1,red"), (3, None, "user3,red"),
     (4, None, "USER3,Red"), (5, None, "user2,yellow"), (6, None, "user2, blue"), (7, None, "user2"),
@@ -155,6 +156,7 @@ def test_customers_per_address_moves(spark, tmp_path):
     assert rows_of(addresses.customers_per_address(spark, src)) == [(" 2", 1), ("1", 0), ("2", 1)]
 
 
+# Made-up market changelog and orders for the test.
 MARKET_INFO = [
     (0, "m1", '{"manufacturer_text":"Acme","model_text":"A","submodel_text":"base"}'),
     (1, "m2", '{"manufacturer_text":"Bolt","model_text":"B","submodel_text":"base"}'),
