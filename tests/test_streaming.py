@@ -190,3 +190,33 @@ def test_order_enrichment_sees_markets_added_while_running(spark, sf001, tmp_pat
     second = both.where(f"batch_id = {both.agg({'batch_id': 'max'}).first()[0]}").drop("batch_id")
     second_expected = markets.enrich_orders(read_log(spark, late), read_log(spark, str(markets_dir)))
     assert same_rows(second, second_expected)
+
+
+@pytest.mark.slow
+def test_purchase_enrichment_sees_profiles_changed_while_running(spark, sf001, tmp_path):
+    from keyloom.plans import purchases
+    from keyloom.sources.logs import read_log
+    buys = pq.read_table(os.path.join(sf001, "purchase_records.parquet")).sort_by("seq")
+    profiles = pq.read_table(os.path.join(sf001, "user_profiles.parquet")).sort_by("seq")
+    half = buys.column("seq").to_pylist()[buys.num_rows // 2]
+    buys_dir, profiles_dir = tmp_path / "buys", tmp_path / "profiles"
+    buys_dir.mkdir()
+    profiles_dir.mkdir()
+    pq.write_table(buys.filter(seq_below(buys, half)), str(buys_dir / "part-000.parquet"))
+    pq.write_table(profiles.filter(seq_below(profiles, half)), str(profiles_dir / "part-000.parquet"))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    jobs.run_user_purchases_enrich_stream(spark, str(buys_dir), str(profiles_dir), out, cp)
+    pq.write_table(profiles.filter(seq_below(profiles, half, invert=True)), str(profiles_dir / "part-001.parquet"))
+    late = str(buys_dir / "part-001.parquet")
+    pq.write_table(buys.filter(seq_below(buys, half, invert=True)), late)
+    os.utime(late, (2_000_000_000, 2_000_000_000))
+    jobs.run_user_purchases_enrich_stream(spark, str(buys_dir), str(profiles_dir), out, cp)
+    left = jobs.read_batches(spark, f"{out}/left")
+    inner = jobs.read_batches(spark, f"{out}/inner")
+    last = left.agg({"batch_id": "max"}).first()[0]
+    expected_first = purchases.enrich_purchases(read_log(spark, str(buys_dir / "part-000.parquet")),
+                                                read_log(spark, str(profiles_dir / "part-000.parquet")), "left")
+    expected_last = purchases.enrich_purchases(read_log(spark, late), read_log(spark, str(profiles_dir)), "left")
+    assert same_rows(left.where(f"batch_id < {last}").drop("batch_id"), expected_first)
+    assert same_rows(left.where(f"batch_id = {last}").drop("batch_id"), expected_last)
+    assert same_rows(inner.drop("batch_id"), left.where("profile IS NOT NULL").drop("batch_id"))
