@@ -42,7 +42,7 @@ BATCH_JOBS = {
 }
 
 
-STREAM_JOBS = ("word_count", "favourite_colour", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
+STREAM_JOBS = ("word_count", "favourite_colour", "favourite_colour_changelog", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
                "customer_address_enrich", "market_info_snapshot", "order_market_enrich",
                "user_purchases_enrich", "land_bank_transactions")
 
@@ -54,6 +54,8 @@ def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str,
     runs = {
         "word_count": lambda: jobs.run_word_count_stream(spark, t("text_lines"), out, checkpoint, files),
         "favourite_colour": lambda: jobs.run_favourite_colour_stream(spark, t("colour_lines"), out, checkpoint, files),
+        "favourite_colour_changelog": lambda: jobs.run_favourite_colour_changelog_stream(
+            spark, t("colour_lines"), out, checkpoint, files),
         "bank_balance_changelog": lambda: jobs.run_bank_balance_stream(spark, t("bank_transactions"), out, checkpoint, files),
         "bank_balance": lambda: jobs.run_bank_balance_resume(spark, t("bank_transactions"), out, checkpoint, files),
         "bank_balance_sum": lambda: jobs.run_bank_balance_sum_stream(spark, t("account_amounts"), out, checkpoint, files),

@@ -182,6 +182,38 @@ def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: st
                         checkpoint, "favourite_colour")
 
 
+def run_favourite_colour_changelog_stream(spark: SparkSession, lines_path: str, output: str,
+                                          checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """The changed colour's count after every valid choice, as a stream.
+
+    One stateful operator per query, so two queries joined by a log: the
+    first keeps each user's colour and appends signed deltas to
+    ``output/deltas`` (file sink); the second reads that log as a stream,
+    keeps each colour's count and appends the count after every delta to
+    ``output/changelog``. Both commit output with their checkpoints."""
+    ship_package(spark)
+    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
+                            max_bytes_per_trigger=stateful_batch_bytes(spark))
+    deltas = (colours.valid_choices(lines).groupBy("user_name")
+              .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
+                                      "append", GroupStateTimeout.NoTimeout))
+    run_until_caught_up(deltas.writeStream.format("parquet").option("path", f"{output}/deltas"),
+                        f"{checkpoint}/deltas", "colour_deltas")
+    logged = spark.readStream.schema(st.DELTA_ROWS).parquet(f"{output}/deltas")
+    counts = (logged.groupBy("colour")
+              .applyInPandasWithState(st.count_after_delta, st.COUNT_ROWS, st.COUNT_STATE,
+                                      "append", GroupStateTimeout.NoTimeout))
+    run_until_caught_up(counts.writeStream.format("parquet").option("path", f"{output}/changelog"),
+                        f"{checkpoint}/changelog", "colour_counts")
+
+
+def favourite_colour_changelog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "favourite_colour_changelog_stream")
+    run_favourite_colour_changelog_stream(spark, table_path(source_dir, colours.LINES), f"{work}/out",
+                                          f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out/changelog").select("seq", "step", "colour", "count")
+
+
 def favourite_colour_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     work = fresh_dir(spark, "favourite_colour_stream")
     run_favourite_colour_stream(spark, table_path(source_dir, colours.LINES), f"{work}/out", f"{work}/checkpoint")
@@ -366,6 +398,7 @@ BANK_BALANCE_STREAM_SQL = bank.BANK_BALANCE_CHANGELOG_SQL
 BANK_BALANCE_RESUME_SQL = bank.BANK_BALANCE_SQL
 BALANCE_STATE_SCAN_SQL = bank.BANK_BALANCE_SQL
 FAVOURITE_COLOUR_STREAM_SQL = colours.FAVOURITE_COLOUR_SQL
+FAVOURITE_COLOUR_CHANGELOG_STREAM_SQL = colours.FAVOURITE_COLOUR_CHANGELOG_SQL
 MARKET_INFO_SNAPSHOT_STREAM_SQL = markets.MARKET_INFO_SNAPSHOT_SQL
 
 # Reference result of land_bank_transactions in DuckDB: one row per seq.

@@ -34,6 +34,11 @@ DELTA_ROWS = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
     T.StructField("colour", T.StringType()), T.StructField("delta", T.LongType()),
 ])
+COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
+COUNT_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
+    T.StructField("colour", T.StringType()), T.StructField("count", T.LongType()),
+])
 ADDRESS_STATE = T.StructType([
     T.StructField("present", T.BooleanType()), T.StructField("address_id", T.StringType()),
     T.StructField("address_name", T.StringType()),
@@ -134,6 +139,20 @@ def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[
                         "colour": out_colour, "delta": pd.Series(out_delta, dtype="int64")})
 
 
+def count_after_delta(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """A group's count after every signed delta, in (seq, step) order."""
+    (count,) = state.get if state.exists else (0,)
+    parts = list(chunks)
+    rows = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).sort_values(
+        ["seq", "step"], kind="stable")
+    if rows.empty:
+        return
+    counts = count + np.cumsum(rows["delta"].to_numpy(dtype=np.int64))
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64), "step": rows["step"].to_numpy(dtype=np.int32),
+                        "colour": key[0], "count": counts})
+
+
 def address_lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Enrich customer rows with the address their key holds at that moment.
 

@@ -220,3 +220,19 @@ def test_purchase_enrichment_sees_profiles_changed_while_running(spark, sf001, t
     assert same_rows(left.where(f"batch_id < {last}").drop("batch_id"), expected_first)
     assert same_rows(left.where(f"batch_id = {last}").drop("batch_id"), expected_last)
     assert same_rows(inner.drop("batch_id"), left.where("profile IS NOT NULL").drop("batch_id"))
+
+
+@pytest.mark.slow
+def test_favourite_colour_changelog_stream_over_runs(spark, sf001, tmp_path):
+    logs = str(tmp_path / "lines")
+    parts = split_log(os.path.join(sf001, "colour_lines.parquet"), str(tmp_path / "all"))
+    os.makedirs(logs)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for p in parts[:2]:
+        os.link(p, os.path.join(logs, os.path.basename(p)))
+    jobs.run_favourite_colour_changelog_stream(spark, logs, out, cp, max_files_per_trigger=1)
+    for p in parts[2:]:
+        os.link(p, os.path.join(logs, os.path.basename(p)))
+    jobs.run_favourite_colour_changelog_stream(spark, logs, out, cp, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/changelog").select("seq", "step", "colour", "count")
+    assert same_rows(got, colours.favourite_colour_changelog(spark, sf001))
