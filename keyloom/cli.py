@@ -42,7 +42,7 @@ BATCH_JOBS = {
 }
 
 
-STREAM_JOBS = ("word_count", "favourite_colour", "favourite_colour_changelog", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
+STREAM_JOBS = ("word_count", "word_count_changelog", "favourite_colour", "favourite_colour_changelog", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
                "customer_address_enrich", "market_info_snapshot", "order_market_enrich",
                "user_purchases_enrich", "land_bank_transactions")
 
@@ -53,6 +53,7 @@ def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str,
 
     runs = {
         "word_count": lambda: jobs.run_word_count_stream(spark, t("text_lines"), out, checkpoint, files),
+        "word_count_changelog": lambda: jobs.run_word_count_changelog_stream(spark, t("text_lines"), out, checkpoint, files),
         "favourite_colour": lambda: jobs.run_favourite_colour_stream(spark, t("colour_lines"), out, checkpoint, files),
         "favourite_colour_changelog": lambda: jobs.run_favourite_colour_changelog_stream(
             spark, t("colour_lines"), out, checkpoint, files),

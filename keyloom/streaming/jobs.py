@@ -51,6 +51,27 @@ def word_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_upserts(spark, f"{work}/out", "word").select("word", "count")
 
 
+def run_word_count_changelog_stream(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
+                                    max_files_per_trigger: int | None = None) -> None:
+    """A word's running count after every token, appended to a file sink;
+    each word's count so far is keyed state."""
+    ship_package(spark)
+    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
+                            max_bytes_per_trigger=stateful_batch_bytes(spark))
+    counted = (words.tokens_of(lines).groupBy("word")
+               .applyInPandasWithState(st.count_per_token, st.TOKEN_COUNT_ROWS, st.COUNT_STATE,
+                                       "append", GroupStateTimeout.NoTimeout))
+    run_until_caught_up(counted.writeStream.format("parquet").option("path", output), checkpoint,
+                        "word_count_changelog")
+
+
+def word_count_changelog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "word_count_changelog_stream")
+    run_word_count_changelog_stream(spark, table_path(source_dir, words.LINES), f"{work}/out",
+                                    f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("seq", "position", "word", "count")
+
+
 def word_count_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The coalesced stream output: per micro-batch, each changed word once with
     its newest count (batch_id, word, count)."""
@@ -394,6 +415,7 @@ def land_bank_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL of the streaming jobs' final tables: each equals its batch job.
 WORD_COUNT_STREAM_SQL = words.WORD_COUNT_SQL
+WORD_COUNT_CHANGELOG_STREAM_SQL = words.WORD_COUNT_CHANGELOG_SQL
 BANK_BALANCE_STREAM_SQL = bank.BANK_BALANCE_CHANGELOG_SQL
 BANK_BALANCE_RESUME_SQL = bank.BANK_BALANCE_SQL
 BALANCE_STATE_SCAN_SQL = bank.BANK_BALANCE_SQL

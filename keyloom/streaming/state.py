@@ -39,6 +39,10 @@ COUNT_ROWS = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
     T.StructField("colour", T.StringType()), T.StructField("count", T.LongType()),
 ])
+TOKEN_COUNT_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
+])
 ADDRESS_STATE = T.StructType([
     T.StructField("present", T.BooleanType()), T.StructField("address_id", T.StringType()),
     T.StructField("address_name", T.StringType()),
@@ -153,6 +157,20 @@ def count_after_delta(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
                         "colour": key[0], "count": counts})
 
 
+def count_per_token(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """A word's running count after every token, in (seq, position) order."""
+    (count,) = state.get if state.exists else (0,)
+    parts = list(chunks)
+    rows = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).sort_values(
+        ["seq", "position"], kind="stable")
+    if rows.empty:
+        return
+    counts = count + np.arange(1, len(rows) + 1, dtype=np.int64)
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64),
+                        "position": rows["position"].to_numpy(dtype=np.int32), "word": key[0], "count": counts})
+
+
 def address_lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Enrich customer rows with the address their key holds at that moment.
 

@@ -236,3 +236,13 @@ def test_favourite_colour_changelog_stream_over_runs(spark, sf001, tmp_path):
     jobs.run_favourite_colour_changelog_stream(spark, logs, out, cp, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/changelog").select("seq", "step", "colour", "count")
     assert same_rows(got, colours.favourite_colour_changelog(spark, sf001))
+
+
+@pytest.mark.slow
+def test_word_count_changelog_stream(spark, sf001, tmp_path):
+    src = str(tmp_path / "lines")
+    split_log(os.path.join(sf001, "text_lines.parquet"), src)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    jobs.run_word_count_changelog_stream(spark, src, out, cp, max_files_per_trigger=1)
+    got = spark.read.parquet(out).select("seq", "position", "word", "count")
+    assert same_rows(got, words.word_count_changelog(spark, sf001))
