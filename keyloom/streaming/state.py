@@ -119,28 +119,26 @@ def sum_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterato
 
 
 def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Signed colour deltas as a user's valid choices arrive."""
+    """Signed colour deltas as a user's valid choices arrive: +1 for a new
+    user's colour; -1 (step 0) and +1 (step 1) for a change; 0 for a repeat."""
     current, last_seq = state.get if state.exists else (None, None)
     rows = _new_rows(chunks, last_seq)
     if rows.empty:
         return
-    colours = rows["colour"].tolist()
-    prev = [current, *colours[:-1]]
-    seqs = rows["seq"].tolist()
-    out_seq, out_step, out_colour, out_delta = [], [], [], []
-    for seq, old, new in zip(seqs, prev, colours):
-        if old is None:
-            out_seq.append(seq), out_step.append(0), out_colour.append(new), out_delta.append(1)
-        elif old == new:
-            out_seq.append(seq), out_step.append(0), out_colour.append(new), out_delta.append(0)
-        else:
-            out_seq += [seq, seq]
-            out_step += [0, 1]
-            out_colour += [old, new]
-            out_delta += [-1, 1]
-    state.update((colours[-1], int(seqs[-1])))
-    yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"), "step": pd.Series(out_step, dtype="int32"),
-                        "colour": out_colour, "delta": pd.Series(out_delta, dtype="int64")})
+    seqs = rows["seq"].to_numpy(dtype=np.int64)
+    new = rows["colour"].to_numpy(dtype=object)
+    old = np.empty(len(new), dtype=object)
+    old[0] = current
+    old[1:] = new[:-1]
+    moved = np.array([o is not None and o != n for o, n in zip(old, new)], dtype=bool)
+    same = np.array([o == n for o, n in zip(old, new)], dtype=bool)
+    first = pd.DataFrame({"seq": seqs, "step": np.zeros(len(new), dtype=np.int32),
+                          "colour": np.where(moved, old, new),
+                          "delta": np.where(moved, -1, np.where(same, 0, 1)).astype(np.int64)})
+    second = pd.DataFrame({"seq": seqs[moved], "step": np.ones(int(moved.sum()), dtype=np.int32),
+                           "colour": new[moved], "delta": np.ones(int(moved.sum()), dtype=np.int64)})
+    state.update((new[-1], int(seqs[-1])))
+    yield pd.concat([first, second], ignore_index=True)
 
 
 def count_after_delta(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
