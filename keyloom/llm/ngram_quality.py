@@ -4,8 +4,8 @@ Two checks decide whether a document is kept. Fixed rules catch texts that
 are too short or repeat themselves. The others are compared with a trusted
 target corpus: hashed byte n-grams are counted in the target and in the raw
 corpus, and a text's score is the mean logarithm of the ratio of the two
-smoothed frequencies. Zero is the natural limit: above it, a text is likelier
-under the target than under the raw corpus. Every document gets the same fixed limit.
+smoothed frequencies. Every document is held against the same limit: the score
+that nearly all trusted documents reach which were not counted in the target.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import map_batches, read_table, texts
+from keyloom.llm.common import map_batches, part_of, read_table, texts
 
 BITS = 18
 GRAM = 4
 WINDOW = 5
+PRIOR = 0.1  # share of the raw corpus mixed into the target, so that unseen n-grams cost little
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -60,10 +61,11 @@ def gram_ratios(docs: DataFrame, trusted: str = "trusted", text: str = "text") -
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     sums = np.zeros((2, 1 << BITS))
     sums[:, counts["bucket"].astype(int)] = counts[["raw", "target"]].T
-    if not sums[1].any():
+    raw, target = sums / np.maximum(1, sums.sum(axis=1, keepdims=True))
+    if not target.any():
         return np.zeros(1 << BITS)
-    raw, target = (np.log(s + 0.5) - np.log(s.sum() + 0.5 * len(s)) for s in sums)
-    return target - raw
+    mixed = (target + PRIOR * raw) / (1 + PRIOR)
+    return np.log(np.divide(mixed, raw, out=np.ones(1 << BITS), where=raw > 0))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -88,7 +90,7 @@ def text_measures(text: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def quality_verdicts(docs: DataFrame, ratios: np.ndarray, limit: float = 0.0, min_words: int = 10,
+def quality_verdicts(docs: DataFrame, ratios: np.ndarray, limit: float, min_words: int = 10,
                      max_repeat_percent: int = 20) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -118,10 +120,21 @@ def quality_verdicts(docs: DataFrame, ratios: np.ndarray, limit: float = 0.0, mi
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= limit)))
 
 
+def trusted_limit(trusted: DataFrame, ratios: np.ndarray, lost: float = 0.01) -> float:
+    """The ratio that all but the share ``lost`` of the ``trusted`` documents reach;
+    without any there is no limit."""
+    scores = quality_verdicts(trusted, ratios, limit=0.0).where("not base_failed")
+    found = scores.agg(F.percentile_approx("ratio", lost, 10000)).first()[0]
+    return float("-inf") if found is None else float(found)
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quality verdict of every document; documents labelled good are the trusted target."""
+    """Quality verdict of every document.
+
+    Documents labelled good are trusted: half of them make the target, the others set the limit."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     good = (read_table(spark, source_dir, "labels").where("quality = 1")
-            .select("doc_id", F.lit(True).alias("trusted")).distinct())
+            .select("doc_id", (part_of("doc_id", 2) == 0).alias("trusted")).distinct())
     ratios = gram_ratios(docs.join(good, "doc_id", "left").select("text", "trusted"))
-    return quality_verdicts(docs, ratios)
+    limit = trusted_limit(docs.join(good.where("not trusted"), "doc_id", "left_semi"), ratios)
+    return quality_verdicts(docs, ratios, limit)
