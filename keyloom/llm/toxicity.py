@@ -30,6 +30,7 @@ DIGITS = dict(zip("013457@", "oieasta"))
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "class clown", "pond scum")
 MAX_FIT_ROWS = 20000
 MIN_STEM = 4
+SLICE = 500  # documents whose stems a task counts at a time
 
 
 def fold_table() -> dict[int, str]:
@@ -90,7 +91,7 @@ def learn_lexicon(labelled: DataFrame, min_documents: int = 8, min_weight: float
     all of its texts ("path" for "pathetic"), or if one that begins it weighs
     nearly as much. The ``max_entries`` heaviest make the lexicon."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             seen = (Counter(), Counter())
             for text, toxic in zip(texts(batch), batch.column(1).to_pylist()):
                 seen[toxic].update(_stems(fold(text)))
