@@ -12,8 +12,9 @@ The models read here were built by merging pairs (BPE). For these a path is an
 encoding exactly if each two neighbouring pieces are what merging makes of
 their joined text; all others cost infinitely much. So the state of the
 transducer is its last piece, and an arc leads only to pieces that may follow. Spaces start pieces but never
-occur after another character in one, so a text's path splits into the paths
-of its words, and each task works out every distinct word once.
+occur after another character in one, and no piece mixes letters, digits and
+signs. So a text's path splits into the paths of its words, and each task
+works out a frequent word once.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from keyloom.llm.common import map_batches, read_table
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-WORDS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 18
+NO_MERGE = float("-inf")
 
 
 class PieceTransducer:
@@ -51,26 +53,48 @@ class PieceTransducer:
         self.spelled = [bytes((self.bytes[i],)) if i in self.bytes
                         else self.surface.get(i, "").replace(MARK, " ").encode() for i in ids]
         self.scores = {p: table.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
-        if any(MARK in p.lstrip(MARK) for p in self.ids) or any("\n" in p for p in self.ids):
-            raise ValueError("pieces of this model cross word ends")
-        self.words = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
-        self.follows = lru_cache(WORDS_KEPT)(self._follows)
+        self.begins = {p[:n]: p[:n] in self.ids for p in self.ids for n in range(1, len(p) + 1)}
+        # Stretches that no piece crosses: letters, single digits and other signs, each with the marks in front.
+        self.words = re.compile(rf"\n|{MARK}*(?:[^\W\d_¹²³]+|\d|(?:[^\w\n{MARK}]|[_¹²³])+)|{MARK}+")
+        if any(self.words.fullmatch(p) is None for p in self.ids):
+            raise ValueError("this model has pieces that mix letters, digits and signs")
+        self.merges = lru_cache(None)(self._merges)  # an entry for each piece or character at most
         self.path = lru_cache(WORDS_KEPT)(self._path)
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces left when the best-scored neighbours are joined until none can be."""
-        parts = list(text)
+    def _merges(self, piece: str) -> tuple[list[str], list[str], list[float]]:
+        """How merging builds a piece from its characters: the first part, the
+        last part and the next merge's score, before each merge and at the end."""
+        parts = list(piece)
+        firsts, lasts, gains = [], [], []
         while True:
             best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
+                        if a + b in self.scores), default=(NO_MERGE, 0))
+            firsts.append(parts[0])
+            lasts.append(parts[-1])
+            gains.append(best[0])
+            if best[0] == NO_MERGE:
+                return firsts, lasts, gains
             i = -best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _follows(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == [left, right]
+    def follows(self, left: str, right: str) -> bool:
+        """Whether merging the joined text leaves just these two pieces.
+
+        Both are built side by side, the best-scored merge first and the left one of equals;
+        they stay apart if no merge across their border ever comes first."""
+        _, lasts, left_gains = self.merges(left)
+        firsts, _, right_gains = self.merges(right)
+        i = j = 0
+        while True:
+            across, here, there = self.scores.get(lasts[i] + firsts[j]), left_gains[i], right_gains[j]
+            if across is not None and across > here and across >= there:
+                return False
+            if here == there == NO_MERGE:
+                return True
+            if here >= there:
+                i += 1
+            else:
+                j += 1
 
     def _path(self, word: str) -> tuple[int, ...]:
         """Ids on the cheapest path for one word.
@@ -86,7 +110,7 @@ class PieceTransducer:
             last = path[-1]
             while choices[-1]:
                 piece = choices[-1].pop()
-                if (last not in ids or piece not in ids or follows(last, piece)) and (at, piece) not in dead:
+                if (not last or follows(last, piece)) and (at, piece) not in dead:
                     path.append(piece)
                     at += len(piece)
                     choices.append(self._arcs(word, at))
@@ -100,8 +124,12 @@ class PieceTransducer:
 
     def _arcs(self, word: str, start: int) -> list[str]:
         """Pieces that begin at ``start``, the longest last; a character without any stands for its bytes."""
-        ends = range(start + 1, min(len(word), start + self.longest) + 1)
-        return [p for end in ends if (p := word[start:end]) in self.ids] or [word[start:start + 1]]
+        found, end, length = [], start + 1, len(word)
+        while end <= length and (is_piece := self.begins.get(word[start:end])) is not None:
+            if is_piece:
+                found.append(word[start:end])
+            end += 1
+        return found or [word[start:start + 1]]
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a text; an empty text has none.
