@@ -14,7 +14,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyloom.functions.json import field_text, with_object
 from keyloom.functions.time import format_instant
-from keyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from keyloom.operators.records import keyed
 from keyloom.operators.tables import latest_records, table_snapshot
 from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
@@ -23,8 +22,8 @@ from keyloom.sources.logs import read_log, table_path
 from keyloom.session import ship_package
 from keyloom.streaming import state as st
 from keyloom.streaming.runner import (
-    BATCH_ID, batch_folders, fresh_dir, read_batches, read_log_stream, read_upserts,
-    run_until_caught_up, stateful_batch_bytes,
+    BATCH_ID, batch_folders, fresh_dir, is_directory, read_batches, read_log_stream, read_upserts,
+    run_until_caught_up,
 )
 
 
@@ -56,8 +55,7 @@ def run_word_count_changelog_stream(spark: SparkSession, lines_path: str, output
     """A word's running count after every token, appended to a file sink;
     each word's count so far is keyed state."""
     ship_package(spark)
-    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
-                            max_bytes_per_trigger=stateful_batch_bytes(spark))
+    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
     counted = (words.tokens_of(lines).groupBy("word")
                .applyInPandasWithState(st.count_per_token, st.TOKEN_COUNT_ROWS, st.COUNT_STATE,
                                        "append", GroupStateTimeout.NoTimeout))
@@ -82,6 +80,17 @@ def word_count_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- bank balance ---------------------------------------------------------
 
+def _each_record_once(spark: SparkSession, path: str, checkpoint: str, binary_value: bool,
+                      max_files_per_trigger: int | None) -> DataFrame:
+    """The log at ``path`` as a stream in which no record comes twice.
+
+    New records are landed first, beside ``checkpoint``. Copies are recognised
+    there by looking them up, so a record that arrives after later ones still counts."""
+    landed = f"{checkpoint}-landed"
+    land_log(spark, path, f"{landed}/log", f"{landed}/progress", binary_value, max_files_per_trigger)
+    return read_log_stream(spark, f"{landed}/log", binary_value)
+
+
 def _accepted_stream(log: DataFrame) -> DataFrame:
     return (bank.classify(keyed(log)).where(F.col("reason").isNull())
             .select("seq", "key", "amount", "ms"))
@@ -95,8 +104,7 @@ def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output:
     in the checkpoint; rows go to a file sink committed with it, at
     ``output/changelog``. Unreadable records go to ``output/rejects``."""
     ship_package(spark)
-    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=stateful_batch_bytes(spark))
+    log = _each_record_once(spark, transactions_path, checkpoint, False, max_files_per_trigger)
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_record, st.BALANCE_ROWS, st.BALANCE_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -127,8 +135,7 @@ def run_bank_balance_resume(spark: SparkSession, transactions_path: str, output:
     ``bank_balance`` and ``checkpoint``: each run reads only new input and
     writes the changed accounts' rows as one upsert batch under ``output``."""
     ship_package(spark)
-    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=stateful_batch_bytes(spark))
+    log = _each_record_once(spark, transactions_path, checkpoint, False, max_files_per_trigger)
     folded = (_accepted_stream(log).groupBy("key")
               .applyInPandasWithState(st.balance_per_batch, st.BALANCE_ROWS, st.BALANCE_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -168,8 +175,7 @@ def run_bank_balance_sum_stream(spark: SparkSession, amounts_path: str, output:
                                 max_files_per_trigger: int | None = None) -> None:
     """Running sum per account after every counted amount, exactly once."""
     ship_package(spark)
-    log = read_log_stream(spark, amounts_path, binary_value=True, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=stateful_batch_bytes(spark))
+    log = _each_record_once(spark, amounts_path, checkpoint, True, max_files_per_trigger)
     amounts = decoded_amounts(keyed(log))
     folded = (amounts.groupBy("key")
               .applyInPandasWithState(st.sum_per_record, st.SUM_ROWS, st.SUM_STATE,
@@ -193,8 +199,7 @@ def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: st
     emits -1 for the old colour and +1 for the new, and the per-colour sums
     of those deltas are written as upserts per micro-batch."""
     ship_package(spark)
-    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
-                          max_bytes_per_trigger=stateful_batch_bytes(spark))
+    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
     deltas = (colours.valid_choices(lines).groupBy("user_name")
               .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -213,8 +218,7 @@ def run_favourite_colour_changelog_stream(spark: SparkSession, lines_path: str,
     keeps each colour's count and appends the count after every delta to
     ``output/changelog``. Both commit output with their checkpoints."""
     ship_package(spark)
-    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger,
-                            max_bytes_per_trigger=stateful_batch_bytes(spark))
+    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
     deltas = (colours.valid_choices(lines).groupBy("user_name")
               .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
                                       "append", GroupStateTimeout.NoTimeout))
@@ -252,10 +256,8 @@ def run_customer_address_enrich_stream(spark: SparkSession, customers_path: str,
     state (a tombstone removes the entry) and enriched rows are appended to
     a file sink at ``output``."""
     ship_package(spark)
-    cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger,
-                           max_bytes_per_trigger=stateful_batch_bytes(spark))
-    addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger,
-                           max_bytes_per_trigger=stateful_batch_bytes(spark))
+    cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger)
+    addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger)
     obj = F.col("obj")
     cust_rows = (with_object(cust.where(F.col("value").isNotNull())).where(obj.isNotNull())
                  .select(F.col("seq"), field_text(obj, "address_id").alias("key"), F.lit(1).alias("side"),
@@ -315,8 +317,7 @@ def market_info_snapshot_stream(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_order_market_enrich_stream(spark: SparkSession, orders_path: str, market_path: str,
-                                   output: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+                                   output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Enrich each micro-batch of orders against the market table as it is
     when the batch runs: the market changelog is re-read per batch, so
     markets added while the stream runs are seen by later orders."""
@@ -324,7 +325,7 @@ def run_order_market_enrich_stream(spark: SparkSession, orders_path: str, market
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         table = read_log(spark, market_path)
-        markets.enrich_orders(batch, table, "inner", max_broadcast_rows).write.mode("overwrite").parquet(
+        markets.enrich_orders(batch, table, "inner").write.mode("overwrite").parquet(
             os.path.join(output, f"{BATCH_ID}={batch_id}"))
 
     run_until_caught_up(orders.writeStream.foreachBatch(enrich), checkpoint, "order_market_enrich")
@@ -340,14 +341,13 @@ def order_market_enrich_stream(spark: SparkSession, source_dir: str) -> DataFram
 # --- purchases --------------------------------------------------------------
 
 def run_user_purchases_enrich_stream(spark: SparkSession, purchases_path: str, profiles_path: str,
-                                     output: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+                                     output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Per micro-batch of purchases, join the profile table as it is then and
     write the left output to ``output/left`` and the inner one to ``output/inner``."""
     stream = read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        left = purchases.enrich_purchases(batch, read_log(spark, profiles_path), "left", max_broadcast_rows)
+        left = purchases.enrich_purchases(batch, read_log(spark, profiles_path), "left")
         left = left.persist()
         left.write.mode("overwrite").parquet(os.path.join(output, "left", f"{BATCH_ID}={batch_id}"))
         left.where(F.col("profile").isNotNull()).write.mode("overwrite").parquet(
@@ -371,13 +371,19 @@ def user_purchases_enrich_stream(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_land_bank_transactions(spark: SparkSession, transactions_path: str, landed: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> None:
-    """Land the raw log once per record.
+    """Land the raw transaction log once per record; see :func:`land_log`."""
+    land_log(spark, transactions_path, landed, checkpoint, False, max_files_per_trigger)
+
+
+def land_log(spark: SparkSession, path: str, landed: str, checkpoint: str, binary_value: bool = False,
+             max_files_per_trigger: int | None = None) -> None:
+    """Land a log once per record.
 
     Each micro-batch drops copies within itself, then drops seqs already
     landed by earlier batches (reading only files whose seq range overlaps the
     batch, by Parquet statistics), and writes ``landed/batch_id=N`` sorted by
     seq. A replayed batch overwrites its own folder."""
-    log = read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger)
+    log = read_log_stream(spark, path, binary_value, max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct()
@@ -390,14 +396,13 @@ def run_land_bank_transactions(spark: SparkSession, transactions_path: str, land
         (rows.repartitionByRange("seq").sortWithinPartitions("seq")
          .write.mode("overwrite").parquet(os.path.join(landed, f"{BATCH_ID}={batch_id}")))
 
-    run_until_caught_up(log.writeStream.foreachBatch(land), checkpoint, "land_bank_transactions")
+    run_until_caught_up(log.writeStream.foreachBatch(land), checkpoint, "land_log")
 
 
 def _landed_seqs(spark: SparkSession, landed: str, batch_id: int, lo: int, hi: int) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(landed)
-    except Exception:
+    if not batch_id or not is_directory(spark, landed):
         return None
+    table = spark.read.parquet(landed)
     return (table.where((F.col(BATCH_ID) < batch_id) & F.col("seq").between(lo, hi))
             .select("seq").distinct())
 

@@ -36,41 +36,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "keyloom-runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-# Input per micro-batch for jobs that hand a key's rows of a batch to pandas:
-# it bounds the largest such group, even on a first run over a long backlog.
-# A session can change it with spark.keyloom.stream.maxBytesPerTrigger.
-STATEFUL_BATCH_BYTES = 1 << 30
-BATCH_BYTES_CONF = "spark.keyloom.stream.maxBytesPerTrigger"
-
-
-def stateful_batch_bytes(spark: SparkSession) -> int:
-    """Input bytes per micro-batch for jobs with pandas state."""
-    return int(spark.conf.get(BATCH_BYTES_CONF, str(STATEFUL_BATCH_BYTES)))
-
-
 def read_log_stream(spark: SparkSession, path: str, binary_value: bool = False,
-                    max_files_per_trigger: int | None = None,
-                    max_bytes_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A keyed log at ``path`` read as a file stream with an explicit schema.
 
     ``path`` is a folder of Parquet files, or one Parquet file (streamed from
     its folder with a name filter). A first run starts at the earliest file; a
-    restart resumes after the last committed one. ``max_files_per_trigger``
-    or ``max_bytes_per_trigger`` cap each micro-batch (a batch holds at least
-    one file)."""
+    restart resumes after the last committed one. By default all new files make one
+    micro-batch, so jobs that depend on the order of ``seq`` see them in order
+    whatever the files' times; ``max_files_per_trigger`` caps it, for logs
+    whose files arrive in ``seq`` order."""
     reader = spark.readStream.schema(log_schema(binary_value))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    elif max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)

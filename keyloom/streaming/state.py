@@ -2,9 +2,9 @@
 
 Spark hands each function one key's rows of a micro-batch in chunks and in
 no particular order, plus that key's saved state. Each function sorts by
-``seq``, skips records it has already applied (``seq`` at or below the last
-applied one: copies and re-deliveries), folds the rest with vectorised pandas
-code and saves the new state.
+``seq``, folds the rows with vectorised pandas code and saves the new state.
+Balances and sums read a log without copies and count every record; a user's
+colour only changes by records later than the last one applied.
 """
 
 from __future__ import annotations
@@ -78,8 +78,8 @@ def _running_sum(start: int, amounts: np.ndarray) -> np.ndarray:
 
 
 def _fold_balance(key, chunks, state):
-    count, balance, ms, last_seq = state.get if state.exists else (0, 0, 0, None)
-    rows = _new_rows(chunks, last_seq)
+    count, balance, ms, _ = state.get if state.exists else (0, 0, 0, None)
+    rows = _new_rows(chunks, None)
     if rows.empty:
         return None
     n = len(rows)
@@ -108,8 +108,8 @@ def balance_per_batch(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
 
 def sum_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Running sum after every new amount."""
-    balance, last_seq = state.get if state.exists else (0, None)
-    rows = _new_rows(chunks, last_seq)
+    balance, _ = state.get if state.exists else (0, None)
+    rows = _new_rows(chunks, None)
     if rows.empty:
         return
     sums = _running_sum(balance, rows["amount"].to_numpy())

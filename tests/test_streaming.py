@@ -246,3 +246,16 @@ def test_word_count_changelog_stream(spark, sf001, tmp_path):
     jobs.run_word_count_changelog_stream(spark, src, out, cp, max_files_per_trigger=1)
     got = spark.read.parquet(out).select("seq", "position", "word", "count")
     assert same_rows(got, words.word_count_changelog(spark, sf001))
+
+
+def test_late_records_count_and_copies_do_not(spark, sf001, tmp_path):
+    """The later half of a log first, then the earlier half with a copy of the later one."""
+    parts = split_log(os.path.join(sf001, "bank_transactions.parquet"), str(tmp_path / "all"), parts=2)
+    logs, out, cp = (str(tmp_path / name) for name in ("logs", "out", "cp"))
+    os.makedirs(logs)
+    os.link(parts[1], os.path.join(logs, "first.parquet"))
+    jobs.run_bank_balance_resume(spark, logs, out, cp)
+    os.link(parts[0], os.path.join(logs, "second.parquet"))
+    pq.write_table(pq.read_table(parts[1]), os.path.join(logs, "again.parquet"))
+    jobs.run_bank_balance_resume(spark, logs, out, cp)
+    assert same_rows(jobs.read_balance_table(spark, out), bank.bank_balance(spark, sf001))
