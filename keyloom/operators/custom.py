@@ -13,6 +13,7 @@ cannot be written as one.
 
 from __future__ import annotations
 
+import copy
 import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -76,7 +77,8 @@ def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, di
     """The state after every record of each key, folding in ``seq`` order.
 
     ``step(state, record)`` gets the previous state and the record as a dict
-    of ``columns`` and returns the new state; ``init()`` seeds each key.
+    of ``columns`` and returns the new state, which may be the old one changed
+    in place; ``init()`` seeds each key.
     Output: (seq, key, state). States must fit ``state_type`` (a dict for a
     struct).
 
@@ -114,7 +116,7 @@ def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, di
                 state = step(state, {c: r[c] for c in columns})
                 out_seq.append(r[seq])
                 out_key.append(k)
-                out_state.append(state)
+                out_state.append(copy.deepcopy(state))
             yield pd.DataFrame({seq: out_seq, key: out_key, "state": out_state})
 
     return rows.repartition(n, key).sortWithinPartitions(key, seq).mapInPandas(run, schema)
