@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+_WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a well-formed JSON object, else null."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    """Variant of ``text`` when it is a well-formed JSON object, else null.
+
+    The parser stops after the first value. Read as an array, ``text`` must be
+    one element to its end, so nothing may follow the object."""
+    array = F.when(text.rlike(_OBJECT), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.when(F.try_variant_get(array, "$[1]", "variant").isNull(), F.try_variant_get(array, "$[0]", "variant"))
 
 
 def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -67,6 +72,7 @@ def field_int(obj: Column, field: str) -> Column:
     path = _path(field)
     return F.coalesce(
         F.try_variant_get(obj, path, "bigint"),
+        F.regexp_extract(F.try_variant_get(obj, path, "string"), _WHOLE_PART, 1).try_cast("bigint"),
         F.try_variant_get(obj, path, "decimal(38,9)").try_cast("bigint"),
         F.lit(0).cast("bigint"),
     )

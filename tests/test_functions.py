@@ -12,7 +12,7 @@ from keyloom.functions.time import format_instant, parse_instant_millis
 
 
 @pytest.mark.parametrize("line, tokens", [
-    ("logs streams tables", ["logs", "streams", "tables"]),
+    ("Two ferries; one pier", ["two", "ferries", "one", "pier"]),
     ("A b.", ["a", "b"]),
     (" a", ["", "a"]),
     ("", [""]),
@@ -45,7 +45,7 @@ def test_split_field(spark):
 @pytest.mark.parametrize("value, expected", [
     ('{"a":10}', 10), ('{"a":-3}', -3), ('{"a":"12"}', 12), ('{"a":3.9}', 3), ('{"a":-3.9}', -3),
     ('{"a":"3.9"}', 3), ('{"a":true}', 1), ('{"a":false}', 0), ('{"a":null}', 0), ('{"a":"n/a"}', 0),
-    ('{"a":{"x":1}}', 0), ('{"a":[1]}', 0), ('{"b":1}', 0), ('{"a":2147483647}', 2147483647),
+    ('{"a":"2.9999999999"}', 2), ('{"a":"-0.99999999999"}', 0), ('{"a":{"x":1}}', 0), ('{"a":[1]}', 0), ('{"b":1}', 0), ('{"a":2147483647}', 2147483647),
 ])
 def test_field_int(spark, value, expected):
     df = spark.createDataFrame([(value,)], "v string")
@@ -63,7 +63,7 @@ def test_field_text(spark, value, expected):
 
 
 # Made-up payloads, some deliberately truncated or not JSON at all.
-@pytest.mark.parametrize("value", ['[1,2]', '"text"', '7', '{"a":1', 'junk', '', None])
+@pytest.mark.parametrize("value", ['[1,2]', '{"a":1} trailing', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '"text"', '7', '{"a":1', 'junk', '', None])
 def test_parse_object_rejects_non_objects(spark, value):
     df = spark.createDataFrame([(value,)], "v string")
     assert df.select(parse_object(F.col("v"))).first()[0] is None
@@ -75,7 +75,7 @@ def test_parse_object_rejects_non_objects(spark, value):
     ("2024-01-01T01:00:07.123+01:00", 1704067207123),
     ("2023-12-31T00:00:00Z", 1703980800000),
     ("1969-01-01T00:00:00Z", -31536000000),
-    ("2017-07-19T05:24:00", None),
+    ("2024-03-09T16:40:12", None),
     ("2024-01-01 00:00:00Z", None),
     ("yesterday", None),
     ("2024-02-30T00:00:00Z", None),
