@@ -4,9 +4,9 @@
   (the value its key held just before its ``seq``); later table changes never
   revise earlier rows.
 * ``lookup_join``: each record sees the final table (a replicated lookup
-  table). The table side is broadcast only after its row count is checked;
-  beyond the limit a shuffle join is used, which adaptive execution splits
-  when a key is hot.
+  table). Spark broadcasts the table if its size in bytes allows; beyond the
+  limit a shuffle join is used, which adaptive execution splits when a key is
+  hot.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 
 from keyloom.operators.scan import DEFAULT_PIECE_ROWS, last_before
 
-DEFAULT_BROADCAST_ROWS = 5_000_000
-
 
 def _union_for_asof(stream: DataFrame, changelog: DataFrame, key: str, seq: str,
                     table_value: str) -> DataFrame:
@@ -61,15 +59,10 @@ def asof_join(stream: DataFrame, changelog: DataFrame, key: str = "key",
     return scanned.where(F.col("_side") == 1).select("_s.*", F.col("_before")["v"].alias(out))
 
 
-def checked_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``table`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    Counting runs the table's plan once; it is meant for lookup tables that
-    are small next to the stream they enrich."""
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def lookup_join(stream: DataFrame, table: DataFrame, on: Sequence[str] | str | Column,
-                how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``stream`` to a lookup ``table`` (``inner`` or ``left``)."""
-    return stream.join(checked_broadcast(table, max_broadcast_rows), on, how)
+                how: str = "inner") -> DataFrame:
+    """Join ``stream`` to a lookup ``table`` (``inner`` or ``left``).
+
+    No hint: adaptive execution broadcasts the table if its measured size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` bytes."""
+    return stream.join(table, on, how)

@@ -13,6 +13,7 @@ def drop_copies(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Keep one row per ``seq``: rows that share an arrival number are copies of
     one record delivered twice, identical in every column.
 
+    Select the columns that are needed first, so that raw payloads aren't shuffled.
     Since copies are identical rows this is a ``distinct``: a hash aggregate
     with a map-side step and one shuffle spread over whole rows, so a hot key
     does not land in one task. (``dropDuplicates([seq])`` gives the same rows,

@@ -51,8 +51,7 @@ def classify(records: DataFrame) -> DataFrame:
 
 def accepted_transactions(log: DataFrame) -> DataFrame:
     """(seq, key, amount, ms) of accepted records with a non-null key."""
-    return (classify(keyed(drop_copies(log))).where(F.col("reason").isNull())
-            .select("seq", "key", "amount", "ms"))
+    return drop_copies(classify(keyed(log)).where(F.col("reason").isNull()).select("seq", "key", "amount", "ms"))
 
 
 def _time_text(ms: Column) -> Column:
@@ -86,10 +85,9 @@ def balance_json(rows: DataFrame) -> Column:
 
 def decode_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed rows (seq, key, name, amount, event_time) of decodable records."""
-    records = drop_copies(read_table(spark, source_dir, TRANSACTIONS)).where(F.col("value").isNotNull())
-    return (classify(records).where(F.col("reason").isNull())
-            .select("seq", "key", "name", "amount",
-                    F.timestamp_millis("ms").alias("event_time")))
+    records = read_table(spark, source_dir, TRANSACTIONS).where(F.col("value").isNotNull())
+    return drop_copies(classify(records).where(F.col("reason").isNull())
+                       .select("seq", "key", "name", "amount", F.timestamp_millis("ms").alias("event_time")))
 
 
 def transaction_rejects(records: DataFrame) -> DataFrame:
@@ -99,13 +97,12 @@ def transaction_rejects(records: DataFrame) -> DataFrame:
 
 def decode_transaction_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Undecodable records with a non-null value (key may be null), raw value kept."""
-    records = drop_copies(read_table(spark, source_dir, TRANSACTIONS)).where(F.col("value").isNotNull())
-    return transaction_rejects(records)
+    return drop_copies(transaction_rejects(read_table(spark, source_dir, TRANSACTIONS).where(F.col("value").isNotNull())))
 
 
 def bank_balance_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed records the balance job cannot read: (seq, key, value, reason)."""
-    return transaction_rejects(keyed(drop_copies(read_table(spark, source_dir, TRANSACTIONS))))
+    return drop_copies(transaction_rejects(keyed(read_table(spark, source_dir, TRANSACTIONS))))
 
 
 def bank_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +133,7 @@ def encode_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transactions_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records per account key, readable or not; copies counted once."""
-    log = keyed(drop_copies(read_table(spark, source_dir, TRANSACTIONS)))
+    log = drop_copies(keyed(read_table(spark, source_dir, TRANSACTIONS)).select("seq", "key"))
     return log.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -8,10 +8,10 @@ from tests.conftest import rows_of, write_logs
 
 def test_word_count_sample(spark, tmp_path):
     src = write_logs(str(tmp_path), text_lines=[
-        (0, None, "logs streams tables"), (1, None, "logs data processing"), (2, None, "logs streams joins"),
+        (0, None, "Rain on the harbour wall"), (1, None, "the ferry, the fog"),
     ])
-    assert rows_of(words.word_count(spark, src)) == sorted(
-        [("joins", 1), ("data", 1), ("logs", 3), ("processing", 1), ("streams", 2), ("tables", 1)])
+    assert rows_of(words.word_count(spark, src)) == [
+        ("ferry", 1), ("fog", 1), ("harbour", 1), ("on", 1), ("rain", 1), ("the", 3), ("wall", 1)]
 
 
 def test_word_count_odd_lines(spark, tmp_path):
@@ -27,32 +27,31 @@ def test_word_count_odd_lines(spark, tmp_path):
     assert [r for r in changelog if r[2] == "logs"] == [(7, 0, "logs", 1), (7, 1, "logs", 2)]
 
 
-# Made-up colour choices for the test, with invalid lines of each kind.
+# Made-up colour choices: people who stay, move on, return and send unusable lines.
 COLOUR_LINES = [
-    (0, None, "user1,blue"), (1, None, "user2,green"), (2, None, "user1,red"), (3, None, "user3,red"),
-    (4, None, "USER3,Red"), (5, None, "user2,yellow"), (6, None, "user2, blue"), (7, None, "user2"),
-    (8, None, "user4,"), (9, None, "user2,blue,x"), (10, None, ",red"), (11, None, None),
+    (0, None, "Noor,GREEN"), (1, None, "no comma here"), (2, None, "ines,green"), (3, None, "noor,green"),
+    (4, None, "ines,purple"), (5, None, "tomas,blue,extra"), (6, None, "ines,blue"), (7, None, None),
+    (8, None, "tomas, red"), (9, None, "noor,"), (10, None, ",blue"), (11, None, "ines,green"),
 ]
 
 
-def test_favourite_colour_sample(spark, tmp_path):
-    first = write_logs(str(tmp_path / "a"), colour_lines=COLOUR_LINES[:4])
-    assert rows_of(colours.favourite_colour(spark, first)) == [("blue", 0), ("green", 1), ("red", 2)]
+def test_favourite_colour_table(spark, tmp_path):
+    early = write_logs(str(tmp_path / "a"), colour_lines=COLOUR_LINES[:7])
+    assert rows_of(colours.favourite_colour(spark, early)) == [("blue", 2), ("green", 1)]
     every = write_logs(str(tmp_path / "b"), colour_lines=COLOUR_LINES)
-    assert rows_of(colours.favourite_colour(spark, every)) == [("blue", 1), ("green", 0), ("red", 3)]
+    table = rows_of(colours.colour_choice_table(spark, every))
+    assert {name: colour for name, colour, _ in table} == {"noor": "green", "ines": "green", "tomas": "blue", "": "blue"}
 
 
-def test_favourite_colour_changelog_sample(spark, tmp_path):
+def test_favourite_colour_changes(spark, tmp_path):
     src = write_logs(str(tmp_path), colour_lines=COLOUR_LINES)
     got = sorted(tuple(r) for r in colours.favourite_colour_changelog(spark, src).collect())
     assert got == [
-        (0, 0, "blue", 1), (1, 0, "green", 1), (2, 0, "blue", 0), (2, 1, "red", 1), (3, 0, "red", 2),
-        (4, 0, "red", 2), (9, 0, "green", 0), (9, 1, "blue", 1), (10, 0, "red", 3),
+        (0, 0, "green", 1), (2, 0, "green", 2), (3, 0, "green", 2), (5, 0, "blue", 1), (6, 0, "green", 1),
+        (6, 1, "blue", 2), (10, 0, "blue", 3), (11, 0, "blue", 2), (11, 1, "green", 2),
     ]
     deltas = sorted(tuple(r) for r in colours.colour_count_deltas(spark, src).collect())
-    assert (4, 0, "red", 0) in deltas and (9, 0, "green", -1) in deltas
-    table = rows_of(colours.colour_choice_table(spark, src))
-    assert table == sorted([("user1", "red", 2), ("user2", "blue", 9), ("user3", "red", 4), ("", "red", 10)])
+    assert (3, 0, "green", 0) in deltas and (6, 0, "green", -1) in deltas
 
 
 # Made-up transactions for the test, covering each coercion and rejection rule.
@@ -64,8 +63,8 @@ TRANSACTIONS = [
     (4, "b", '{"name":"b","amount":null,"time":"2024-01-01T00:00:00Z"}'),
     (5, "b", '{"name":"b","amount":2147483647,"time":"2024-01-01T00:00:00Z"}'),
     (6, None, '{"name":"x","amount":5,"time":"2024-01-01T00:00:00Z"}'),
-    (7, "b", '{"Name":"b","Amount":5,"timestamp":"2017-07-19T05:24:00Z"}'),
-    (8, "b", '{"name":"b","amount":5,"time":"2017-07-19T05:24:00"}'),
+    (7, "b", '{"name":"b","time":"2024-03-09T16:40:12Z","note":"no amount given"}'),
+    (8, "b", '{"name":"b","amount":5,"time":"2024-03-09T16:40:12"}'),
     (9, "b", '{"name":"b","amount":5,"time":1500000000}'),
     (10, "b", '{"name":"b","amount":'),
     (11, "c", None),

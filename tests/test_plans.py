@@ -12,14 +12,23 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_joins_broadcast_the_table(spark, sf001):
-    for df in (markets.order_market_enrich(spark, sf001), purchases.user_purchases_enrich_left(spark, sf001)):
-        assert "BroadcastHashJoin" in plan_of(df)
-
-
-def test_lookup_join_falls_back_when_table_is_large(spark, sf001):
-    df = markets.order_market_left_enrich(spark, sf001, max_broadcast_rows=10)
-    assert df.count() > 0
+def test_lookup_joins_broadcast_by_size(spark, sf001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        for limit, broadcast in (("100m", True), ("1", False)):
+            spark.conf.set(key, limit)
+            df = markets.order_market_left_enrich(spark, sf001)
+            df.collect()
+            assert ("BroadcastHashJoin" in plan_of(df).split("== Initial Plan ==")[0]) == broadcast
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_copies_are_removed_from_narrow_rows(spark, sf001):
+    for query in (bank.bank_balance, bank.transactions_per_account, markets.orders_per_market, markets.order_market_enrich):
+        shuffles = [line for line in plan_of(query(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not [line for line in shuffles if "log_time" in line]
 
 
 BATCH_JOBS = [
