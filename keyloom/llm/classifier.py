@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import map_batches, part_of, read_table, texts
+from keyloom.llm.common import labelled_sample, map_batches, part_of, read_table, texts
 
 BITS = 17
 GRAMS = (3, 5)
@@ -75,11 +75,9 @@ def fit(rows: list[tuple[bytes, int]], dim: int = 8, epochs: int = 4, rate: floa
 
 def fit_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> list[tuple[bytes, int]]:
     """At most about ``max_rows`` labelled texts, chosen by a hash of the id."""
-    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
-    share = min(1.0, max_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
-    return [(bytes(r["text"] or b""), r["label"]) for r in rows.orderBy("doc_id").select("text", "label").collect()]
+    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+            .join(labelled_sample(labels, label, max_rows), "doc_id").select("doc_id", "text", label).collect())
+    return [(bytes(text or b""), value) for _, text, value in sorted(rows, key=lambda r: (r[0], r[1] or b""))]
 
 
 def classify(docs: DataFrame, table: np.ndarray, bias: float) -> DataFrame:

@@ -49,6 +49,15 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of about ``max_rows`` rows at most,
+    chosen by a hash of the id. That bound makes it safe to broadcast, so a join
+    with the documents doesn't shuffle their texts."""
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", label)
+    share = min(1.0, max_rows / max(1, known.count()))
+    return F.broadcast(known.where(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest member reachable from each linked node.
 

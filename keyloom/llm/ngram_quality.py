@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import map_batches, part_of, read_table, texts
+from keyloom.llm.common import labelled_sample, map_batches, part_of, read_table, texts
 
 BITS = 18
 GRAM = 4
 WINDOW = 5
+MAX_TRUSTED = 20000
 PRIOR = 0.1  # share of the raw corpus mixed into the target, so that unseen n-grams cost little
 SYMBOLS = b"#*$%&|<>"
 
@@ -128,13 +129,15 @@ def trusted_limit(trusted: DataFrame, ratios: np.ndarray, lost: float = 0.01) ->
     return float("-inf") if found is None else float(found)
 
 
-def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def document_quality(spark: SparkSession, source_dir: str, max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """Quality verdict of every document.
 
-    Documents labelled good are trusted: half of them make the target, the others set the limit."""
+    About ``max_trusted`` documents labelled good are trusted: half of them make the
+    target, the others set the limit. The raw corpus is all documents."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    good = (read_table(spark, source_dir, "labels").where("quality = 1")
-            .select("doc_id", (part_of("doc_id", 2) == 0).alias("trusted")).distinct())
+    labels = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
+    good = F.broadcast(labelled_sample(labels, "quality", max_trusted)
+                       .select("doc_id", (part_of("doc_id", 2) == 0).alias("trusted")))
     ratios = gram_ratios(docs.join(good, "doc_id", "left").select("text", "trusted"))
-    limit = trusted_limit(docs.join(good.where("not trusted"), "doc_id", "left_semi"), ratios)
+    limit = trusted_limit(docs.join(F.broadcast(good.where("not trusted")), "doc_id", "left_semi"), ratios)
     return quality_verdicts(docs, ratios, limit)

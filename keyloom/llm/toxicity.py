@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import map_batches, part_of, read_table, texts
+from keyloom.llm.common import labelled_sample, map_batches, part_of, read_table, texts
 
 # Letters that look like a Latin one: Cyrillic, then Greek.
 LOOK_ALIKES = dict(zip("асеоруіјѕһԁӏвкмнтх" "αβεικνορτυχ", "aceopyijshdlbkmhtx" "abeiknoptyx"))
@@ -162,9 +162,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, scored: DataFrame | None =
     chosen by a hash of the id. Null and empty texts get the curve's value at
     zero. All rows and columns are kept; names that start with two underscores
     are reserved."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    share = min(1.0, max_fit_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = labelled_sample(labels, "toxic", max_fit_rows)
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
     lexicon = learn_lexicon(labelled)
     sample = measure(labelled, lexicon).select("__density", "toxic").toPandas()
