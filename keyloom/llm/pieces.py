@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,8 +153,12 @@ class PieceTransducer:
         """Text of a sequence of ids: the transducer read from its output side.
 
         Bytes that are no UTF-8 become U+FFFD; control ids give nothing."""
-        text = b"".join(map(self.spelled.__getitem__, ids))
-        return text.decode("utf-8", "replace").removeprefix(" ")
+        return self.read_out(b"".join(map(self.spelled.__getitem__, ids)))
+
+    @staticmethod
+    def read_out(spelled: bytes) -> str:
+        """Text of the joined bytes of all ids, without the mark put in front."""
+        return spelled.decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(1)
@@ -202,9 +207,11 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
 def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", into: str = "text") -> DataFrame:
     """``docs`` with the text of each array of piece ids as column ``into``."""
     def convert(column: pa.Array) -> pa.Array:
-        decode = transducer(model).decode
-        return pa.array([decode(v.as_py()) if v.is_valid else None
-                         for v in column], pa.string())
+        coder = transducer(model)
+        spelled = pa.array(coder.spelled, pa.binary()).take(column.values)
+        joined = pc.binary_join(pa.ListArray.from_arrays(column.offsets, spelled), b"")
+        return pa.array([coder.read_out(text.as_py()) if ids.is_valid else None
+                         for text, ids in zip(joined, column)], pa.string())
 
     return _with_column(docs, into, "string", pieces, convert)
 
