@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
+from keyloom.plans import addresses, amounts, bank, colours, logs, markets, purchases, words
 from keyloom.sources.logs import table_path
 from keyloom.streaming import jobs
 
@@ -39,6 +39,12 @@ BATCH_JOBS = {
     "user_purchases_enrich": purchases.run_user_purchases_enrich,
     "user_profile_snapshot": purchases.run_user_profile_snapshot,
     "compact_user_profiles": purchases.run_compact_user_profiles,
+    "account_statements": bank.run_account_statements,
+    "customer_directory": addresses.run_customer_directory,
+    "late_address_repair": addresses.run_late_address_repair,
+    "sales_by_segment": purchases.run_sales_by_segment,
+    "table_history": logs.run_table_history,
+    "log_quality_report": logs.run_log_quality_report,
 }
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.json import field_text, to_json_text, with_object
-from keyloom.operators.joins import asof_join
-from keyloom.operators.scan import DEFAULT_PIECE_ROWS
-from keyloom.operators.tables import compact_changelog, group_counts, snapshot_as_of, table_snapshot
+from keyloom.operators.joins import asof_join, lookup_join
+from keyloom.operators.scan import DEFAULT_PIECE_ROWS, last_before
+from keyloom.operators.tables import compact_changelog, group_counts, latest_records, snapshot_as_of, table_snapshot
 from keyloom.plans.sqltext import field_text_sql, objects_sql
 from keyloom.sources.logs import read_table
 from keyloom.sources.sinks import write_table
@@ -129,6 +129,57 @@ def customers_per_address(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_counts(people, "customer_id", "address_id").withColumnRenamed("address_id", "key")
 
 
+def customer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's latest name and address id, with the address name as it
+    reads now: (customer_id, customer_name, address_id, address_name)."""
+    people = latest_records(customer_fields(read_table(spark, source_dir, CUSTOMERS)), "customer_id")
+    table = with_object(table_snapshot(read_table(spark, source_dir, ADDRESSES)).select("key", "value"))
+    names = table.select(F.col("key").alias("address_id"), field_text(F.col("obj"), "address_name").alias("address_name"))
+    return (lookup_join(people, names, "address_id", "left")
+            .select("customer_id", "customer_name", "address_id", "address_name"))
+
+
+def repairs_ahead(addresses: DataFrame, piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """The address changelog with ``repair`` in place of the value: after a change that left
+    no readable address, the next readable one (null after a readable change).
+
+    Each key gets an extra row before its first change, as it had no address then."""
+    obj = F.col("obj")
+    readable = F.struct(F.col("seq").alias("address_seq"), field_text(obj, "address_id").alias("address_id"),
+                        field_text(obj, "address_name").alias("address_name"))
+    changes = with_object(addresses.where(F.col("key").isNotNull())).select(
+        "seq", "key", F.when(obj.isNotNull(), readable).alias("readable"))
+    # Arrival numbers aren't negative, so -1 comes before all records.
+    unset = addresses.where(F.col("key").isNotNull()).select("key").distinct().select(
+        F.lit(-1).cast("bigint").alias("seq"), "key", F.lit(None).cast(changes.schema["readable"].dataType).alias("readable"))
+    # In falling order of seq, the last readable change before a row is the next one in time.
+    both = changes.unionByName(unset).withColumn("back", -F.col("seq"))
+    ahead = last_before(both, "key", ["back"], "readable", "next", piece_rows)
+    return ahead.select("seq", "key", F.when(F.col("readable").isNull(), F.col("next")).alias("repair"))
+
+
+def late_address_repair(spark: SparkSession, source_dir: str, piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Customer records that had no readable address when they arrived, completed
+    with the first one that their address id got afterwards."""
+    customers = customer_fields(read_table(spark, source_dir, CUSTOMERS)).withColumnRenamed("address_id", "key")
+    joined = asof_join(customers, repairs_ahead(read_table(spark, source_dir, ADDRESSES), piece_rows),
+                       table_value="repair", out="repair", piece_rows=piece_rows)
+    return joined.where(F.col("repair").isNotNull()).select(
+        "seq", "key", "repair.address_name", "repair.address_id", "customer_name", "customer_id", "repair.address_seq")
+
+
+def run_customer_directory(spark: SparkSession, source_dir: str, output_dir: str) -> str:
+    path = os.path.join(output_dir, "customer_directory")
+    write_table(customer_directory(spark, source_dir), path)
+    return path
+
+
+def run_late_address_repair(spark: SparkSession, source_dir: str, output_dir: str) -> str:
+    path = os.path.join(output_dir, "late_address_repair")
+    write_table(late_address_repair(spark, source_dir), path)
+    return path
+
+
 def run_customer_address_enrich(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
     """Write the enriched records keyed by address id, as columns and as keyed JSON."""
     out = {"customer_address_enrich": os.path.join(output_dir, "customer_address_enrich"),
@@ -225,3 +276,28 @@ SELECT seq, key, json_object('address_name', address_name, 'address_id', address
                              'customer_name', customer_name, 'customer_id', customer_id)::VARCHAR AS value
 FROM ({CUSTOMER_ADDRESS_ENRICH_SQL})
 """
+
+# Reference result of customer_directory in DuckDB.
+CUSTOMER_DIRECTORY_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) AS rn
+           FROM ({_CUSTOMERS_SQL}) WHERE customer_id IS NOT NULL),
+a AS (SELECT key, {field_text_sql('v', 'address_name')} AS address_name
+      FROM (SELECT key, CAST(value AS JSON) AS v FROM ({ADDRESS_TABLE_SNAPSHOT_SQL}) WHERE json_valid(value))
+      WHERE json_type(v) = 'OBJECT')
+SELECT customer_id, customer_name, address_id, a.address_name
+FROM c LEFT JOIN a ON c.address_id = a.key WHERE rn = 1
+"""
+
+# Reference result of late_address_repair in DuckDB: one ASOF join back, one ahead.
+LATE_ADDRESS_REPAIR_SQL = f"""
+WITH c AS (SELECT seq, address_id AS key, customer_name, customer_id FROM ({_CUSTOMERS_SQL})
+           WHERE address_id IS NOT NULL),
+r AS (SELECT seq AS rseq, key AS rkey, {field_text_sql('v', 'address_name')} AS address_name,
+             {field_text_sql('v', 'address_id')} AS address_id
+      FROM {objects_sql('address_changes')} AND key IS NOT NULL),
+a AS (SELECT seq AS aseq, key AS akey, rseq IS NOT NULL AS readable
+      FROM address_changes LEFT JOIN r ON seq = rseq WHERE key IS NOT NULL),
+b AS (SELECT c.* FROM c ASOF LEFT JOIN a ON c.key = a.akey AND c.seq > a.aseq WHERE readable IS NOT TRUE)
+SELECT seq, key, r.address_name, r.address_id, customer_name, customer_id, rseq AS address_seq
+FROM b ASOF JOIN r ON b.key = r.rkey AND b.seq < r.rseq
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.binary import encode_utf8
@@ -25,6 +25,7 @@ from keyloom.sources.logs import read_table
 from keyloom.sources.sinks import write_table
 
 TRANSACTIONS = "bank_transactions"
+DAY_MILLIS = 86_400_000
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -158,6 +159,50 @@ def redelivered_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("copies") > 1).select("seq", "key", "copies"))
 
 
+def daily_statements(accepted: DataFrame) -> DataFrame:
+    """(key, day, opening, paid_in, paid_out, closing, count) per account and UTC
+    day of the transactions' own times, so late ones count on the day they happened.
+
+    Days are summed first, so an account brings one row a day to the running
+    sum, however busy it is."""
+    amount = F.col("amount")
+    day = F.date_from_unix_date(F.floor(F.col("ms") / DAY_MILLIS).cast("int"))
+    days = accepted.groupBy("key", day.alias("day")).agg(
+        F.sum(F.greatest(amount, F.lit(0))).alias("paid_in"), F.sum(F.least(amount, F.lit(0))).alias("paid_out"),
+        F.count(F.lit(1)).alias("count"))
+    moved = F.col("paid_in") + F.col("paid_out")
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opened = days.withColumn("opening", F.coalesce(F.sum(moved).over(earlier), F.lit(0).cast("bigint")))
+    return opened.select("key", "day", "opening", "paid_in", "paid_out", (F.col("opening") + moved).alias("closing"), "count")
+
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily statements of every account."""
+    return daily_statements(accepted_transactions(read_table(spark, source_dir, TRANSACTIONS)))
+
+
+def resent_balance_correction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose balance counts a transaction again because it was sent again:
+    (key, resends, excess, balance, corrected_balance).
+
+    Accepted records of one account with the same value text are one
+    transaction. Texts are compared by their SHA-256, so that payloads aren't shuffled."""
+    log = classify(keyed(read_table(spark, source_dir, TRANSACTIONS))).where(F.col("reason").isNull())
+    records = drop_copies(log.select("seq", "key", "amount", F.sha2("value", 256).alias("text")))
+    sent = records.groupBy("key", "text", "amount").agg(F.count(F.lit(1)).alias("times"))
+    again = F.col("times") - 1
+    return (sent.groupBy("key").agg(F.sum(again).alias("resends"), F.sum(again * F.col("amount")).alias("excess"),
+                                    F.sum(F.col("times") * F.col("amount")).alias("balance"))
+            .where(F.col("resends") > 0)
+            .withColumn("corrected_balance", F.col("balance") - F.col("excess")))
+
+
+def run_account_statements(spark: SparkSession, source_dir: str, output_dir: str) -> str:
+    path = os.path.join(output_dir, "account_statements")
+    write_table(account_statements(spark, source_dir), path)
+    return path
+
+
 def run_bank_balance(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
     """Write ``output_dir/bank_balance`` and the rejects to ``output_dir/bank_balance_rejects``."""
     out = {"bank_balance": os.path.join(output_dir, "bank_balance"),
@@ -185,7 +230,7 @@ def run_decode_transactions(spark: SparkSession, source_dir: str, output_dir: st
 # Reference decoding of bank_transactions in DuckDB: JSON checks with
 # json_type, times parsed from their text parts (offset applied, digits past
 # milliseconds cut) and amounts coerced by JSON type.
-_DECODED_SQL = r"""
+TRANSACTION_REASONS_SQL = r"""
 WITH r AS (
   SELECT seq, any_value(key) AS key, any_value(value) AS raw
   FROM bank_transactions WHERE value IS NOT NULL GROUP BY seq
@@ -236,12 +281,12 @@ FROM ms
 # Reference result of decode_transactions in DuckDB.
 DECODE_TRANSACTIONS_SQL = f"""
 SELECT seq, key, name, coalesce(amount0, 0)::BIGINT AS amount, make_timestamp(event_ms * 1000) AS event_time
-FROM ({_DECODED_SQL}) WHERE reason IS NULL
+FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NULL
 """
 
 # Reference result of bank_balance_rejects in DuckDB (reason wording differs).
 BANK_BALANCE_REJECTS_SQL = f"""
-SELECT seq, key, value FROM ({_DECODED_SQL}) WHERE reason IS NOT NULL AND key IS NOT NULL
+SELECT seq, key, value FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NOT NULL AND key IS NOT NULL
 """
 
 _FORMAT_SQL = """strftime(make_timestamp(greatest({ms}, 0) * 1000), '%Y-%m-%dT%H:%M:%S')
@@ -251,13 +296,13 @@ _FORMAT_SQL = """strftime(make_timestamp(greatest({ms}, 0) * 1000), '%Y-%m-%dT%H
 BANK_BALANCE_SQL = f"""
 SELECT key, count(*)::BIGINT AS count, sum(coalesce(amount0, 0))::BIGINT AS balance,
        {_FORMAT_SQL.format(ms='max(event_ms)')} AS time
-FROM ({_DECODED_SQL}) WHERE reason IS NULL AND key IS NOT NULL GROUP BY key
+FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NULL AND key IS NOT NULL GROUP BY key
 """
 
 # Reference result of bank_balance_changelog in DuckDB, with window aggregates.
 BANK_BALANCE_CHANGELOG_SQL = f"""
 WITH a AS (SELECT seq, key, coalesce(amount0, 0) AS amount, event_ms
-           FROM ({_DECODED_SQL}) WHERE reason IS NULL AND key IS NOT NULL),
+           FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NULL AND key IS NOT NULL),
 w AS (SELECT seq, key,
         count(*) OVER (PARTITION BY key ORDER BY seq) AS c,
         sum(amount) OVER (PARTITION BY key ORDER BY seq) AS b,
@@ -288,7 +333,7 @@ FROM ({BANK_BALANCE_SQL})
 # Reference result of late_transactions in DuckDB: the running latest time
 # of earlier records per account, compared with each record's own.
 LATE_TRANSACTIONS_SQL = f"""
-WITH a AS (SELECT seq, key, event_ms FROM ({_DECODED_SQL}) WHERE reason IS NULL AND key IS NOT NULL),
+WITH a AS (SELECT seq, key, event_ms FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NULL AND key IS NOT NULL),
 w AS (SELECT *, max(event_ms) OVER (PARTITION BY key ORDER BY seq
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM a)
 SELECT seq, key, make_timestamp(event_ms * 1000) AS event_time, make_timestamp(before * 1000) AS latest_time
@@ -299,3 +344,25 @@ FROM w WHERE event_ms < before
 REDELIVERED_TRANSACTIONS_SQL = """
 SELECT seq, any_value(key) AS key, count(*)::BIGINT AS copies FROM bank_transactions GROUP BY seq HAVING count(*) > 1
 """
+
+# Reference result of account_statements in DuckDB.
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH d AS (
+  SELECT key, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(*) AS n,
+         sum(CASE WHEN amount0 > 0 THEN amount0 ELSE 0 END) AS paid_in,
+         sum(CASE WHEN amount0 < 0 THEN amount0 ELSE 0 END) AS paid_out
+  FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NULL AND key IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, sum(paid_in + paid_out) OVER (PARTITION BY key ORDER BY day) AS closing FROM d)
+SELECT key, day, (closing - paid_in - paid_out)::BIGINT AS opening, paid_in::BIGINT AS paid_in,
+       paid_out::BIGINT AS paid_out, closing::BIGINT AS closing, n::BIGINT AS count FROM w
+"""
+
+# Reference result of resent_balance_correction in DuckDB: all but the first record of a text are resends.
+RESENT_BALANCE_CORRECTION_SQL = f"""
+WITH a AS (
+  SELECT key, coalesce(amount0, 0) AS amount, row_number() OVER (PARTITION BY key, value ORDER BY seq) > 1 AS again
+  FROM ({TRANSACTION_REASONS_SQL}) WHERE reason IS NULL AND key IS NOT NULL)
+SELECT key, (count(*) FILTER (again))::BIGINT AS resends, (sum(amount) FILTER (again))::BIGINT AS excess,
+       sum(amount)::BIGINT AS balance, (sum(amount) FILTER (NOT again))::BIGINT AS corrected_balance
+FROM a GROUP BY key HAVING count(*) FILTER (again) > 0
+"""

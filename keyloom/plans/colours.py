@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import lowercase_text, split_field
@@ -38,6 +38,12 @@ def valid_choices(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("colour").isin(*ALLOWED_COLOURS))
 
 
+def is_valid_choice(line: Column) -> Column:
+    """Whether a line names an allowed colour; never null."""
+    colour = F.when(line.contains(","), lowercase_text(split_field(line, 1)))
+    return F.coalesce(colour.isin(*ALLOWED_COLOURS), F.lit(False))
+
+
 def choice_table(choices: DataFrame) -> DataFrame:
     """Each user's current colour and the seq of the choice that set it."""
     return latest_records(choices, "user_name", "seq", ["colour", "seq"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -16,11 +18,21 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(x):
+    """One form for values that Spark and DuckDB hand to pandas in different types."""
+    if isinstance(x, (bytes, bytearray)):
+        return x.hex()
+    if isinstance(x, pd.Timestamp):
+        return x.tz_convert(None) if x.tzinfo else x
+    if isinstance(x, dt.date):
+        return pd.Timestamp(x)
+    return float(x) if isinstance(x, Decimal) else x
+
+
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
-        df[c] = df[c].map(lambda x: x.hex() if isinstance(x, (bytes, bytearray))
-                          else (x.tz_convert(None) if isinstance(x, pd.Timestamp) and x.tzinfo else x))
+        df[c] = df[c].astype(object).map(_plain)
     df = df.astype(object).where(df.notna(), None)
     return df.sort_values(list(df.columns), key=lambda s: s.map(lambda x: (x is None, str(x)))).reset_index(drop=True)
 

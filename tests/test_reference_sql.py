@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
+from keyloom.plans import addresses, amounts, bank, colours, logs, markets, purchases, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -52,6 +52,14 @@ CASES = [
     (purchases.user_purchases_enrich_left, purchases.USER_PURCHASES_ENRICH_LEFT_SQL),
     (purchases.user_purchases_enrich_inner, purchases.USER_PURCHASES_ENRICH_INNER_SQL),
     (purchases.purchase_profile_asof, purchases.PURCHASE_PROFILE_ASOF_SQL),
+    (purchases.purchase_rejects, purchases.PURCHASE_REJECTS_SQL),
+    (purchases.sales_by_segment, purchases.SALES_BY_SEGMENT_SQL),
+    (bank.account_statements, bank.ACCOUNT_STATEMENTS_SQL),
+    (bank.resent_balance_correction, bank.RESENT_BALANCE_CORRECTION_SQL),
+    (addresses.customer_directory, addresses.CUSTOMER_DIRECTORY_SQL),
+    (addresses.late_address_repair, addresses.LATE_ADDRESS_REPAIR_SQL),
+    (logs.table_history, logs.TABLE_HISTORY_SQL),
+    (logs.log_quality_report, logs.LOG_QUALITY_REPORT_SQL),
 ]
 
 
