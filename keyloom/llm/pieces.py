@@ -173,53 +173,58 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _with_column(docs: DataFrame, column: str, kind: str, source: str, convert) -> DataFrame:
-    """``docs`` with ``column`` made, or replaced, by ``convert`` from each batch's ``source`` column."""
-    rest = [c for c in docs.columns if c != column]
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest), f"`{column}` {kind}"])
+def _with_columns(docs: DataFrame, made: dict[str, str], source: str, convert) -> DataFrame:
+    """``docs`` with the columns ``made`` (name and type), or in place of them, that
+    ``convert`` gives for each batch's ``source`` column."""
+    rest = [c for c in docs.columns if c not in made]
+    kinds = {c: docs.schema[c].dataType.simpleString() for c in rest} | made
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in kinds.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [batch.column(i) for i in range(len(rest))]
-            yield pa.RecordBatch.from_arrays([*kept, convert(batch.column(len(rest)))], [*rest, column])
+            yield pa.RecordBatch.from_arrays([*kept, *convert(batch.column(len(rest)))], list(kinds))
 
     return map_batches(docs.select(*rest, F.col(source).alias("__source")), run, schema)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces",
+                  restored: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of each whole text as array ``into``.
 
-    A null text has null ids, an empty one an empty array."""
-    def convert(column: pa.Array) -> pa.Array:
-        encode = transducer(model).encode
-        ids, ends, missing = [], [0], []
+    A null text has null ids, an empty one an empty array. If ``restored`` names a
+    column, it tells whether decoding the ids gives the text back, checked
+    in the same pass (true for a null text)."""
+    def convert(column: pa.Array) -> list[pa.Array]:
+        coder = transducer(model)
+        ids, ends, same = [], [0], []
         for value in column:
-            found = encode(value.as_py() or "")
+            found = coder.encode(value.as_py() or "")
             ids.append(np.array(found, np.int32))
             ends.append(ends[-1] + len(found))
-            missing.append(not value.is_valid)
+            if restored:
+                same.append(coder.decode(found) == (value.as_py() or ""))
         values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array(missing, pa.bool_()))
+        coded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=column.is_null())
+        return [coded, pa.array(same, pa.bool_())] if restored else [coded]
 
-    return _with_column(docs, into, "array<int>", text, convert)
+    return _with_columns(docs, {into: "array<int>"} | ({restored: "boolean"} if restored else {}), text, convert)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", into: str = "text") -> DataFrame:
     """``docs`` with the text of each array of piece ids as column ``into``."""
-    def convert(column: pa.Array) -> pa.Array:
+    def convert(column: pa.Array) -> list[pa.Array]:
         coder = transducer(model)
         spelled = pa.array(coder.spelled, pa.binary()).take(column.values)
         joined = pc.binary_join(pa.ListArray.from_arrays(column.offsets, spelled), b"")
-        return pa.array([coder.read_out(text.as_py()) if ids.is_valid else None
-                         for text, ids in zip(joined, column)], pa.string())
+        return [pa.array([coder.read_out(text.as_py()) if ids.is_valid else None
+                          for text, ids in zip(joined, column)], pa.string())]
 
-    return _with_column(docs, into, "string", pieces, convert)
+    return _with_columns(docs, {into: "string"}, pieces, convert)
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
-    model = read_model()
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = decode_pieces(encode_pieces(docs, model), model, into="decoded")
-    return coded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                        F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    coded = encode_pieces(docs, read_model(), restored="restored")
+    return coded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")

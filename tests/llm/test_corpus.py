@@ -109,8 +109,9 @@ def test_pieces_equal_the_models_own_encoding(spark, model):
         assert coder.encode(text) == own.encode(text) and coder.decode(coder.encode(text)) == text
     assert coder.decode(coder.encode("a ▁ b▁c")) == "a ▁ b▁c"
     docs = odd_docs(spark)
-    back = pieces.decode_pieces(pieces.encode_pieces(docs, model), model, into="again")
-    assert back.where(~F.col("again").eqNullSafe(F.col("text"))).count() == 0 and back.count() == 7
+    coded = pieces.encode_pieces(docs, model, restored="restored")
+    back = pieces.decode_pieces(coded, model, into="again")
+    assert coded.where("restored").count() == 7 and back.where(~F.col("again").eqNullSafe(F.col("text"))).count() == 0 and back.count() == 7
 
 
 def test_quality_measures():
