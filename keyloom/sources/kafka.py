@@ -10,6 +10,8 @@ topics; for more partitions pass ``seq_expr`` with a shared order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +52,10 @@ def write_topic(df: DataFrame, servers: str, topic: str) -> None:
     """Write a batch DataFrame of key and value columns to a topic."""
     (to_topic_records(df).write.format("kafka").option("kafka.bootstrap.servers", servers)
      .option("topic", topic).save())
+
+
+def topic_writer(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A function of (rows, batch id) for streaming jobs that sends each batch to a topic.
+
+    A topic can't take a batch back: one that is replayed after a failure is sent again."""
+    return lambda batch, _: write_topic(batch, servers, topic)

@@ -377,20 +377,23 @@ def run_land_bank_transactions(spark: SparkSession, transactions_path: str, land
 
 def land_log(spark: SparkSession, path: str, landed: str, checkpoint: str, binary_value: bool = False,
              max_files_per_trigger: int | None = None) -> None:
-    """Land a log once per record.
+    """Land the log stored at ``path`` once per record; see :func:`land_stream`."""
+    land_stream(read_log_stream(spark, path, binary_value, max_files_per_trigger), landed, checkpoint)
+
+
+def land_stream(log: DataFrame, landed: str, checkpoint: str) -> None:
+    """Land a log stream once per record.
 
     Each micro-batch drops copies within itself, then drops seqs already
     landed by earlier batches (reading only files whose seq range overlaps the
     batch, by Parquet statistics), and writes ``landed/batch_id=N`` sorted by
     seq. A replayed batch overwrites its own folder."""
-    log = read_log_stream(spark, path, binary_value, max_files_per_trigger)
+    spark = log.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct()
         lo, hi = rows.agg(F.min("seq"), F.max("seq")).first()
-        if lo is None:
-            return
-        earlier = _landed_seqs(spark, landed, batch_id, lo, hi)
+        earlier = None if lo is None else _landed_seqs(spark, landed, batch_id, lo, hi)
         if earlier is not None:
             rows = rows.join(earlier, "seq", "left_anti")
         (rows.repartitionByRange("seq").sortWithinPartitions("seq")

@@ -95,8 +95,11 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_upserts(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The table kept by per-batch upserts: each key's row from its latest batch."""
+def read_upserts(spark: SparkSession, path: str, key: str, before: int | None = None) -> DataFrame:
+    """The table kept by per-batch upserts: each key's row from its latest batch
+    (of those ``before`` the given one)."""
     batches = read_batches(spark, path)
+    if before is not None:
+        batches = batches.where(batches[BATCH_ID] < before)
     cols = [c for c in batches.columns if c != BATCH_ID]
     return latest_records(batches, key, BATCH_ID).select(*cols)
