@@ -14,11 +14,12 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.plans import addresses, amounts, bank, colours, logs, markets, purchases, words
 from keyloom.sources.logs import table_path
-from keyloom.streaming import jobs
+from keyloom.streaming import jobs, log_to_log
+from keyloom.streaming.runner import batch_folders, read_log_stream
 
 BATCH_JOBS = {
     "word_count": words.run_word_count,
@@ -50,13 +51,16 @@ BATCH_JOBS = {
 
 STREAM_JOBS = ("word_count", "word_count_changelog", "favourite_colour", "favourite_colour_changelog", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
                "customer_address_enrich", "market_info_snapshot", "order_market_enrich",
-               "user_purchases_enrich", "land_bank_transactions")
+               "user_purchases_enrich", "land_bank_transactions", "bank_balance_log", "customer_address_log")
 
 
 def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str, files: int | None) -> None:
     def t(table: str) -> str:
         return table_path(src, table)
 
+    def log(table: str) -> DataFrame:
+        return read_log_stream(spark, t(table), max_files_per_trigger=files)
+
     runs = {
         "word_count": lambda: jobs.run_word_count_stream(spark, t("text_lines"), out, checkpoint, files),
         "word_count_changelog": lambda: jobs.run_word_count_changelog_stream(spark, t("text_lines"), out, checkpoint, files),
@@ -75,6 +79,10 @@ def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str,
             spark, t("purchase_records"), t("user_profiles"), out, checkpoint, files),
         "land_bank_transactions": lambda: jobs.run_land_bank_transactions(
             spark, t("bank_transactions"), out, checkpoint, files),
+        "bank_balance_log": lambda: log_to_log.run_balance_log(
+            log("bank_transactions"), batch_folders(f"{out}/log"), batch_folders(f"{out}/rejects"), checkpoint),
+        "customer_address_log": lambda: log_to_log.run_customer_address_log(
+            log("customer_records"), log("address_changes"), batch_folders(out), checkpoint),
     }
     if name not in runs:
         raise SystemExit(f"unknown streaming job {name}; try: {', '.join(sorted(runs))}")
