@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import labelled_sample, map_batches, part_of, read_table, texts
+from keyloom.llm.common import map_batches, part_of, read_table, stored, texts
 
 BITS = 18
 GRAM = 4
 WINDOW = 5
-MAX_TRUSTED = 20000
 PRIOR = 0.1  # share of the raw corpus mixed into the target, so that unseen n-grams cost little
 SYMBOLS = b"#*$%&|<>"
 
@@ -40,32 +39,35 @@ def gram_buckets(text: bytes) -> np.ndarray:
     return (packed * np.uint32(2654435761)) >> np.uint32(32 - BITS)
 
 
-def gram_ratios(docs: DataFrame, trusted: str = "trusted", text: str = "text") -> np.ndarray:
-    """Log ratio of target to raw frequency for every bucket.
+def gram_sums(docs: DataFrame) -> np.ndarray:
+    """Occurrences of every bucket in column ``text`` of all rows.
 
-    All rows count as raw corpus, those with a true ``trusted`` also as
-    target. Each task sends its sums per bucket, so what reaches the driver is one
-    row for each of the 2 ** BITS buckets. Without trusted rows all ratios are zero."""
+    Each task sends its sums per bucket, so what reaches the driver is one
+    row for each of the 2 ** BITS buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << BITS), np.int64)
+        sums = np.zeros(1 << BITS, np.int64)
         for batch in batches:
-            for value, target in zip(texts(batch), batch.column(1).to_pylist()):
-                found = gram_buckets(value)
-                for row in range(2 if target else 1):
-                    np.add.at(sums[row], found, 1)
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])],
-                                         ["bucket", "raw", "target"])
-
-    counts = (map_batches(docs.select(F.col(text).cast("binary").alias("text"), trusted),
-                          run, "bucket long, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    sums = np.zeros((2, 1 << BITS))
-    sums[:, counts["bucket"].astype(int)] = counts[["raw", "target"]].T
-    raw, target = sums / np.maximum(1, sums.sum(axis=1, keepdims=True))
-    if not target.any():
+            for value in texts(batch):
+                np.add.at(sums, gram_buckets(value), 1)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["bucket", "n"])
+
+    counts = (map_batches(docs.select(F.col("text").cast("binary").alias("text")), run, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    sums = np.zeros(1 << BITS)
+    sums[counts["bucket"].astype(int)] = counts["n"]
+    return sums
+
+
+def gram_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
+    """Log ratio of target to raw frequency for every bucket.
+
+    All rows of ``docs`` are the raw corpus; ``target`` holds some of them.
+    Without target rows all ratios are zero."""
+    raw, wanted = (sums / max(1, sums.sum()) for sums in (gram_sums(docs), gram_sums(target)))
+    if not wanted.any():
         return np.zeros(1 << BITS)
-    mixed = (target + PRIOR * raw) / (1 + PRIOR)
+    mixed = (wanted + PRIOR * raw) / (1 + PRIOR)
     return np.log(np.divide(mixed, raw, out=np.ones(1 << BITS), where=raw > 0))
 
 
@@ -91,13 +93,13 @@ def text_measures(text: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def quality_verdicts(docs: DataFrame, ratios: np.ndarray, limit: float, min_words: int = 10,
+def quality_measures(docs: DataFrame, ratios: np.ndarray, min_words: int = 10,
                      max_repeat_percent: int = 20) -> DataFrame:
-    """Measures and verdict of every row of ``docs`` (``doc_id``, ``text``).
+    """Measures of every row of ``docs`` (``doc_id``, ``text``).
 
     ``base_failed`` texts have fewer than ``min_words`` words or over
-    ``max_repeat_percent`` % repeated ones; the others are ``kept`` if their
-    ``ratio`` is at least ``limit``. A null text is an empty one, whose ratio is zero."""
+    ``max_repeat_percent`` % repeated ones. A null text is an empty one, whose
+    ``ratio`` is zero."""
     table = docs.sparkSession.sparkContext.broadcast(ratios)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -117,27 +119,27 @@ def quality_verdicts(docs: DataFrame, ratios: np.ndarray, limit: float, min_word
     schema = f"doc_id {kind}, {', '.join(f'{n} long' for n in names)}, ratio double"
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (map_batches(docs.select("doc_id", F.col("text").cast("binary").alias("text")), run, schema)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= limit)))
+            .withColumn("base_failed", failed))
 
 
-def trusted_limit(trusted: DataFrame, ratios: np.ndarray, lost: float = 0.01) -> float:
-    """The ratio that all but the share ``lost`` of the ``trusted`` documents reach;
-    without any there is no limit."""
-    scores = quality_verdicts(trusted, ratios, limit=0.0).where("not base_failed")
-    found = scores.agg(F.percentile_approx("ratio", lost, 10000)).first()[0]
+def trusted_limit(trusted: DataFrame, lost: float = 0.01) -> float:
+    """The ratio that all but the share ``lost`` of the measured ``trusted``
+    documents reach; without any there is no limit."""
+    found = trusted.where("not base_failed").agg(F.percentile_approx("ratio", lost, 10000)).first()[0]
     return float("-inf") if found is None else float(found)
 
 
-def document_quality(spark: SparkSession, source_dir: str, max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality verdict of every document.
 
-    About ``max_trusted`` documents labelled good are trusted: half of them make the
-    target, the others set the limit. The raw corpus is all documents."""
+    All documents labelled good are trusted: half of them make the target, the
+    others set the limit. The raw corpus is all documents. Labels grow with the
+    documents, so they are joined by a shuffle. Only texts of the target's half
+    go through it; the limit is found on the measures, which are stored once."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
-    good = F.broadcast(labelled_sample(labels, "quality", max_trusted)
-                       .select("doc_id", (part_of("doc_id", 2) == 0).alias("trusted")))
-    ratios = gram_ratios(docs.join(good, "doc_id", "left").select("text", "trusted"))
-    limit = trusted_limit(docs.join(F.broadcast(good.where("not trusted")), "doc_id", "left_semi"), ratios)
-    return quality_verdicts(docs, ratios, limit)
+    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id").hint("shuffle_hash")
+    in_target = part_of("doc_id", 2) == 0
+    target = docs.where(in_target).join(good.where(in_target), "doc_id", "left_semi")
+    measures = stored(quality_measures(docs, gram_ratios(docs, target)), "quality-measures")
+    limit = trusted_limit(measures.where(~in_target).join(good.where(~in_target), "doc_id", "left_semi"))
+    return measures.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= limit))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -121,6 +122,27 @@ def test_quality_measures():
     assert ngram_quality.repeated_words([b"x"] * 7) == 7
 
 
+def test_every_trusted_document_counts(spark, tmp_path):
+    ids = spark.range(0, 45000, 1, 4).withColumnRenamed("id", "doc_id")
+    ids.withColumn("text", F.concat_ws(" ", F.lit("one two three four five six seven eight nine"), F.hex(F.xxhash64("doc_id")))
+                   ).write.parquet(str(tmp_path / "documents.parquet"))
+    ids.where("doc_id % 10 > 0").withColumn("quality", F.lit(1)).write.parquet(str(tmp_path / "labels.parquet"))
+    rows = ngram_quality.document_quality(spark, str(tmp_path)).collect()
+
+    found = {r["doc_id"]: ngram_quality.gram_buckets(r["text"].encode())
+             for r in read_table(spark, str(tmp_path), "documents").collect()}
+    target = [i for i in found if i % 10 and crc32(str(i).encode()) % 2 == 0]
+    raw, wanted = (np.bincount(np.concatenate([found[i] for i in part]), minlength=1 << ngram_quality.BITS) for part in (found, target))
+    raw, wanted = raw / raw.sum(), wanted / wanted.sum()
+    ratios = np.log((wanted + 0.1 * raw)[raw > 0] / 1.1 / raw[raw > 0])
+    table = np.zeros(len(raw))
+    table[raw > 0] = ratios
+    assert len(rows) == 45000 and all(np.isclose(r["ratio"], table[found[r["doc_id"]]].mean()) for r in rows)
+    limit = min(r["ratio"] for r in rows if r["kept"])
+    held = [r["ratio"] >= limit for r in rows if r["doc_id"] % 10 and crc32(str(r["doc_id"]).encode()) % 2]
+    assert len(held) > 20000 and abs(np.mean(held) - 0.99) < 0.001
+
+
 def test_toxic_words_are_found_in_disguise():
     lexicon = toxicity.Lexicon({"fool": 2.0, "nasty": 1.0}, ("nasty weather",))
     assert lexicon.total(toxicity.fold("You F00L! fооlish".encode())) == 4.0  # zeros; then Cyrillic letters
