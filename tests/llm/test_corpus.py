@@ -201,6 +201,15 @@ def test_article_text():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_short_sections_of_a_long_unmarked_article_stay():
+    long, links = "<p>" + "A long paragraph of the article. " * 200 + "</p>", "<p><a href=/a>More</a></p>" * 4
+    advert = "<div class='advert'><p>Buy</p><p>this</p><p>now</p><p>here</p></div>"
+    want = [html_text.main_text(long), "Thanks for reading."]
+    for between in (advert, links):
+        assert html_text.main_text(f"{links}<div>{long}{between}<p>Thanks for reading.</p></div>{links}").split("\n\n") == want
+    assert html_text.main_text(long + links + long).count("More") == 4
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     import corpus_pipeline
     folder = os.path.join(data_root, "odd")
