@@ -198,6 +198,8 @@ def test_article_text():
       <a href=x>link</a><br>inside.</div><div id="comments"><p>nice post</div></body></html>"""
     assert html_text.main_text(page) == "Tea & cake\n\nShort.\n\nA longer paragraph with a link inside."
     assert html_text.main_text("<nav>x</nav><article><p>Hi</p><div class='ad'>buy</div><p>there</p></article><p>more text outside</p>") == "Hi\n\nthere"
+    linked = "<article><h1><a href=/t>Title</a></h1><p>Text.</p>" + "<p><a href=/s>Source</a></p>" * 4 + "</article>"
+    assert html_text.main_text(linked) == "\n\n".join(["Title", "Text.", *["Source"] * 4])
     assert html_text.main_text("") == "" and html_text.main_text("<nav>x</nav>") == ""
 
 
