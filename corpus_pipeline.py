@@ -2,7 +2,8 @@
 
 Stages, in order: toxic documents go; lines that spread over many sources go;
 one document of each near-duplicate group stays; the sources are mixed to
-target weights; the texts are encoded. Each stage works on all that the one
+target weights; the texts are encoded. Files are read in any order, so the
+encoded corpus has the column ``mix_position``: order by it to get the mix. Each stage works on all that the one
 before it kept. Its result is written to the shared checkpoint folder, so a
 failure costs one stage at most.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import read_table, stored
+from keyloom.llm.common import read_table, stored, with_file_order
 from keyloom.llm.lines import remove_spread_lines
 from keyloom.llm.mixing import mix_sources
 from keyloom.llm.pieces import encode_pieces, read_model
@@ -43,8 +44,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents with the piece ids of their texts."""
-    return encode_pieces(docs, read_model())
+    """All documents with their place in the mix, ``mix_position``, and the piece ids of their texts."""
+    return encode_pieces(with_file_order(docs, "mix_position"), read_model())
 
 
 STAGES = [

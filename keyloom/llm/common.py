@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.session import ship_package
@@ -29,6 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_file_order(docs: DataFrame, into: str) -> DataFrame:
+    """``docs``, read from files that Spark wrote in order, with each row's place (from 0) as column ``into``.
+
+    Spark reads large files first and packs small ones together, so the order
+    of the rows is lost on reading. File names keep it: they start with the number
+    of the task that wrote them. Only one row for each file is sent to all tasks."""
+    placed = docs.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    task = F.regexp_extract("__file", r"^part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(task, "__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (placed.groupBy("__file").agg(F.count("*").alias("__rows"))
+             .select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before")))
+    return (placed.join(F.broadcast(files), "__file")
+            .select(*docs.columns, (F.col("__before") + F.col("__row")).alias(into)))
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``df`` passed through ``run`` in Arrow batches, with this package on the Python workers."""

@@ -217,4 +217,20 @@ def test_pipeline_on_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     before = read_table(spark, folder, "documents")
     after = corpus_pipeline.run(spark, folder)
-    assert 0 < after.count() < before.count() and after.columns == [*before.columns, "pieces"]
+    assert 0 < after.count() < before.count() and after.columns == [*before.columns, "mix_position", "pieces"]
+
+
+def test_encoded_corpus_keeps_the_order_of_the_mix(spark, tmp_path):
+    import corpus_pipeline
+    rows = [(i, "word " * (i % 7) + str(i), "big" if i % 10 else "small", "en", "n") for i in range(3000)]
+    mixed = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, DOCS), "")
+    order = [r["doc_id"] for r in mixed.collect()]
+    # Files of unequal size, in the order of the mix; the largest comes last.
+    ends = [0, 5, 400, 405, 1200, 3000]
+    parts = [[rows[i] for i in order[a:b]] for a, b in zip(ends, ends[1:])]
+    cut = spark.sparkContext.parallelize(parts, len(parts)).flatMap(lambda part: part)
+    spark.createDataFrame(cut, DOCS).write.parquet(str(tmp_path / "mixed"))
+    coded = corpus_pipeline.encoded_texts(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    assert [r["doc_id"] for r in coded] != order
+    assert [r["doc_id"] for r in sorted(coded, key=lambda r: r["mix_position"])] == order
+    assert sorted(r["mix_position"] for r in coded) == list(range(3000))
