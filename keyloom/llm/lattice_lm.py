@@ -167,11 +167,13 @@ def score_words(words: DataFrame, pieces: list[str], logs: np.ndarray, totals: l
         lattice = Lattice(*model.value)
         for batch in batches:
             for part in (batch.slice(i, CHUNK) for i in range(0, batch.num_rows, CHUNK)):
-                rare = unseen * np.exp(np.maximum(lattice.forward(part.column(0).to_pylist()), -600))
+                rare = np.log(unseen) + lattice.forward(part.column(0).to_pylist())
                 often = SHARED * part.column(1).to_numpy() / max(1, sum(totals))
                 own = [(1 - SHARED) * part.column(2 + k).to_numpy() / max(1, n) for k, n in enumerate(totals)]
+                with np.errstate(divide="ignore"):  # a word that training lacks has the lattice's part alone
+                    seen = [np.log((1 - unseen) * (o + often)) for o in own]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], *(pa.array(np.log10((1 - unseen) * (o + often) + rare)) for o in own)],
+                    [*part.columns[:2], *(pa.array(np.logaddexp(s, rare) / np.log(10)) for s in seen)],
                     ["word", "n", *names])
 
     return map_batches(words.select("word", "n", *[f"n_{k}" for k in range(len(totals))]), run,

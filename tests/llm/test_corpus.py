@@ -174,6 +174,14 @@ def test_document_scores_match_word_counts(spark, model):
     assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows.values())
 
 
+def test_long_unseen_words_cost_by_their_length(spark, model):
+    rows = [(0, "some words to learn from", "s", "en", "n")] + [(n, "\u16a0" * n, "s", "en", "n") for n in (20, 40, 400)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("train", F.col("doc_id") == 0)
+    score = {r["doc_id"]: r["score"] for r in lattice_lm.score_documents(docs, model).collect()}
+    each = (score[20] - score[40]) / 20
+    assert each > 5 and np.isclose(score[40] - score[400], 360 * each)
+
+
 def test_vector_links_match_all_pairs(spark):
     generator = np.random.default_rng(2)
     centres = generator.standard_normal((12, 16))
