@@ -30,6 +30,7 @@ DIGITS = dict(zip("013457@", "oieasta"))
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "class clown", "pond scum")
 MAX_FIT_ROWS = 20000
 MIN_STEM = 4
+TOXIC = 0.3  # probability from which a document counts as toxic
 SLICE = 500  # documents whose stems a task counts at a time
 
 
@@ -171,7 +172,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, scored: DataFrame | None =
             .withColumn("__toxicity", 1 / (1 + F.exp(-(F.lit(slope) * F.col("__density") + offset)))).drop("__density"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = TOXIC) -> DataFrame:
     """``docs`` without rows whose probability of being toxic is ``limit`` or more."""
     return with_toxicity(docs, labels).where(F.col("__toxicity") < limit).select(*docs.columns)
 
@@ -182,4 +183,4 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     scores = with_toxicity(docs, labels, docs.select("doc_id", "text")).withColumnRenamed("__toxicity", "score")
     return scores.select("doc_id", F.coalesce(part_of("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -150,6 +150,11 @@ def test_toxic_words_are_found_in_disguise():
     assert lexicon.total(toxicity.fold(b"")) == 0.0 and toxicity.Lexicon({}, ()).total(" x") == 0.0
 
 
+def test_documents_called_toxic_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "with_toxicity", lambda docs, labels: docs.withColumn("__toxicity", F.col("doc_id") / 10))
+    assert [r["id"] for r in toxicity.drop_toxic(spark.range(10).select("id", F.col("id").alias("doc_id")), None).collect()] == [0, 1, 2]
+
+
 @pytest.mark.parametrize("query, label, limit", [(toxicity.document_toxicity, "toxic", 0.85),
                                                  (classifier.document_quality_scores, "quality", 0.85)])
 def test_held_out_labels_are_predicted(spark, data_root, query, label, limit):
