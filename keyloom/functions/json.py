@@ -9,17 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 _WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
-
-
-def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a well-formed JSON object, else null.
-
-    The parser stops after the first value. Read as an array, ``text`` must be
-    one element to its end, so nothing may follow the object."""
-    array = F.when(text.rlike(_OBJECT), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    return F.when(F.try_variant_get(array, "$[1]", "variant").isNull(), F.try_variant_get(array, "$[0]", "variant"))
+# Outside strings, valid JSON has digits and minus signs only in numbers. The first group is all up to the next number.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
+_PARSED_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+_DUPLICATES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -32,9 +27,35 @@ def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select(*df.columns, F.explode(F.array(expr)).alias(name))
 
 
+def _pair(text: Column) -> Column:
+    """``text`` parsed as the first of an array's two elements, which leaves no room for anything behind it."""
+    return F.when(text.rlike(_OBJECT), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+
+
+def _alone(pair: Column) -> Column:
+    """The first element of a :func:`_pair`, if the second is what was put there."""
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def parse_object(text: Column) -> Column:
+    """Variant of ``text`` when it is a well-formed JSON object without repeated fields, else null."""
+    return _alone(_pair(text))
+
+
 def with_object(df: DataFrame, text: str = "value", name: str = "obj") -> DataFrame:
-    """``df`` plus ``name``: the text column parsed once as a JSON object (or null)."""
-    return computed_once(df, parse_object(F.col(text)), name)
+    """``df`` plus ``name``: the text column parsed once as a JSON object (or null).
+
+    Nothing may follow the object. Of a repeated field the last value counts."""
+    conf = df.sparkSession.conf
+    before = conf.get(_DUPLICATES)
+    # The parser's settings are those of the moment in which the column is made.
+    conf.set(_DUPLICATES, "true")
+    try:
+        parsed = computed_once(df, _pair(F.col(text)), "_pair")
+    finally:
+        conf.set(_DUPLICATES, before)
+    return computed_once(parsed, _alone(F.col("_pair")), name).drop("_pair")
 
 
 def _path(field: str) -> str:
@@ -51,15 +72,20 @@ def field_present(obj: Column, field: str) -> Column:
     return field_variant(obj, field).isNotNull()
 
 
-def field_type(obj: Column, field: str) -> Column:
-    """JSON type of the field as Spark names it (STRING, BIGINT, OBJECT<..>, VOID...)."""
-    return F.schema_of_variant(field_variant(obj, field))
-
-
-def field_text(obj: Column, field: str) -> Column:
+def field_text(obj: Column, field: str, text: Column | None = None) -> Column:
     """Field as text: a string as is, a number or boolean as its JSON text,
-    an object or array as compact JSON; null when missing or JSON null."""
-    return F.try_variant_get(obj, _path(field), "string")
+    an object or array as compact JSON; null when missing or JSON null.
+
+    A parsed number may be written in another way than it came: ``3.90`` as ``3.9``, ``1e2`` as ``100.0``.
+    With the object's own ``text`` it is taken from there as written."""
+    value = F.try_variant_get(obj, _path(field), "string")
+    if text is None:
+        return value
+    written = F.get_json_object(F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"')), _path(field))
+    same = written.try_cast("double") == value.try_cast("double")
+    # Only fractions, exponents, minus zero and very long numbers can change.
+    changed = value.rlike(_PARSED_NUMBER) & text.rlike("[0-9][.eE]|-0|[0-9]{18}")
+    return F.when(changed, F.when(same, written).otherwise(value)).otherwise(value)
 
 
 def field_int(obj: Column, field: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # digits, then 'Z' or a numeric offset. A time without a zone is not an instant.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 MILLIS_PER_DAY = 86_400_000
@@ -25,10 +25,6 @@ def parse_instant_millis(text: Column) -> Column:
     return F.when(is_instant_text(text), F.unix_millis(F.try_to_timestamp(text)))
 
 
-def millis_to_timestamp(millis: Column) -> Column:
-    return F.timestamp_millis(millis)
-
-
 def format_instant(millis: Column) -> Column:
     """Epoch milliseconds as UTC text ``yyyy-MM-ddTHH:mm:ss.SSSZ``, with the
     ``.SSS`` left out when it is zero. Computed with integer arithmetic, so the

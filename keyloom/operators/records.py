@@ -1,4 +1,4 @@
-"""Stateless record operators: de-duplication, filters, mappers and re-keying.
+"""Stateless record operators: de-duplication, keyed records and flat maps.
 
 All work the same on batch and streaming DataFrames.
 """
@@ -26,20 +26,6 @@ def keyed(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     return df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
 
 
-def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
-def map_values(df: DataFrame, expr: Column, value: str = "value") -> DataFrame:
-    """Replace the value, keeping key and order."""
-    return df.withColumn(value, expr)
-
-
-def select_key(df: DataFrame, expr: Column, key: str = "key") -> DataFrame:
-    """Derive a new key; Spark shuffles by it only where a later step needs it."""
-    return df.withColumn(key, expr)
-
-
 def flat_map_values(df: DataFrame, array_expr: Column, value: str = "value",
                     position: str = "position") -> DataFrame:
     """Turn each record into zero or more records with the same key.

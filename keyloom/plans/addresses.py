@@ -44,9 +44,9 @@ def customer_fields(records: DataFrame) -> DataFrame:
     obj = F.col("obj")
     return decoded_customers(records).select(
         "seq",
-        field_text(obj, "customer_id").alias("customer_id"),
-        field_text(obj, "customer_name").alias("customer_name"),
-        field_text(obj, "address_id").alias("address_id"),
+        field_text(obj, "customer_id", F.col("value")).alias("customer_id"),
+        field_text(obj, "customer_name", F.col("value")).alias("customer_name"),
+        field_text(obj, "address_id", F.col("value")).alias("address_id"),
     )
 
 
@@ -54,8 +54,8 @@ def address_fields(changelog: DataFrame) -> DataFrame:
     """The changelog with ``address``: the parsed fields, null for a tombstone
     (a value that is not a JSON object gives a struct of nulls)."""
     obj = F.col("obj")
-    fields = F.struct(field_text(obj, "address_id").alias("address_id"),
-                      field_text(obj, "address_name").alias("address_name"))
+    fields = F.struct(field_text(obj, "address_id", F.col("value")).alias("address_id"),
+                      field_text(obj, "address_name", F.col("value")).alias("address_name"))
     return with_object(changelog).select("seq", "key", F.when(F.col("value").isNotNull(), fields).alias("address"))
 
 
@@ -134,7 +134,7 @@ def customer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     reads now: (customer_id, customer_name, address_id, address_name)."""
     people = latest_records(customer_fields(read_table(spark, source_dir, CUSTOMERS)), "customer_id")
     table = with_object(table_snapshot(read_table(spark, source_dir, ADDRESSES)).select("key", "value"))
-    names = table.select(F.col("key").alias("address_id"), field_text(F.col("obj"), "address_name").alias("address_name"))
+    names = table.select(F.col("key").alias("address_id"), field_text(F.col("obj"), "address_name", F.col("value")).alias("address_name"))
     return (lookup_join(people, names, "address_id", "left")
             .select("customer_id", "customer_name", "address_id", "address_name"))
 
@@ -145,8 +145,8 @@ def repairs_ahead(addresses: DataFrame, piece_rows: int = DEFAULT_PIECE_ROWS) ->
 
     Each key gets an extra row before its first change, as it had no address then."""
     obj = F.col("obj")
-    readable = F.struct(F.col("seq").alias("address_seq"), field_text(obj, "address_id").alias("address_id"),
-                        field_text(obj, "address_name").alias("address_name"))
+    readable = F.struct(F.col("seq").alias("address_seq"), field_text(obj, "address_id", F.col("value")).alias("address_id"),
+                        field_text(obj, "address_name", F.col("value")).alias("address_name"))
     changes = with_object(addresses.where(F.col("key").isNotNull())).select(
         "seq", "key", F.when(obj.isNotNull(), readable).alias("readable"))
     # Arrival numbers aren't negative, so -1 comes before all records.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.binary import is_int64_payload
-from keyloom.functions.json import parse_object
+from keyloom.functions.json import with_object
 from keyloom.operators.scan import DEFAULT_PIECE_ROWS, last_before
 from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
 from keyloom.plans.colours import ALLOWED_COLOURS, is_valid_choice
@@ -64,7 +64,7 @@ def log_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = [log_quality(transactions, bank.TRANSACTIONS, F.col("reason").isNotNull()),
                report(amounts.AMOUNTS, ~is_int64_payload(F.col("value")), binary=True),
                report(colours.LINES, ~is_valid_choice(F.col("value"))),
-               *[report(name, parse_object(F.col("value")).isNull()) for name in JSON_LOGS],
+               *[log_quality(with_object(read_table(spark, source_dir, name)), name, F.col("obj").isNull()) for name in JSON_LOGS],
                *[report(name, F.lit(False)) for name in TEXT_LOGS]]
     return reduce(DataFrame.unionByName, reports)
 

@@ -2,8 +2,7 @@
 
 Every log has the columns ``seq`` (arrival order, higher is later), ``key``,
 ``value`` (text, or bytes for binary logs; null is a tombstone in a changelog)
-and ``log_time``. Logs are read with an explicit schema, in batch or as a
-file stream.
+and ``log_time``. Logs are read with an explicit schema.
 """
 
 from __future__ import annotations
@@ -33,19 +32,6 @@ def read_log(spark: SparkSession, path: str, binary_value: bool = False) -> Data
     return spark.read.schema(log_schema(binary_value)).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, binary_value: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A keyed log stored as Parquet files under ``path``, read as a stream.
-
-    A new query starts from the earliest file; a restarted one continues after
-    the last committed file.
-    """
-    reader = spark.readStream.schema(log_schema(binary_value))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str,
                binary_value: bool = False) -> DataFrame:
     return read_log(spark, table_path(source_dir, name), binary_value)

@@ -7,24 +7,29 @@ fresh folder under ``spark.checkpoint.dir`` and returns its output table."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyloom.functions.json import field_text, with_object
 from keyloom.functions.time import format_instant
 from keyloom.operators.records import keyed
-from keyloom.operators.tables import latest_records, table_snapshot
+from keyloom.operators.tables import latest_records
 from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
 from keyloom.plans.amounts import decoded_amounts
-from keyloom.sources.logs import read_log, table_path
+from keyloom.sources.logs import log_schema, read_log, table_path
 from keyloom.session import ship_package
 from keyloom.streaming import state as st
 from keyloom.streaming.runner import (
-    BATCH_ID, batch_folders, fresh_dir, is_directory, read_batches, read_log_stream, read_upserts,
+    BATCH_ID, batch_folders, file_system, fresh_dir, is_directory, read_batches, read_log_stream, read_upserts,
     run_until_caught_up,
 )
+from keyloom.streaming.tables import CurrentTable, continued_totals
+
+Writer = Callable[[DataFrame, int], None]
+ALL = 2**63 - 1  # a mark that no arrival number passes
+BALANCE_ROWS = "key string, count long, balance long, time string"
 
 
 def _time_text(df: DataFrame) -> DataFrame:
@@ -52,15 +57,14 @@ def word_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_word_count_changelog_stream(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
                                     max_files_per_trigger: int | None = None) -> None:
-    """A word's running count after every token, appended to a file sink;
-    each word's count so far is keyed state."""
-    ship_package(spark)
+    """A word's running count after every token, one folder per batch under ``output``."""
     lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
-    counted = (words.tokens_of(lines).groupBy("word")
-               .applyInPandasWithState(st.count_per_token, st.TOKEN_COUNT_ROWS, st.COUNT_STATE,
-                                       "append", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(counted.writeStream.format("parquet").option("path", output), checkpoint,
-                        "word_count_changelog")
+    totals, write = CurrentTable(spark, f"{checkpoint}-totals", "word"), batch_folders(output)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write(continued_totals(words.tokens_of(batch), "word", ["seq", "position"], totals, batch_id, counts=["count"]), batch_id)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(count), checkpoint, "word_count_changelog")
 
 
 def word_count_changelog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,31 +95,31 @@ def _each_record_once(spark: SparkSession, path: str, checkpoint: str, binary_va
     return read_log_stream(spark, f"{landed}/log", binary_value)
 
 
-def _accepted_stream(log: DataFrame) -> DataFrame:
-    return (bank.classify(keyed(log)).where(F.col("reason").isNull())
-            .select("seq", "key", "amount", "ms"))
-
-
 def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """One output row per accepted transaction, exactly once.
 
-    Per-account state (count, balance, latest time, last applied seq) is kept
-    in the checkpoint; rows go to a file sink committed with it, at
-    ``output/changelog``. Unreadable records go to ``output/rejects``."""
-    ship_package(spark)
+    Rows go to ``output/changelog``, unreadable records to ``output/rejects``, one folder per batch. Each
+    account's totals so far are kept beside the checkpoint."""
     log = _each_record_once(spark, transactions_path, checkpoint, False, max_files_per_trigger)
-    folded = (_accepted_stream(log).groupBy("key")
-              .applyInPandasWithState(st.balance_per_record, st.BALANCE_ROWS, st.BALANCE_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(_time_text(folded).writeStream.format("parquet")
-                        .option("path", f"{output}/changelog"), f"{checkpoint}/changelog", "bank_balance")
-    # Re-delivered copies of a rejected record may both be written; readers
-    # of the rejects table take distinct rows (see read_stream_rejects), which
-    # keeps this query stateless.
-    rejects = bank.transaction_rejects(keyed(log))
-    run_until_caught_up(rejects.writeStream.format("parquet").option("path", f"{output}/rejects"),
-                        f"{checkpoint}/rejects", "bank_balance_rejects")
+    fold_balances(log, batch_folders(f"{output}/changelog"), batch_folders(f"{output}/rejects"), f"{checkpoint}/totals",
+                  f"{checkpoint}/changelog")
+
+
+def fold_balances(log: DataFrame, write: Writer, write_rejects: Writer, totals: str, checkpoint: str) -> None:
+    """Give ``write`` (seq, key, count, balance, time) after every accepted transaction of a stream
+    without copies, and ``write_rejects`` the unreadable ones."""
+    table = CurrentTable(log.sparkSession, totals, "key")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        records = bank.classify(keyed(batch.select("seq", "key", "value"))).persist()
+        after = continued_totals(records.where(F.col("reason").isNull()).select("seq", "key", "amount", "ms"), "key", ["seq"], table,
+                                 batch_id, counts=["count"], sums={"balance": "amount"}, maxes={"latest": "ms"})
+        write(after.select("seq", "key", "count", "balance", F.col("latest").alias("ms")).transform(_time_text), batch_id)
+        write_rejects(records.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason"), batch_id)
+        records.unpersist()
+
+    run_until_caught_up(log.writeStream.foreachBatch(fold), checkpoint, "bank_balance_changelog")
 
 
 def read_stream_rejects(spark: SparkSession, output: str) -> DataFrame:
@@ -132,20 +136,19 @@ def bank_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_bank_balance_resume(spark: SparkSession, transactions_path: str, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """The per-account balance table under the stable query name
-    ``bank_balance`` and ``checkpoint``: each run reads only new input and
-    writes the changed accounts' rows as one upsert batch under ``output``."""
-    ship_package(spark)
+    ``bank_balance`` and ``checkpoint``: each run reads only new input, and changed
+    accounts' rows replace the earlier ones in the table at ``output``."""
     log = _each_record_once(spark, transactions_path, checkpoint, False, max_files_per_trigger)
-    folded = (_accepted_stream(log).groupBy("key")
-              .applyInPandasWithState(st.balance_per_batch, st.BALANCE_ROWS, st.BALANCE_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    table = _time_text(folded).select("key", "count", "balance", "time")
-    run_until_caught_up(table.writeStream.foreachBatch(batch_folders(output)), checkpoint, "bank_balance")
+    accepted = bank.classify(keyed(log)).where(F.col("reason").isNull())
+    totals = accepted.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("ms").alias("ms"))
+    table = CurrentTable(spark, output, "key")
+    run_until_caught_up(_time_text(totals).writeStream.outputMode("update").foreachBatch(table.merge), checkpoint, "bank_balance")
 
 
 def read_balance_table(spark: SparkSession, output: str) -> DataFrame:
     """The balance table kept by :func:`run_bank_balance_resume`."""
-    return read_upserts(spark, output, "key").select("key", "count", "balance", "time")
+    table = CurrentTable(spark, output, "key").read()
+    return spark.createDataFrame([], BALANCE_ROWS) if table is None else table
 
 
 def bank_balance_resume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,13 +157,30 @@ def bank_balance_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_balance_table(spark, f"{work}/out")
 
 
-def scan_balance_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last batch whose state a stopped job saved."""
+    return spark.read.format("state-metadata").load(checkpoint).agg(F.max("maxBatchId")).first()[0]
+
+
+def scan_balance_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """All per-account rows held in a stopped balance job's state, read from its
-    checkpoint without running the job: (key, count, balance, time)."""
-    state = spark.read.format("statestore").load(checkpoint)
-    s = F.col("value")["groupState"]
-    return state.select(F.col("key")["key"].alias("key"), s["count"].alias("count"),
-                        s["balance"].alias("balance"), s["ms"].alias("ms")).transform(_time_text)
+    checkpoint without running the job: (key, count, balance, time). ``batch_id`` names an
+    earlier batch after which to read it; as many are kept as ``spark.sql.streaming.minBatchesToRetain`` says."""
+    reader = spark.read.format("statestore")
+    state = (reader if batch_id is None else reader.option("batchId", batch_id)).load(checkpoint)
+    return state.select("key.key", F.col("value.count").alias("count"), F.col("value.sum").alias("balance"),
+                        F.col("value.max").alias("ms")).transform(_time_text)
+
+
+def changed_balances(spark: SparkSession, checkpoint: str, before: int, after: int | None = None) -> DataFrame:
+    """Accounts with transactions between two batches of the balance job, from its saved state alone:
+    (key, old_count, old_balance, old_time, count, balance, time).
+
+    Every accepted transaction raises its account's count, so an account that only came back to its old balance is listed too."""
+    old = scan_balance_state(spark, checkpoint, before).select("key", *[F.col(c).alias(f"old_{c}") for c in ("count", "balance", "time")])
+    joined = scan_balance_state(spark, checkpoint, after).join(old, "key", "left")
+    return (joined.where(~F.col("count").eqNullSafe(F.col("old_count")))
+            .select("key", "old_count", "old_balance", "old_time", "count", "balance", "time"))
 
 
 def balance_state_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,15 +193,15 @@ def balance_state_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_bank_balance_sum_stream(spark: SparkSession, amounts_path: str, output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> None:
-    """Running sum per account after every counted amount, exactly once."""
-    ship_package(spark)
+    """Running sum per account after every counted amount, exactly once, one folder per batch."""
     log = _each_record_once(spark, amounts_path, checkpoint, True, max_files_per_trigger)
-    amounts = decoded_amounts(keyed(log))
-    folded = (amounts.groupBy("key")
-              .applyInPandasWithState(st.sum_per_record, st.SUM_ROWS, st.SUM_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(folded.writeStream.format("parquet").option("path", f"{output}/changelog"),
-                        checkpoint, "bank_balance_sum")
+    totals, write = CurrentTable(spark, f"{checkpoint}-totals", "key"), batch_folders(f"{output}/changelog")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        after = continued_totals(decoded_amounts(keyed(batch)), "key", ["seq"], totals, batch_id, sums={"balance": "amount"})
+        write(after.select("seq", "key", "balance"), batch_id)
+
+    run_until_caught_up(log.writeStream.foreachBatch(fold), checkpoint, "bank_balance_sum")
 
 
 def bank_balance_sum_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,26 +230,30 @@ def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: st
 
 def run_favourite_colour_changelog_stream(spark: SparkSession, lines_path: str, output: str,
                                           checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """The changed colour's count after every valid choice, as a stream.
+    """The changed colour's count after every valid choice, one folder per batch under ``output/changelog``.
 
-    One stateful operator per query, so two queries joined by a log: the
-    first keeps each user's colour and appends signed deltas to
-    ``output/deltas`` (file sink); the second reads that log as a stream,
-    keeps each colour's count and appends the count after every delta to
-    ``output/changelog``. Both commit output with their checkpoints."""
-    ship_package(spark)
+    Two tables are kept beside the checkpoint: each user's current choice and each colour's count. A choice that
+    arrives after a later one of its user has no effect."""
     lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
-    deltas = (colours.valid_choices(lines).groupBy("user_name")
-              .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(deltas.writeStream.format("parquet").option("path", f"{output}/deltas"),
-                        f"{checkpoint}/deltas", "colour_deltas")
-    logged = spark.readStream.schema(st.DELTA_ROWS).parquet(f"{output}/deltas")
-    counts = (logged.groupBy("colour")
-              .applyInPandasWithState(st.count_after_delta, st.COUNT_ROWS, st.COUNT_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(counts.writeStream.format("parquet").option("path", f"{output}/changelog"),
-                        f"{checkpoint}/changelog", "colour_counts")
+    chosen = CurrentTable(spark, f"{checkpoint}/choices", "user_name")
+    counts, write = CurrentTable(spark, f"{checkpoint}/counts", "colour"), batch_folders(f"{output}/changelog")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        choices, saved = colours.valid_choices(batch), chosen.read(batch_id)
+        known = choices
+        if saved is not None:
+            last = saved.select("user_name", F.col("seq").alias("last"))
+            choices = (choices.join(last, "user_name", "left").where(F.col("last").isNull() | (F.col("seq") > F.col("last")))
+                       .select(*known.columns))
+            # Saved choices come first, under negative numbers, and their own effects are left out.
+            known = choices.unionByName(saved.join(choices.select("user_name").distinct(), "user_name", "left_semi")
+                                        .withColumn("seq", -1 - F.col("seq")))
+        deltas = colours.colour_deltas(known).where(F.col("seq") >= 0)
+        write(continued_totals(deltas, "colour", ["seq", "step"], counts, batch_id, sums={"count": "delta"})
+              .select("seq", "step", "colour", "count"), batch_id)
+        chosen.merge(colours.choice_table(choices), batch_id)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(count), f"{checkpoint}/changelog", "favourite_colour_changelog")
 
 
 def favourite_colour_changelog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,65 +272,86 @@ def favourite_colour_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- address enrichment ---------------------------------------------------
 
 def run_customer_address_enrich_stream(spark: SparkSession, customers_path: str, addresses_path: str,
-                                       output: str, checkpoint: str,
-                                       max_files_per_trigger: int | None = None) -> None:
-    """Customers enriched with the address current at their arrival.
+                                       output: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                                       complete_to: int | None = None) -> None:
+    """Customers enriched with the address their key held just before them, one folder per batch under
+    ``output``. See :func:`enrich_when_known` for ``complete_to``."""
+    write = batch_folders(output)
+    enrich_when_known(read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger),
+                      read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger),
+                      write, checkpoint, complete_to)
+
+
+def enrich_when_known(customers: DataFrame, changes: DataFrame, write: Writer, work: str, complete_to: int | None = None) -> None:
+    """Give ``write`` each customer record with its address, as soon as the address can be known.
+
+    Both streams are landed first. A customer record then waits until the address log has passed it: ``complete_to``
+    is the arrival number up to which all address changes have been delivered. Without it the log counts as
+    complete as soon as it holds anything. Waiting records are tried again in every run, so whichever log is ahead,
+    and however both are cut, each customer gets the address its key held just before it. Pass :data:`ALL` if
+    the address log ends here, even an empty one."""
+    spark = customers.sparkSession
+    land_stream(customers, f"{work}/customers", f"{work}/landing-customers")
+    land_stream(changes, f"{work}/addresses", f"{work}/landing-addresses")
+    for name in ("customers", "addresses"):  # neither exists if nothing has arrived yet
+        fs, folder = file_system(spark, f"{work}/{name}")
+        fs.mkdirs(folder)
+    known = read_log(spark, f"{work}/addresses")
+    if complete_to is None:
+        complete_to = ALL if known.limit(1).count() else -1
+    # The mark travels with the records, so every run has a batch and a replayed batch has its mark again.
+    spark.range(1).select(F.lit(complete_to).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("key"),
+                          F.lit(None).cast("string").alias("value"), F.current_timestamp().alias("log_time")
+                          ).write.mode("append").parquet(f"{work}/marks")
+    customers, marks = (read_log_stream(spark, f"{work}/{name}").select("seq", "key", "value", "log_time", F.lit(is_mark).alias("is_mark"))
+                        for name, is_mark in (("customers", False), ("marks", True)))
 
-    Both logs are read as streams and unioned; the address table is keyed
-    state (a tombstone removes the entry) and enriched rows are appended to
-    a file sink at ``output``."""
-    ship_package(spark)
-    cust = read_log_stream(spark, customers_path, max_files_per_trigger=max_files_per_trigger)
-    addr = read_log_stream(spark, addresses_path, max_files_per_trigger=max_files_per_trigger)
-    obj = F.col("obj")
-    cust_rows = (with_object(cust.where(F.col("value").isNotNull())).where(obj.isNotNull())
-                 .select(F.col("seq"), field_text(obj, "address_id").alias("key"), F.lit(1).alias("side"),
-                         field_text(obj, "customer_id").alias("customer_id"),
-                         field_text(obj, "customer_name").alias("customer_name"),
-                         F.lit(None).cast("string").alias("address_id"),
-                         F.lit(None).cast("string").alias("address_name"), F.lit(False).alias("deleted"))
-                 .where(F.col("key").isNotNull()))
-    aobj = F.col("obj")
-    addr_rows = with_object(addr.where(F.col("key").isNotNull())).select(
-        "seq", "key", F.lit(0).alias("side"),
-        F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("string").alias("customer_name"),
-        field_text(aobj, "address_id").alias("address_id"), field_text(aobj, "address_name").alias("address_name"),
-        F.col("value").isNull().alias("deleted"))
-    enriched = (cust_rows.unionByName(addr_rows).groupBy("key")
-                .applyInPandasWithState(st.address_lookup, st.ENRICHED_ROWS, st.ADDRESS_STATE,
-                                        "append", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(enriched.writeStream.format("parquet").option("path", output), checkpoint,
-                        "customer_address_enrich")
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        mark = batch.where("is_mark").agg(F.max("seq")).first()[0]
+        pending = batch.where("not is_mark").drop("is_mark")
+        if batch_id:
+            pending = pending.union(read_log(spark, f"{work}/waiting/{BATCH_ID}={batch_id - 1}"))
+        ready = F.col("seq") <= F.lit(-1 if mark is None else mark)
+        write(addresses.enrich_customers(pending.where(ready), known), batch_id)
+        pending.where(~ready).write.mode("overwrite").parquet(f"{work}/waiting/{BATCH_ID}={batch_id}")
+
+    run_until_caught_up(customers.union(marks).writeStream.foreachBatch(enrich), f"{work}/enriching", "customer_address_enrich")
 
 
 def customer_address_enrich_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     work = fresh_dir(spark, "customer_address_enrich_stream")
     run_customer_address_enrich_stream(spark, table_path(source_dir, "customer_records"),
                                        table_path(source_dir, "address_changes"),
-                                       f"{work}/out", f"{work}/checkpoint")
+                                       f"{work}/out", f"{work}/checkpoint", complete_to=ALL)
     return spark.read.parquet(f"{work}/out").select(
         "seq", "key", "address_name", "address_id", "customer_name", "customer_id")
 
 
 # --- market table ---------------------------------------------------------
 
-def run_market_info_snapshot_stream(spark: SparkSession, market_path: str, output: str, checkpoint: str,
-                                    max_files_per_trigger: int | None = None) -> None:
-    """Merge each micro-batch of the market changelog into the output table:
-    the batch's last record per key (tombstones included) is written as an
-    upsert batch; :func:`read_market_table` resolves the live rows."""
-    log = read_log_stream(spark, market_path, max_files_per_trigger=max_files_per_trigger)
+def keep_current(log: DataFrame, output: str, checkpoint: str) -> CurrentTable:
+    """Keep the table of a changelog stream current at ``output``: the last record per key and batch
+    replaces the key's row or, without a value, deletes it."""
+    table = CurrentTable(log.sparkSession, output, "key")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_records(batch.where(F.col("key").isNotNull()), "key", "seq", ["value", "seq"])
-        latest.write.mode("overwrite").parquet(os.path.join(output, f"{BATCH_ID}={batch_id}"))
+        latest = latest_records(batch, "key", "seq", ["value", "seq"])
+        table.merge(latest, batch_id, deleted=F.col("value").isNull())
+
+    run_until_caught_up(log.writeStream.foreachBatch(merge), checkpoint, "current_table")
+    return table
+
 
-    run_until_caught_up(log.writeStream.foreachBatch(merge), checkpoint, "market_info_snapshot")
+def run_market_info_snapshot_stream(spark: SparkSession, market_path: str, output: str, checkpoint: str,
+                                    max_files_per_trigger: int | None = None) -> None:
+    """Merge each micro-batch of the market changelog into the output table by key."""
+    keep_current(read_log_stream(spark, market_path, max_files_per_trigger=max_files_per_trigger), output, checkpoint)
 
 
 def read_market_table(spark: SparkSession, output: str) -> DataFrame:
     """Live (key, value) rows of the table kept by :func:`run_market_info_snapshot_stream`."""
-    return table_snapshot(read_batches(spark, output).drop(BATCH_ID)).select("key", "value")
+    table = CurrentTable(spark, output, "key").read()
+    return (spark.createDataFrame([], log_schema()) if table is None else table).select("key", "value")
 
 
 def market_info_snapshot_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,19 +361,20 @@ def market_info_snapshot_stream(spark: SparkSession, source_dir: str) -> DataFra
     return read_market_table(spark, f"{work}/out")
 
 
-def run_order_market_enrich_stream(spark: SparkSession, orders_path: str, market_path: str,
-                                   output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Enrich each micro-batch of orders against the market table as it is
-    when the batch runs: the market changelog is re-read per batch, so
-    markets added while the stream runs are seen by later orders."""
-    orders = read_log_stream(spark, orders_path, max_files_per_trigger=max_files_per_trigger)
+def _current_rows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """The table of the changelog at ``path`` with all that has arrived; only new records are read."""
+    table = keep_current(read_log_stream(spark, path), f"{checkpoint}-table", f"{checkpoint}-merging").read()
+    return spark.createDataFrame([], log_schema()) if table is None else table
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        table = read_log(spark, market_path)
-        markets.enrich_orders(batch, table, "inner").write.mode("overwrite").parquet(
-            os.path.join(output, f"{BATCH_ID}={batch_id}"))
 
-    run_until_caught_up(orders.writeStream.foreachBatch(enrich), checkpoint, "order_market_enrich")
+def run_order_market_enrich_stream(spark: SparkSession, orders_path: str, market_path: str,
+                                   output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Enrich new orders with the market table as it is when the run starts. The table is kept beside the
+    checkpoint. Orders are landed first, so one that is delivered again isn't written again."""
+    table = _current_rows(spark, market_path, checkpoint)
+    orders, write = _each_record_once(spark, orders_path, checkpoint, False, max_files_per_trigger), batch_folders(output)
+    run_until_caught_up(orders.writeStream.foreachBatch(lambda batch, batch_id: write(markets.enrich_orders(batch, table, "inner"), batch_id)),
+                        checkpoint, "order_market_enrich")
 
 
 def order_market_enrich_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,12 +388,13 @@ def order_market_enrich_stream(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_user_purchases_enrich_stream(spark: SparkSession, purchases_path: str, profiles_path: str,
                                      output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Per micro-batch of purchases, join the profile table as it is then and
+    """Join new purchases to the profile table as it is when the run starts, and
     write the left output to ``output/left`` and the inner one to ``output/inner``."""
+    table = _current_rows(spark, profiles_path, checkpoint)
     stream = read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        left = purchases.enrich_purchases(batch, read_log(spark, profiles_path), "left")
+        left = purchases.enrich_purchases(batch, table, "left")
         left = left.persist()
         left.write.mode("overwrite").parquet(os.path.join(output, "left", f"{BATCH_ID}={batch_id}"))
         left.where(F.col("profile").isNotNull()).write.mode("overwrite").parquet(

@@ -10,38 +10,12 @@ Every run takes what has arrived and stops; the next one with the same
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keyloom.functions.time import format_instant
-from keyloom.operators.joins import lookup_join
-from keyloom.operators.records import keyed
-from keyloom.operators.scan import running_totals
 from keyloom.plans import addresses, bank
-from keyloom.sources.logs import read_log, table_path
-from keyloom.streaming.jobs import land_stream
-from keyloom.streaming.runner import (
-    BATCH_ID, batch_folders, fresh_dir, read_log_stream, read_upserts, run_until_caught_up,
-)
-
-Writer = Callable[[DataFrame, int], None]
-TOTALS = "key string, count long, balance long, ms long"
-
-
-def _totals_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Each account's totals after the batches before ``batch_id``."""
-    saved = read_upserts(spark, path, "key", batch_id) if batch_id else spark.createDataFrame([], TOTALS)
-    return saved.select("key", *[F.col(c).alias(f"saved_{c}") for c in ("count", "balance", "ms")])
-
-
-def _with_saved(rows: DataFrame, saved: DataFrame) -> DataFrame:
-    """``rows`` with count, balance and latest time carried on from the saved totals."""
-    joined = lookup_join(rows, saved, "key", "left")
-    added = {c: F.col(c) + F.coalesce(F.col(f"saved_{c}"), F.lit(0)) for c in ("count", "balance")}
-    return joined.withColumns(added | {"ms": F.greatest("ms", "saved_ms")}).drop(*saved.columns[1:])
+from keyloom.sources.logs import table_path
+from keyloom.streaming.jobs import ALL, Writer, enrich_when_known, fold_balances, land_stream
+from keyloom.streaming.runner import batch_folders, fresh_dir, read_log_stream
 
 
 def run_balance_log(transactions: DataFrame, write: Writer, write_rejects: Writer, work: str) -> None:
@@ -50,41 +24,19 @@ def run_balance_log(transactions: DataFrame, write: Writer, write_rejects: Write
     Running totals are worked out by Spark within a batch, busy accounts in pieces, and carried on
     from the totals that earlier batches saved. Records should come in ``seq``
     order; one that comes late counts from its arrival on. Unreadable records go to ``write_rejects``."""
-    spark = transactions.sparkSession
-    totals = f"{work}/totals"
-    land_stream(transactions, f"{work}/landed", f"{work}/landing")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        records = bank.classify(keyed(batch.select("seq", "key", "value")))
-        accepted = records.where(F.col("reason").isNull()).select("seq", "key", "amount", "ms")
-        saved = _totals_before(spark, totals, batch_id)
-        after = _with_saved(running_totals(accepted, "key", ["seq"], counts=["count"], sums={"balance": "amount"},
-                                           maxes={"ms": "ms"}), saved)
-        rows = after.withColumn("time", format_instant(F.greatest(F.col("ms"), F.lit(0))))
+    def send(rows: DataFrame, batch_id: int) -> None:
         write(rows.select("seq", "key", bank.balance_json(rows).alias("value")), batch_id)
-        write_rejects(records.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason"), batch_id)
-        sums = accepted.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
-                                           F.max("ms").alias("ms"))
-        _with_saved(sums, saved).write.mode("overwrite").parquet(os.path.join(totals, f"{BATCH_ID}={batch_id}"))
 
-    run_until_caught_up(read_log_stream(spark, f"{work}/landed").writeStream.foreachBatch(fold), f"{work}/folding", "balance_log")
+    land_stream(transactions, f"{work}/landed", f"{work}/landing")
+    fold_balances(read_log_stream(transactions.sparkSession, f"{work}/landed"), send, write_rejects, f"{work}/totals", f"{work}/folding")
 
 
-def run_customer_address_log(customers: DataFrame, changes: DataFrame, write: Writer, work: str) -> None:
+def run_customer_address_log(customers: DataFrame, changes: DataFrame, write: Writer, work: str,
+                             complete_to: int | None = None) -> None:
     """Send each customer record with the address its key held just before it, as (seq, key, value).
 
-    All customers that have arrived are landed first, then all address changes, and only then are
-    customers joined. So neither stream can run ahead of the other, however they are cut."""
-    spark = customers.sparkSession
-    land_stream(customers, f"{work}/customers", f"{work}/landing-customers")
-    land_stream(changes, f"{work}/addresses", f"{work}/landing-addresses")
-    known = read_log(spark, f"{work}/addresses")
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        write(addresses.enriched_json(addresses.enrich_customers(batch, known)), batch_id)
-
-    run_until_caught_up(read_log_stream(spark, f"{work}/customers").writeStream.foreachBatch(enrich), f"{work}/enriching",
-                        "customer_address_log")
+    Customers wait for the address log where it is behind; see :func:`keyloom.streaming.jobs.enrich_when_known`."""
+    enrich_when_known(customers, changes, lambda rows, batch_id: write(addresses.enriched_json(rows), batch_id), work, complete_to)
 
 
 def bank_balance_log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,5 +51,5 @@ def customer_address_log_stream(spark: SparkSession, source_dir: str) -> DataFra
     """The output log of the address enrichment over all customer records."""
     work = fresh_dir(spark, "customer_address_log")
     run_customer_address_log(read_log_stream(spark, table_path(source_dir, addresses.CUSTOMERS)),
-                             read_log_stream(spark, table_path(source_dir, addresses.ADDRESSES)), batch_folders(f"{work}/out"), work)
+                             read_log_stream(spark, table_path(source_dir, addresses.ADDRESSES)), batch_folders(f"{work}/out"), work, ALL)
     return spark.read.parquet(f"{work}/out").select("seq", "key", "value")

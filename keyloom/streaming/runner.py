@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.operators.tables import latest_records
-from keyloom.sources.logs import log_schema, table_path
+from keyloom.sources.logs import log_schema
 
 BATCH_ID = "batch_id"
 
@@ -36,10 +36,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "keyloom-runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
@@ -62,11 +66,6 @@ def read_log_stream(spark: SparkSession, path: str, binary_value: bool = False,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def read_table_stream(spark: SparkSession, source_dir: str, name: str, binary_value: bool = False,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_log_stream(spark, table_path(source_dir, name), binary_value, max_files_per_trigger)
-
-
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, in as many micro-batches as the
     source allows, then stop. State and progress live in ``checkpoint``."""

@@ -3,7 +3,7 @@
 Spark hands each function one key's rows of a micro-batch in chunks and in
 no particular order, plus that key's saved state. Each function sorts by
 ``seq``, folds the rows with vectorised pandas code and saves the new state.
-Balances and sums read a log without copies and count every record; a user's
+A user's
 colour only changes by records later than the last one applied.
 """
 
@@ -15,43 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-BALANCE_STATE = T.StructType([
-    T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
-    T.StructField("ms", T.LongType()), T.StructField("last_seq", T.LongType()),
-])
-BALANCE_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()), T.StructField("balance", T.LongType()),
-    T.StructField("ms", T.LongType()),
-])
-SUM_STATE = T.StructType([T.StructField("balance", T.LongType()), T.StructField("last_seq", T.LongType())])
-SUM_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
-    T.StructField("balance", T.LongType()),
-])
 COLOUR_STATE = T.StructType([T.StructField("colour", T.StringType()), T.StructField("last_seq", T.LongType())])
 DELTA_ROWS = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
     T.StructField("colour", T.StringType()), T.StructField("delta", T.LongType()),
 ])
-COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
-COUNT_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
-    T.StructField("colour", T.StringType()), T.StructField("count", T.LongType()),
-])
-TOKEN_COUNT_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
-])
-ADDRESS_STATE = T.StructType([
-    T.StructField("present", T.BooleanType()), T.StructField("address_id", T.StringType()),
-    T.StructField("address_name", T.StringType()),
-])
-ENRICHED_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
-    T.StructField("address_name", T.StringType()), T.StructField("address_id", T.StringType()),
-    T.StructField("customer_name", T.StringType()), T.StructField("customer_id", T.StringType()),
-])
 
 
 def _new_rows(chunks: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
@@ -67,57 +35,6 @@ def _new_rows(chunks: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFr
     return rows.iloc[order[keep]].reset_index(drop=True)
 
 
-def _running_sum(start: int, amounts: np.ndarray) -> np.ndarray:
-    """start + cumulative sum; exact Python integers when int64 could overflow
-    (the int64 output column then raises instead of wrapping)."""
-    values = amounts.astype(np.int64)
-    bound = abs(start) + (int(np.abs(values).max()) if len(values) else 0) * len(values)
-    if bound < 2**62:
-        return start + np.cumsum(values)
-    return start + np.cumsum(values.astype(object))
-
-
-def _fold_balance(key, chunks, state):
-    count, balance, ms, _ = state.get if state.exists else (0, 0, 0, None)
-    rows = _new_rows(chunks, None)
-    if rows.empty:
-        return None
-    n = len(rows)
-    counts = count + np.arange(1, n + 1, dtype=np.int64)
-    balances = _running_sum(balance, rows["amount"].to_numpy())
-    times = np.maximum.accumulate(np.maximum(rows["ms"].to_numpy(dtype=np.int64), ms))
-    out = pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64), "key": key[0], "count": counts,
-                        "balance": balances.astype(np.int64), "ms": times})
-    state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(out["seq"].iloc[-1])))
-    return out
-
-
-def balance_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Count, balance and latest time after every new accepted transaction."""
-    out = _fold_balance(key, chunks, state)
-    if out is not None:
-        yield out
-
-
-def balance_per_batch(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The same fold, emitting only the key's newest totals once per batch."""
-    out = _fold_balance(key, chunks, state)
-    if out is not None:
-        yield out.tail(1)
-
-
-def sum_per_record(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Running sum after every new amount."""
-    balance, _ = state.get if state.exists else (0, None)
-    rows = _new_rows(chunks, None)
-    if rows.empty:
-        return
-    sums = _running_sum(balance, rows["amount"].to_numpy())
-    state.update((int(sums[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64), "key": key[0],
-                        "balance": sums.astype(np.int64)})
-
-
 def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Signed colour deltas as a user's valid choices arrive: +1 for a new
     user's colour; -1 (step 0) and +1 (step 1) for a change; 0 for a repeat."""
@@ -139,59 +56,3 @@ def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[
                            "colour": new[moved], "delta": np.ones(int(moved.sum()), dtype=np.int64)})
     state.update((new[-1], int(seqs[-1])))
     yield pd.concat([first, second], ignore_index=True)
-
-
-def count_after_delta(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A group's count after every signed delta, in (seq, step) order."""
-    (count,) = state.get if state.exists else (0,)
-    parts = list(chunks)
-    rows = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).sort_values(
-        ["seq", "step"], kind="stable")
-    if rows.empty:
-        return
-    counts = count + np.cumsum(rows["delta"].to_numpy(dtype=np.int64))
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64), "step": rows["step"].to_numpy(dtype=np.int32),
-                        "colour": key[0], "count": counts})
-
-
-def count_per_token(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A word's running count after every token, in (seq, position) order."""
-    (count,) = state.get if state.exists else (0,)
-    parts = list(chunks)
-    rows = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).sort_values(
-        ["seq", "position"], kind="stable")
-    if rows.empty:
-        return
-    counts = count + np.arange(1, len(rows) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype=np.int64),
-                        "position": rows["position"].to_numpy(dtype=np.int32), "word": key[0], "count": counts})
-
-
-def address_lookup(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Enrich customer rows with the address their key holds at that moment.
-
-    Rows with ``side`` 0 are address changes (``deleted`` for a tombstone),
-    rows with ``side`` 1 customer records; both share one seq order."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "side"], kind="stable")
-    present, aid, aname = state.get if state.exists else (False, None, None)
-    is_addr = (rows["side"] == 0).to_numpy()
-    # Running "current address" over the batch: forward-fill the latest change.
-    version = pd.Series(np.where(is_addr, np.arange(len(rows)), np.nan)).ffill()
-    ids = np.array(rows["address_id"].tolist(), dtype=object)
-    names = np.array(rows["address_name"].tolist(), dtype=object)
-    deleted = rows["deleted"].to_numpy(dtype=bool)
-    out = rows.loc[~is_addr, ["seq", "key", "customer_name", "customer_id"]].copy()
-    v = version.to_numpy()[~is_addr]
-    has = ~np.isnan(v)
-    idx = np.where(has, v, 0).astype(np.int64)
-    live = np.where(has, ~deleted[idx], present)
-    out["address_id"] = np.where(live, np.where(has, ids[idx], aid), None)
-    out["address_name"] = np.where(live, np.where(has, names[idx], aname), None)
-    if is_addr.any():
-        last = int(np.flatnonzero(is_addr)[-1])
-        present, aid, aname = (not bool(deleted[last]), ids[last], names[last])
-        state.update((present, aid if present else None, aname if present else None))
-    if len(out):
-        yield out[["seq", "key", "address_name", "address_id", "customer_name", "customer_id"]]

@@ -55,3 +55,26 @@ def test_customers_see_their_address_however_the_logs_are_cut(spark, data_root,
                                  batch_folders(str(tmp_path / "out")), str(tmp_path / "work"))
     got = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(got, "seq", "key", "value") == rows_of(addresses.customer_address_enrich_json(spark, source))
+
+
+@pytest.mark.parametrize("late", ["addresses", "customers", "both in turns"])
+def test_customers_wait_for_their_address(spark, data_root, tmp_path, late):
+    """Whichever log comes a run later, each customer gets the address its key held just before it."""
+    source = os.path.join(data_root, "sf0.001")
+    parts = {name: cut(os.path.join(source, f"{table}.parquet"), str(tmp_path / f"all-{name}"), 2)
+             for name, table in (("customers", "customer_records"), ("addresses", "address_changes"))}
+    middle = pq.read_table(parts["customers"][1])["seq"].to_pylist()
+    runs = {"addresses": [({"customers": 2}, None), ({"addresses": 2}, None)],
+            "customers": [({"addresses": 2}, None), ({"customers": 2}, None)],
+            "both in turns": [({"customers": 2, "addresses": 1}, min(middle) - 1), ({"addresses": 1}, 2**63 - 1), ({}, None)]}[late]
+    for name in parts:
+        os.makedirs(tmp_path / name)
+    for arrived, complete_to in runs:
+        for name, number in arrived.items():
+            for _ in range(number):
+                path = parts[name].pop(0)
+                shutil.copy(path, tmp_path / name / os.path.basename(path))
+        run_customer_address_log(read_log_stream(spark, str(tmp_path / "customers")), read_log_stream(spark, str(tmp_path / "addresses")),
+                                 batch_folders(str(tmp_path / "out")), str(tmp_path / "work"), complete_to)
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(got, "seq", "key", "value") == rows_of(addresses.customer_address_enrich_json(spark, source))
