@@ -34,6 +34,7 @@ BATCH_JOBS = {
     "address_table_snapshot": addresses.run_address_table_snapshot,
     "compact_address_changes": addresses.run_compact_address_changes,
     "decode_customer_records": addresses.run_decode_customer_records,
+    "decode_market_orders": markets.run_decode_market_orders,
     "order_market_enrich": markets.run_order_market_enrich,
     "market_info_snapshot": markets.run_market_info_snapshot,
     "compact_market_info": markets.run_compact_market_info,

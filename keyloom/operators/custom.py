@@ -13,21 +13,23 @@ cannot be written as one.
 
 from __future__ import annotations
 
-import copy
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 from keyloom.operators.scan import DEFAULT_PIECE_ROWS, PIECE, large_keys, with_pieces
 from keyloom.session import ship_package
 
 ROLES = ("filter", "value", "key", "join")
+ROWS_SENT = 10_000  # results of a flat map that a task holds at a time
 
 
 def _scalar(fn: Callable[..., Any], return_type: T.DataType):
@@ -54,84 +56,63 @@ def map_records(df: DataFrame, fn: Callable[..., Any], role: str, inputs: list[s
     return df.withColumn(target, _scalar(fn, return_type)(*args))
 
 
-def flat_map_records(df: DataFrame, fn: Callable[[Any], list], input_col: str = "value",
+def flat_map_records(df: DataFrame, fn: Callable[[Any], Iterable], input_col: str = "value",
                      element_type: T.DataType = T.StringType(), value: str = "value",
                      position: str = "position") -> DataFrame:
-    """One output row per element of ``fn(input)``, keeping the other columns
-    and adding the element's 0-based ``position``."""
-    ship_package(df.sparkSession)
-
-    def run(col: pd.Series) -> pd.Series:
-        return pd.Series([list(fn(x)) if x is not None else [] for x in col], dtype=object)
+    """One output row per element that ``fn`` gives for the input, keeping the other columns
+    and adding the element's 0-based ``position``.
 
-    udf = pandas_udf(run, T.ArrayType(element_type))
+    ``fn`` may be a generator: its elements are passed on as they come, ROWS_SENT at a time, so a record may have any
+    number of them. A null input has none."""
+    ship_package(df.sparkSession)
     others = [c for c in df.columns if c != value]
-    return df.select(*others, F.posexplode(udf(F.col(input_col))).alias(position, value))
+    names = [*others, position, value]
+    schema = T.StructType([*(df.schema[c] for c in others), T.StructField(position, T.IntegerType()), T.StructField(value, element_type)])
+    kind = to_arrow_type(element_type)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def part(batch: pa.RecordBatch, rows: list[int], places: list[int], values: list) -> pa.RecordBatch:
+            kept = [batch.column(i).take(pa.array(rows, pa.int64())) for i in range(len(others))]
+            return pa.RecordBatch.from_arrays([*kept, pa.array(places, pa.int32()), pa.array(values, kind)], names=names)
 
-def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, dict], Any],
-                 state_type: T.DataType, key: str = "key", seq: str = "seq",
-                 columns: list[str] | None = None, partitions: int | None = None,
-                 combine: Callable[[Any, Any], Any] | None = None,
-                 piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
-    """The state after every record of each key, folding in ``seq`` order.
-
-    ``step(state, record)`` gets the previous state and the record as a dict
-    of ``columns`` and returns the new state, which may be the old one changed
-    in place; ``init()`` seeds each key.
-    Output: (seq, key, state). States must fit ``state_type`` (a dict for a
-    struct).
-
-    Records are hash-partitioned and sorted by (key, seq) inside each
-    partition; the fold streams through the partition's Arrow batches,
-    carrying the state across batch boundaries, so memory stays at one batch
-    however many records a key has.
-
-    Without ``combine`` a key's records are folded one after another by one
-    task. With ``combine`` (an associative function such that folding ``xs``
-    then ``ys`` equals ``combine(fold(xs), fold(ys))``, both folds starting
-    from ``init()``), keys with more than ``piece_rows`` records are cut into
-    seq pieces folded in parallel, and each row's state is combined with the
-    summary of the pieces before it.
-    """
+        for batch in batches:
+            rows, places, values = [], [], []
+            for row, given in enumerate(batch.column(len(others))):
+                for place, element in enumerate(fn(given.as_py()) if given.is_valid else ()):
+                    rows.append(row)
+                    places.append(place)
+                    values.append(element)
+                    if len(rows) == ROWS_SENT:
+                        yield part(batch, rows, places, values)
+                        rows, places, values = [], [], []
+            yield part(batch, rows, places, values)
+
+    return df.select(*others, F.col(input_col).alias("__input")).mapInArrow(run, schema)
+
+
+def fold_states(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, dict], Any], key: str = "key", seq: str = "seq",
+                columns: list[str] | None = None, partitions: int | None = None,
+                combine: Callable[[Any, Any], Any] | None = None, piece_rows: int = DEFAULT_PIECE_ROWS,
+                start: DataFrame | None = None) -> DataFrame:
+    """As :func:`fold_per_key`, with each state pickled: (seq, key, state).
+
+    ``start`` (key, state) gives states from which keys go on instead of ``init()``."""
     ship_package(df.sparkSession)
     columns = list(columns or [c for c in df.columns if c not in (key, seq)])
     rows = df.where(F.col(key).isNotNull()).select(key, seq, *columns)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if combine is not None:
-        big = large_keys(rows, key, seq, piece_rows)
-        if big.limit(1).count() > 0:
-            return _split_fold(rows, big, init, step, combine, state_type, key, seq, columns, n)
+    large = None if combine is None else large_keys(rows, key, seq, piece_rows)
+    begun = rows.withColumn("_start", F.lit(None).cast("binary"))
+    if start is not None:
+        # Arrival numbers aren't negative, so a row at -1 comes before all records.
+        begun = begun.unionByName(start.join(rows.select(key).distinct(), key, "left_semi").select(
+            key, F.lit(-1).cast("bigint").alias(seq), F.col("state").alias("_start")), allowMissingColumns=True)
+    pieces = (begun.withColumns({PIECE: F.lit(0)}) if large is None
+              else with_pieces(begun, key, seq, piece_rows, stats_from=rows, large=large).drop("_large"))
     schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
-                           T.StructField("state", state_type)])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), None
-        for batch in batches:
-            out_seq, out_key, out_state = [], [], []
-            for r in batch.to_dict("records"):
-                k = r[key]
-                if k != current:
-                    current, state = k, init()
-                state = step(state, {c: r[c] for c in columns})
-                out_seq.append(r[seq])
-                out_key.append(k)
-                out_state.append(copy.deepcopy(state))
-            yield pd.DataFrame({seq: out_seq, key: out_key, "state": out_state})
-
-    return rows.repartition(n, key).sortWithinPartitions(key, seq).mapInPandas(run, schema)
+                           T.StructField(PIECE, T.IntegerType()), T.StructField("state", T.BinaryType())])
 
-
-def _split_fold(rows: DataFrame, big: DataFrame, init, step, combine, state_type: T.DataType,
-                key: str, seq: str, columns: list[str], n: int) -> DataFrame:
-    """Fold with large keys cut into seq pieces; see :func:`fold_per_key`."""
-    pieces = with_pieces(rows, key, seq, large=big).drop("_large")
-    local_schema = T.StructType([
-        T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
-        T.StructField(PIECE, T.IntegerType()), T.StructField("state", T.BinaryType()),
-    ])
-
-    def local_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = object(), None
         for batch in batches:
             out = {seq: [], key: [], PIECE: [], "state": []}
@@ -139,6 +120,9 @@ def _split_fold(rows: DataFrame, big: DataFrame, init, step, combine, state_type
                 group = (r[key], r[PIECE])
                 if group != current:
                     current, state = group, init()
+                if r["_start"] is not None:
+                    state = pickle.loads(r["_start"])
+                    continue
                 state = step(state, {c: r[c] for c in columns})
                 out[seq].append(r[seq])
                 out[key].append(r[key])
@@ -146,9 +130,12 @@ def _split_fold(rows: DataFrame, big: DataFrame, init, step, combine, state_type
                 out["state"].append(pickle.dumps(state))
             yield pd.DataFrame(out)
 
-    local = (pieces.repartition(n, key, PIECE).sortWithinPartitions(key, PIECE, seq)
-             .mapInPandas(local_fold, local_schema))
+    local = pieces.repartition(n, key, PIECE).sortWithinPartitions(key, PIECE, seq).mapInPandas(fold, schema)
+    return local.drop(PIECE) if large is None else _with_carries(local, large, combine, key, seq)
+
 
+def _with_carries(local: DataFrame, large: DataFrame, combine: Callable[[Any, Any], Any], key: str, seq: str) -> DataFrame:
+    """States of large keys' pieces combined with those of the pieces before them."""
     def carry_in(summaries: pd.DataFrame) -> pd.DataFrame:
         summaries = summaries.sort_values(PIECE)
         acc, carries = None, []
@@ -156,29 +143,62 @@ def _split_fold(rows: DataFrame, big: DataFrame, init, step, combine, state_type
             carries.append(None if acc is None else pickle.dumps(acc))
             part = pickle.loads(blob)
             acc = part if acc is None else combine(acc, part)
-        return pd.DataFrame({key: summaries[key].to_numpy(), PIECE: summaries[PIECE].to_numpy(),
-                             "carry": carries})
+        return pd.DataFrame({key: summaries[key].to_numpy(), PIECE: summaries[PIECE].to_numpy(), "carry": carries})
 
-    carry_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(PIECE, T.IntegerType()),
-                                 T.StructField("carry", T.BinaryType())])
     # One summary per piece of a large key: at most rows / piece_rows rows,
     # and one group per large key holds only that key's pieces.
-    carries = (local.join(F.broadcast(big.select(key)), key, "inner")
+    carries = (local.join(large.select(key), key, "left_semi")
                .groupBy(key, PIECE).agg(F.max_by("state", F.col(seq)).alias("summary"))
-               .groupBy(key).applyInPandas(carry_in, carry_schema))
-    out_schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()),
-                               T.StructField("state", state_type)])
+               .groupBy(key).applyInPandas(carry_in, f"`{key}` string, {PIECE} int, carry binary"))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            states = []
-            for blob, carry in zip(batch["state"], batch["carry"]):
-                state = pickle.loads(blob)
-                states.append(state if carry is None else combine(pickle.loads(carry), state))
+            states = [state if carry is None else pickle.dumps(combine(pickle.loads(carry), pickle.loads(state)))
+                      for state, carry in zip(batch["state"], batch["carry"])]
             yield pd.DataFrame({seq: batch[seq].to_numpy(), key: batch[key].to_numpy(), "state": states})
 
-    return (local.join(F.broadcast(carries), [key, PIECE], "left")
-            .select(seq, key, "state", "carry").mapInPandas(finish, out_schema))
+    return (local.join(carries, [key, PIECE], "left").select(seq, key, "state", "carry")
+            .mapInPandas(finish, f"`{seq}` long, `{key}` string, state binary"))
+
+
+def readable_states(states: DataFrame, state_type: T.DataType, key: str = "key", seq: str = "seq") -> DataFrame:
+    """Pickled states as values of ``state_type``."""
+    schema = T.StructType([T.StructField(seq, T.LongType()), T.StructField(key, T.StringType()), T.StructField("state", state_type)])
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({seq: batch[seq].to_numpy(), key: batch[key].to_numpy(), "state": [pickle.loads(s) for s in batch["state"]]})
+
+    return states.select(seq, key, "state").mapInPandas(read, schema)
+
+
+def fold_per_key(df: DataFrame, init: Callable[[], Any], step: Callable[[Any, dict], Any],
+                 state_type: T.DataType, key: str = "key", seq: str = "seq",
+                 columns: list[str] | None = None, partitions: int | None = None,
+                 combine: Callable[[Any, Any], Any] | None = None,
+                 piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """The state after every record of each key, folding in ``seq`` order.
+
+    ``step(state, record)`` gets the previous state and the record as a dict
+    of ``columns`` and returns the new state, which may be the old one changed
+    in place; ``init()`` seeds each key.
+    Output: (seq, key, state). States must fit ``state_type`` (a dict for a
+    struct) and be picklable.
+
+    Records are hash-partitioned and sorted by (key, seq) inside each
+    partition; the fold streams through the partition's Arrow batches,
+    carrying the state across batch boundaries, so memory stays at one batch
+    however many records a key has.
+
+    Without ``combine`` a key's records are folded one after another by one
+    task. With ``combine`` (an associative function such that folding ``xs``
+    then ``ys`` equals ``combine(fold(xs), fold(ys))``, both folds starting
+    from ``init()``), keys with more than ``piece_rows`` records are cut into
+    seq pieces folded in parallel, and each row's state is combined with the
+    summary of the pieces before it.
+    """
+    states = fold_states(df, init, step, key, seq, columns, partitions, combine, piece_rows)
+    return readable_states(states, state_type, key, seq)
 
 
 def final_states(folded: DataFrame, key: str = "key", seq: str = "seq") -> DataFrame:

@@ -5,12 +5,12 @@ is a window partitioned by key. One key may hold a large share of all rows,
 so a plain window would put all of it into one task. Instead, keys with more
 than ``piece_rows`` rows are cut into pieces by ``seq`` range:
 
-1. per-key row counts and ``seq`` bounds come from a partial aggregate;
-   only keys over the threshold are kept, so that table has at most
-   ``rows / piece_rows`` rows and is broadcast;
-2. the window runs per (key, piece), spreading a large key over many tasks;
-3. per-piece summaries of large keys (at most ``rows / piece_rows`` + one per
-   large key) are combined across pieces and broadcast back, so each row adds
+1. per-key row counts come from a partial aggregate; only keys over the threshold are
+   kept, at most ``rows / piece_rows``. If there are none, the rest is a plain window;
+2. a large key's rows are counted on a fine grid of ``seq``, which is cut into pieces of about equal size;
+3. the window runs per (key, piece), spreading a large key over many tasks;
+4. per-piece summaries of large keys (at most ``rows / piece_rows`` + one per
+   large key) are combined across pieces and joined back, so each row adds
    what came before its piece.
 
 Results are exact: pieces are contiguous ``seq`` ranges of one key, and the
@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_PIECE_ROWS = 2_000_000
+CELLS = 256  # cells of seq that are counted for each piece of a large key
 
 PIECE = "_piece"
 _LARGE = "_large"
@@ -35,20 +36,42 @@ def _cols(names: Sequence[str] | str) -> list[str]:
 
 
 def large_keys(df: DataFrame, keys: Sequence[str] | str, seq: str,
-               piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
-    """Keys with more than ``piece_rows`` rows, with their seq bounds and piece
-    count. A partial aggregate, so a hot key is combined map-side; the result
-    has at most rows / ``piece_rows`` rows."""
+               piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame | None:
+    """Keys with more than ``piece_rows`` rows, with their seq bounds and piece count; None if there are none.
+
+    The counts are worked out at once, by an aggregate that combines a hot key map-side. At most
+    rows / ``piece_rows`` keys come back."""
     if piece_rows < 1:
         raise ValueError("piece_rows must be at least 1")
     keys = _cols(keys)
-    return (
+    found = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
         .where(F.col("_n") > F.lit(piece_rows))
         .select(*keys, "_lo", "_hi",
                 F.ceil(F.col("_n") / F.lit(piece_rows)).alias("_pieces"))
     )
+    rows = found.collect()
+    return df.sparkSession.createDataFrame(rows, found.schema) if rows else None
+
+
+def _cell(seq: str) -> Column:
+    """Cell of a row's ``seq`` on the grid of its key, CELLS for each piece."""
+    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    return F.floor((F.col(seq) - F.col("_lo")).cast("double") * F.col("_pieces") * F.lit(CELLS) / span).cast("int")
+
+
+def _piece_grids(df: DataFrame, keys: list[str], seq: str, large: DataFrame) -> DataFrame:
+    """``large`` with ``_grid``: the piece of every cell, cut so that pieces hold about equally many rows."""
+    cells = df.join(large, keys).groupBy(*keys, "_pieces", _cell(seq).alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    in_key = Window.partitionBy(*keys)
+    before = F.sum("_n").over(in_key.orderBy("_c")) - F.col("_n")
+    piece = F.floor(before * F.col("_pieces") / F.sum("_n").over(in_key)).cast("int")
+    # A cell without rows has the piece of the one before it.
+    width = F.coalesce(F.lead("_c").over(in_key.orderBy("_c")), F.col("_pieces").cast("int") * CELLS) - F.col("_c")
+    runs = cells.select(*keys, "_c", F.array_repeat(piece, width).alias("_run"))
+    grid = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_c", "_run"))), lambda cell: cell["_run"]))
+    return large.join(runs.groupBy(*keys).agg(grid.alias("_grid")), keys)
 
 
 def with_pieces(df: DataFrame, keys: Sequence[str] | str, seq: str,
@@ -56,23 +79,20 @@ def with_pieces(df: DataFrame, keys: Sequence[str] | str, seq: str,
                 large: DataFrame | None = None) -> DataFrame:
     """Add ``_piece`` (0 for ordinary keys) and ``_large`` (true for split keys).
 
-    Pieces of a key are contiguous, non-decreasing ``seq`` ranges. Row counts
-    only steer the split, never the result, so ``stats_from`` may be a cheaper
+    Pieces of a key are contiguous, non-decreasing ``seq`` ranges with about equally many rows, also if most rows came
+    in a burst. Row counts only steer the split, never the result, so ``stats_from`` may be a cheaper
     superset of the rows with the same key and seq columns (such as the raw
     log before parsing). ``large`` may pass a :func:`large_keys` table that
-    was already computed."""
+    was already computed. Without large keys nothing is joined."""
     keys = _cols(keys)
-    stats = large if large is not None else large_keys(df if stats_from is None else stats_from,
-                                                        keys, seq, piece_rows)
-    # At most rows / piece_rows keys exceed the threshold: bounded, so broadcast.
-    tagged = df.join(F.broadcast(stats), keys, "left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    piece = F.floor((F.col(seq) - F.col("_lo")).cast("double") * F.col("_pieces") / span)
-    return tagged.select(
-        *df.columns,
-        F.coalesce(piece.cast("int"), F.lit(0)).alias(PIECE),
-        F.col("_pieces").isNotNull().alias(_LARGE),
-    )
+    source = df if stats_from is None else stats_from
+    large = large_keys(source, keys, seq, piece_rows) if large is None else large
+    if large is None:
+        return df.withColumns({PIECE: F.lit(0), _LARGE: F.lit(False)})
+    # No hint: Spark knows the tables' sizes when it chooses the joins.
+    tagged = df.join(_piece_grids(source, keys, seq, large), keys, "left")
+    piece = F.get("_grid", F.greatest(F.lit(0), F.least(_cell(seq), F.size("_grid") - 1)))
+    return tagged.select(*df.columns, F.coalesce(piece, F.lit(0)).alias(PIECE), F.col("_grid").isNotNull().alias(_LARGE))
 
 
 def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
@@ -106,8 +126,7 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
              .select(*keys, PIECE, *carry_cols))
 
     scanned = p.select(*p.columns, *[c.alias(f"_l_{n}") for n, c in local.items()])
-    # Piece summaries number at most rows / piece_rows plus one per large key.
-    joined = scanned.join(F.broadcast(carry), [*keys, PIECE], "left")
+    joined = scanned.join(carry, [*keys, PIECE], "left")
     out = []
     for name in [*counts, *sums]:
         out.append((F.col(f"_l_{name}") + F.coalesce(F.col(f"_c_{name}"), F.lit(0))).alias(name))
@@ -143,6 +162,5 @@ def last_before(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
     before = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_piece.select(*keys, PIECE,
                              F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    # One summary row per piece of a large key: bounded by rows / piece_rows.
-    joined = scanned.join(F.broadcast(carry), [*keys, PIECE], "left")
+    joined = scanned.join(carry, [*keys, PIECE], "left")
     return joined.select(*df.columns, F.coalesce(F.col(out), F.col("_carry")).alias(out))

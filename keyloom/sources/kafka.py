@@ -5,7 +5,8 @@ A topic maps onto the log shape used everywhere else: ``key`` and ``value``
 from the record (decoded as UTF-8, or kept as bytes), ``log_time`` from the
 broker timestamp and ``seq`` from the offset. Offsets only order records
 within one partition, so ``seq`` is the offset only for single-partition
-topics; for more partitions pass ``seq_expr`` with a shared order.
+topics. For more partitions, land the topic and number its records with
+:func:`keyloom.sources.topics.merged_log`, or pass ``seq_expr`` with a shared order.
 """
 
 from __future__ import annotations

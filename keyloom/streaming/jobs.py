@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyloom.functions.time import format_instant
+from keyloom.operators.custom import final_states, fold_states, readable_states
 from keyloom.operators.records import keyed
+from keyloom.operators.scan import DEFAULT_PIECE_ROWS
 from keyloom.operators.tables import latest_records
 from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
 from keyloom.plans.amounts import decoded_amounts
@@ -414,6 +418,30 @@ def user_purchases_enrich_stream(spark: SparkSession, source_dir: str) -> DataFr
     return left.unionByName(inner).select("output", BATCH_ID, *purchases.ENRICHED_COLUMNS)
 
 
+# --- user functions ---------------------------------------------------------
+
+def run_user_fold_stream(log: DataFrame, init: Callable[[], Any], step: Callable[[Any, dict], Any], state_type: T.DataType,
+                         write: Writer, work: str, columns: list[str] | None = None,
+                         combine: Callable[[Any, Any], Any] | None = None, piece_rows: int = DEFAULT_PIECE_ROWS) -> None:
+    """Fold each key's records with user functions, as :func:`keyloom.operators.custom.fold_per_key` does, over any
+    number of runs: ``write`` gets (seq, key, state) after every new record.
+
+    Every key's last state is kept under ``work``, pickled, and the next run goes on from it. Records are landed first, so
+    none is folded twice. One that comes late is folded when it arrives."""
+    spark = log.sparkSession
+    land_stream(log, f"{work}/landed", f"{work}/landing")
+    kept = CurrentTable(spark, f"{work}/states", "key")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        states = fold_states(keyed(batch).select("seq", "key", *(columns or ["value"])), init, step, columns=columns or ["value"],
+                             combine=combine, piece_rows=piece_rows, start=kept.read(batch_id)).persist()
+        write(readable_states(states, state_type), batch_id)
+        kept.merge(final_states(states), batch_id)
+        states.unpersist()
+
+    run_until_caught_up(read_log_stream(spark, f"{work}/landed").writeStream.foreachBatch(fold), f"{work}/folding", "user_fold")
+
+
 # --- landing ----------------------------------------------------------------
 
 def run_land_bank_transactions(spark: SparkSession, transactions_path: str, landed: str, checkpoint: str,

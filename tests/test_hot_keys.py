@@ -107,3 +107,14 @@ def test_changelog_jobs_split_equal_unsplit(spark, sf001):
         a = query(spark, sf001, piece_rows=50)
         b = query(spark, sf001)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, query.__name__
+
+
+def test_a_burst_is_cut_into_even_pieces(spark):
+    """Nine tenths of the key's rows lie in a hundredth of its range."""
+    rng = random.Random(11)
+    seqs = {rng.randrange(1_800_000) for _ in range(2000)} | set(range(900_000, 918_000))
+    df = spark.createDataFrame([(s, "hot") for s in seqs] + [(1, "quiet"), (2, "quiet")], "seq long, key string")
+    sizes = with_pieces(df, "key", "seq", piece_rows=1000).groupBy("key", "_piece", "_large").count().toPandas()
+    hot = sizes[sizes["key"] == "hot"]
+    assert len(hot) >= 15 and hot["_large"].all() and hot["count"].max() < 2 * hot["count"].mean()
+    assert sizes.loc[sizes["key"] == "quiet", "_piece"].tolist() == [0]
