@@ -30,7 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_file_order(docs: DataFrame, into: str) -> DataFrame:
-    """``docs``, read from files that Spark wrote in order, with each row's place (from 0) as column ``into``.
+    """``docs``, read from files that Spark wrote in order, with each row's place (from 0) as column ``into``, or in place of it.
 
     Spark reads large files first and packs small ones together, so the order
     of the rows is lost on reading. File names keep it: they start with the number
@@ -41,7 +41,7 @@ def with_file_order(docs: DataFrame, into: str) -> DataFrame:
     files = (placed.groupBy("__file").agg(F.count("*").alias("__rows"))
              .select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before")))
     return (placed.join(F.broadcast(files), "__file")
-            .select(*docs.columns, (F.col("__before") + F.col("__row")).alias(into)))
+            .select(*[c for c in docs.columns if c != into], (F.col("__before") + F.col("__row")).alias(into)))
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
