@@ -14,8 +14,10 @@ of one is counted once per document, by class.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +36,24 @@ TOXIC = 0.3  # probability from which a document counts as toxic
 SLICE = 500  # documents whose stems a task counts at a time
 
 
-def fold_table() -> dict[int, str]:
-    """Replacements for single lower-case characters; what is no letter becomes a space."""
-    table = {ord(c): " " for c in map(chr, range(128)) if not c.isalpha()}
-    for code in range(0x80, 0x250):
+class FoldTable(dict):
+    """Replacements for lower-case characters, worked out when first met: letters lose
+    their accents, look-alikes become Latin, and what is no letter becomes a space."""
+
+    def __missing__(self, code: int) -> str:
         base = unicodedata.normalize("NFKD", chr(code))[0].lower()
-        table[code] = base if base.isalpha() else " "
-    return table | {ord(c): r for c, r in (LOOK_ALIKES | DIGITS).items()}
+        found = (LOOK_ALIKES | DIGITS).get(chr(code)) or LOOK_ALIKES.get(base, base)
+        # Combining marks vanish: they belong to the letter before.
+        self[code] = found if found.isalpha() else "" if unicodedata.combining(chr(code)) else " "
+        return self[code]
 
 
-FOLD = fold_table()
+FOLD = FoldTable()
 
 
 def fold(text: bytes) -> str:
-    """Folded words of a UTF-8 text, each with a space in front."""
-    return " " + text.decode("utf-8", "replace").lower().translate(FOLD)
+    """Folded words of a UTF-8 text, with a space in front and behind."""
+    return f" {text.decode('utf-8', 'replace').lower().translate(FOLD)} "
 
 
 class Lexicon:
@@ -61,7 +66,7 @@ class Lexicon:
         for entry, weight in weights.items():
             self.automaton.add_word(" " + entry, (len(entry), weight))
         for phrase in exceptions:
-            self.automaton.add_word(" " + phrase, (len(phrase), None))
+            self.automaton.add_word(f" {phrase} ", (len(phrase) + 1, None))
         self.automaton.make_automaton()
 
     def total(self, folded: str) -> float:
@@ -76,7 +81,12 @@ class Lexicon:
                 excused.append((start, end))
             else:
                 found[start] = max(weight, found.get(start, 0.0))
-        return sum(w for start, w in found.items() if not any(a <= start <= b for a, b in excused))
+        if excused:
+            excused.sort()
+            starts = [start for start, _ in excused]
+            ends = list(accumulate((end for _, end in excused), max))  # how far the phrases up to each reach
+            found = {at: w for at, w in found.items() if not (i := bisect_right(starts, at)) or ends[i - 1] <= at}
+        return sum(found.values())
 
 
 def _stems(folded: str) -> set[str]:
