@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.json import computed_once
 from keyloom.llm.common import read_table, stored
 
 LINE = ["line_hash", "line_check"]
@@ -60,9 +61,12 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     cut = (lines.join(spread_lines(lines, min_sites), LINE).where(here != F.col("first"))
            .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
            .agg(F.collect_set("position").alias("__cut")))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__cut", i))
-    return (docs.join(cut, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version")), "left")
-            .withColumn("text", F.when(F.col("__cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    marked = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version")), "left")
+    # Positions that stay, found by hashing, so time grows in proportion to the lines.
+    marked = computed_once(marked, F.when(F.col("__cut").isNotNull(), F.split("text", "\n")), "__lines")
+    left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__cut")
+    kept = F.transform(left, lambda i: F.get("__lines", i))
+    return (marked.withColumn("text", F.when(F.col("__cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
             .withColumn("removed_lines", F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut")))
             .select(*docs.columns, "removed_lines"))
 
