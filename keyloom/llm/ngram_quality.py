@@ -23,6 +23,7 @@ from keyloom.llm.common import map_batches, part_of, read_table, stored, texts
 BITS = 18
 GRAM = 4
 WINDOW = 5
+BINS = 1 << 16
 PRIOR = 0.1  # share of the raw corpus mixed into the target, so that unseen n-grams cost little
 SYMBOLS = b"#*$%&|<>"
 
@@ -123,10 +124,16 @@ def quality_measures(docs: DataFrame, ratios: np.ndarray, min_words: int = 10,
 
 
 def trusted_limit(trusted: DataFrame, lost: float = 0.01) -> float:
-    """The ratio that all but the share ``lost`` of the measured ``trusted``
-    documents reach; without any there is no limit."""
-    found = trusted.where("not base_failed").agg(F.percentile_approx("ratio", lost, 10000)).first()[0]
-    return float("-inf") if found is None else float(found)
+    """The ratio that all but about the share ``lost`` of the measured ``trusted``
+    documents reach; without any there is no limit.
+
+    Ratios are counted in bins of 1 / BINS, so the limit doesn't depend on the order in which tasks finish."""
+    bins = (trusted.where("not base_failed").groupBy(F.floor(F.col("ratio") * BINS).alias("bin")).count()
+            .orderBy("bin").toPandas())  # a mean of logarithms spans a few units
+    if bins.empty:
+        return float("-inf")
+    below = bins["count"].cumsum() - bins["count"]
+    return float(bins["bin"][below <= lost * bins["count"].sum()].iloc[-1]) / BINS
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
