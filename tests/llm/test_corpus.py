@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyloom.llm import caps, classifier, html_text, lattice_lm, lines, mixing, ngram_quality, pieces, simhash, toxicity
+from keyloom.llm import alignment, caps, classifier, html_text, lattice_lm, lines, mixing, ngram_quality, pieces, ranked_search, simhash, token_files, toxicity
 from keyloom.llm.common import connected_components, read_table
 
 DOCS = "doc_id long, text string, source string, lang string, note string"
@@ -71,13 +71,15 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_mix_stays_within_one_block_of_every_weight(spark):
-    shares = mixing.shares_of([0.5, 0.3, 0.05, 0.05, 0.1], 200)
-    order = {slot: i for i, slots in enumerate(mixing.fair_period(shares)) for slot in slots}
-    placed = Counter()
-    assert sorted(order) == list(range(200))
-    for slot in range(200):
-        placed[order[slot]] += 1
-        assert all(abs(placed[i] - s * (slot + 1) / 200) < 1 for i, s in enumerate(shares))
+    generator = random.Random(4)
+    for weights in ([1 / 3] * 3, [0.5, 0.3, 0.0005, 0.1995], [generator.random() ** 4 + 0.001 for _ in range(300)]):
+        total = sum(weights)
+        slots = mixing.fair_slots([round(w / total * 200_000) + 1 for w in weights], weights)
+        assert sorted(s for part in slots for s in part) == list(range(sum(map(len, slots))))
+        end = min(part[-1] for part in slots)  # from there on a source is missing
+        for w, part in zip(weights, slots):
+            # Its n-th block comes when between n - 1 and n + 1 are due.
+            assert all(n * total / w < slot + 1 + 1e-6 and slot < (n + 1) * total / w + 1e-6 for n, slot in enumerate(part) if slot <= end)
 
     rows = [(i, "t", source, "en", "n") for i, source in enumerate(["big"] * 600 + ["small"] * 90 + [None] * 30)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS), {"big": 2.0, "small": 1.0}, block_rows=8, bucket_rows=50)
@@ -87,6 +89,11 @@ def test_mix_stays_within_one_block_of_every_weight(spark):
     assert all(n == 8 or block in (74, 11, 3) for (_, block), n in blocks.items())
     early = Counter(r["source"] for r in got[:96])
     assert abs(early["big"] - 48) <= 8 and abs(early["small"] - 24) <= 8
+    many = spark.range(900).selectExpr("id AS doc_id", "id % 300 AS source", "'kept' AS mix_weight", "0L AS mix_slot")
+    for groups in (1000, 40):
+        mixed = mixing.mix_sources(many, block_rows=1, max_groups=groups)
+        assert mixed.columns == ["doc_id", "source", "mix_weight", "mix_block", "mix_slot", "mix_position"]
+        assert sorted(r["mix_position"] for r in mixed.collect()) == list(range(900))
     assert mixing.mix_sources(odd_docs(spark)).count() == 7 and mixing.mix_sources(odd_docs(spark).limit(0)).count() == 0
 
 
@@ -101,6 +108,13 @@ def test_lines_on_many_sites_stay_once(spark):
     assert len(odd) == 7 and sum(r["text"] is None for r in odd) == 1
 
 
+def test_time_for_shared_lines_grows_with_their_number(spark):
+    rows = [(i, "\n".join(f"this line number {k} is everywhere" for k in range(30000)) + f"\nown {i}", f"s{i}", "en", "n") for i in range(4)]
+    got = {r["doc_id"]: r for r in lines.remove_spread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0]["text"] == rows[0][1] and [got[i]["text"] for i in (1, 2, 3)] == ["own 1", "own 2", "own 3"]
+    assert lines.remove_spread_lines(odd_docs(spark).limit(0)).count() == 0
+
+
 def test_pieces_equal_the_models_own_encoding(spark, model):
     from sentencepiece import SentencePieceProcessor
     own, coder = SentencePieceProcessor(model_proto=model), pieces.transducer(model)
@@ -150,6 +164,13 @@ def test_toxic_words_are_found_in_disguise():
     assert lexicon.total(toxicity.fold(b"")) == 0.0 and toxicity.Lexicon({}, ()).total(" x") == 0.0
 
 
+def test_words_beside_signs_and_whole_phrases():
+    lexicon = toxicity.Lexicon({"fool": 2.0, "trash": 1.0})
+    for text, total in (("you \u201cfool\u201d", 2.0), ("you\u2014fool", 2.0), ("f\u0301o\u0301ol", 2.0), ("trash can", 0), ("trash cannot", 1.0),
+                        ("trash can trash can, trash", 1.0), ("trash can" * 3, 1.0)):
+        assert lexicon.total(toxicity.fold(text.encode())) == total, text
+
+
 def test_documents_called_toxic_are_dropped(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "with_toxicity", lambda docs, labels: docs.withColumn("__toxicity", F.col("doc_id") / 10))
     assert [r["id"] for r in toxicity.drop_toxic(spark.range(10).select("id", F.col("id").alias("doc_id")), None).collect()] == [0, 1, 2]
@@ -216,6 +237,18 @@ def test_article_text():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="layout has-sidebar"><article><p>Hello there</p></article></div>', "Hello there"),
+    ('<!-- <script src=x> --><article><p>Hello</p></article>', "Hello"),
+    ('<article><p class="alert">Mind this.</p><p class="share-price">It rose.</p><div class="share-buttons">Send</div></article>', "Mind this.\n\nIt rose."),
+    ('<div id="header">Site</div><div><p>Text of the page.</p></div><div class="site-footer">End</div>', "Text of the page."),
+    ("<main><p>Main part</p></main><article><p>Teaser</p></article>", "Main part"),
+    ('<main><p>Post</p><div id="comments"><article class="comment"><p>Nice</p></article></div></main>', "Post"),
+])
+def test_names_cut_furniture_only(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_short_sections_of_a_long_unmarked_article_stay():
     long, links = "<p>" + "A long paragraph of the article. " * 200 + "</p>", "<p><a href=/a>More</a></p>" * 4
     advert = "<div class='advert'><p>Buy</p><p>this</p><p>now</p><p>here</p></div>"
@@ -225,6 +258,127 @@ def test_short_sections_of_a_long_unmarked_article_stay():
     assert html_text.main_text(long + links + long).count("More") == 4
 
 
+def write_tables(folder, **tables) -> str:
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("rows", [7, 0])
+def test_odd_documents_get_a_row_each(spark, tmp_path, rows):
+    """Null, empty, repeated and very long texts, and no documents at all."""
+    labels = spark.createDataFrame([(1, 1, 0), (3, 0, 1), (None, None, None)], "doc_id long, quality int, toxic int")
+    folder = write_tables(tmp_path, documents=odd_docs(spark).limit(rows), labels=labels)
+    for query in (ngram_quality.document_quality, toxicity.document_toxicity, classifier.document_quality_scores,
+                  token_files.document_tokens, alignment.document_alignment, lattice_lm.document_likelihood):
+        assert query(spark, folder).count() == rows, query
+    pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (2, "u", ""), (None, "u", "<p>x" * 50000)][:rows], "page_id long, url string, html string")
+    assert html_text.extract_text(pages).count() == min(4, rows)
+
+
+def test_token_blocks_restore_their_ids(spark, tmp_path):
+    generator = np.random.default_rng(1)
+    for size in (1, 1023, 1024, 300_000):
+        ids = (generator.zipf(1.3, size) % 3000).astype(np.uint32)
+        coder = token_files.RangeCoder(token_files.share_slots(np.bincount(ids, minlength=3000)))
+        data = coder.encode(ids)
+        assert (coder.decode(data) == ids).all() and (size < 10**5 or len(data) < 1.2 * size)
+        with pytest.raises(ValueError, match="damaged"):
+            coder.decode(data[:-9] + bytes([data[-9] ^ 1]) + data[-8:])
+
+
+def test_token_files_match_the_tokenizer(spark, tmp_path):
+    from tokenizers import Tokenizer
+    source = token_files.read_tokenizer()
+    plain = Tokenizer.from_str(source)
+    made = random.Random(2)
+    signs = ["a", "The", "it's", "\u00c9", "e\u0301", "\u6f22", "1", "...", ",", " ", "\n", "\x1c", "\u3000", "<|endoftext|>", "-)"]
+    rows = [(i * 7 % 400, "".join(made.choices(signs, k=made.randrange(40)))) for i in range(400)] + [(None, "no id"), (3, None), (3, "again")]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), source, str(tmp_path / "t"), block_tokens=500)
+    got = sorted(token_files.read_token_files(spark, str(tmp_path / "t")).collect(), key=lambda r: r["start"])
+    at = 0
+    for row in got:
+        assert row["start"] == at
+        at += len(row["ids"]) // 4
+    assert [r["doc_id"] for r in got] == sorted((i for i, _ in rows), key=lambda i: -1 if i is None else i)
+    want = Counter((i, tuple([*plain.encode(text or "", add_special_tokens=False).ids, 1])) for i, text in rows)
+    assert Counter((r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4").tolist())) for r in got) == want
+
+
+def test_galloping_finds_groups_and_overlaps():
+    generator = random.Random(8)
+    for _ in range(300):
+        size = generator.randrange(1, 60)
+        a, b = (sorted({size, *generator.sample(range(1, size + 1), generator.randrange(1, size + 1))}) for _ in range(2))
+        groups, links = alignment.align(a, b)
+        assert groups == [(a.index(e) + 1, b.index(e) + 1) for e in a if e in b]
+        spans = [list(zip([0, *ends], ends)) for ends in (a, b)]
+        assert sorted(links) == [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if s < f and t < e]
+
+
+@pytest.mark.parametrize("sent", [1 << 18, 3])
+def test_links_are_weighed_by_documents(spark, tmp_path, sent):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+    first, second = alignment.read_tokenizers()
+    a_coder, b_coder = Tokenizer.from_str(first), SentencePieceProcessor(model_proto=second)
+    a_coder.encode_special_tokens = True
+    texts = ["The tokens  overlap.\n\nOverlap", "tokens overlapping", "", None, "\u2581 is changed", "na\u00efve \u6f22 <|endoftext|>", "tokens overlapping"]
+    known = alignment.word_alignments(first, second)
+    links = []
+    for text in texts:
+        ids = (a_coder.encode(f" {text}", add_special_tokens=False).ids, b_coder.encode(text)) if text and "\u2581" not in text else ([], [])
+        ends = [np.cumsum([len(size[i]) for i in part]).tolist() for part, size in zip(ids, (known.a_bytes, known.b_bytes))]
+        links.append([(ids[0][i], ids[1][j]) for i, (s, e) in enumerate(zip([0, *ends[0]], ends[0]))
+                      for j, (t, f) in enumerate(zip([0, *ends[1]], ends[1])) if s < f and t < e])
+    held = Counter(pair for found in links for pair in set(found))
+    best = {a: max(n for (b, _), n in held.items() if b == a) for a, _ in held}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    alignment.align_tokens(docs, first, second).write.parquet(str(tmp_path / "a"))
+    for r in alignment.weigh_links(spark.read.parquet(str(tmp_path / "a")), sent).collect():
+        found = links[r["doc_id"]]
+        assert (r["n_links"], r["count_sum"], r["n_best"]) == (len(found), sum(held[p] for p in found), sum(held[p] == best[p[0]] for p in found))
+
+
+def test_search_equals_scoring_every_document(spark):
+    import math
+    generator = random.Random(6)
+    words = [f"w{i}" for i in range(60)] + ["\u00dcber"]
+    texts = [" ".join(generator.choices(words[:generator.randrange(5, 61)], k=generator.randrange(60))) for _ in range(1500)]
+    docs = [*enumerate(texts), (5000, texts[3]), (5001, texts[3]), (5002, None), (None, "W1 w2")]
+    queries = [(1, "w1 w2, w2 W59"), (2, "w5"), (3, ""), (4, None), (5, "unseen"), (6, texts[3]), (6, texts[3]), (None, "\u00dcber")]
+    got = ranked_search.search(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), spark.createDataFrame(queries, "item long, text string"),
+                               "item", 7).collect()
+    held = [(i, Counter(w.decode() for w in ranked_search.terms((t or "").encode()))) for i, t in docs]
+    held = [(i, c, sum(c.values())) for i, c in held if c]
+    count, length = len(held), sum(n for _, _, n in held)
+    want = []
+    for item, text in dict.fromkeys(queries):
+        scores = []
+        for i, c, n in held:
+            score = 0
+            for t in (w.decode() for w in ranked_search.terms((text or "").encode())):
+                weight = math.floor(1000 * math.log((2 * count + 2) / (2 * sum(t in d for _, d, _ in held) + 1))) if c[t] else 0
+                score += weight * (1_000_000_000 * c[t] // (1000 * c[t] + 8 * (25 + 75 * n * count // length)))
+            scores.append((-score, i is None, i))
+        want += [(item, k, i, -score) for k, (score, _, i) in enumerate(sorted(scores)[:7], 1) if score]
+    assert Counter(map(tuple, got)) == Counter(want)
+    assert ranked_search.search(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame(queries, "item long, text string"), "item").count() == 0
+
+
+def test_vectors_are_found_through_many_filters(spark):
+    """Near pairs among enough vectors for the number of filters of a large table."""
+    generator = np.random.default_rng(9)
+    base = generator.standard_normal((3000, 32))
+    near = base[:400] + 0.1 * generator.standard_normal((400, 32))
+    vectors = np.concatenate([base, near]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    want = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = {r["vec_id"]: r["n_links"] for r in caps.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert len(want) > 300 and sum(got.values()) >= 0.95 * 2 * len(want)
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     import corpus_pipeline
     folder = os.path.join(data_root, "odd")
