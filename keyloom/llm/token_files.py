@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,7 +39,8 @@ SLOT_BITS = 20  # frequencies add up to 2 ** SLOT_BITS at least
 LOW = np.uint64(1 << 31)  # a state lies from LOW to below LOW << 32
 WORD = np.uint64(32)
 HEADER = struct.Struct("<4sIQQII")  # mark, table checksum, tokens, words, steps, checkpoints
-WORDS_KEPT, LONGEST_KEPT = 1 << 17, 50
+WORDS_KEPT, LONGEST_KEPT = 1 << 19, 50
+PLAIN = re.compile(r"([a-z]*)([!-&(-/:-@\[-`{-~]*)")  # letters, then signs other than apostrophes
 
 
 def share_slots(counts: np.ndarray) -> np.ndarray:
@@ -126,20 +128,30 @@ class WordIds(dict):
     """Ids of each word as little-endian integers, from a tokenizer that drops white space.
 
     Such a tokenizer never joins what white space parts, so a text's ids are
-    those of its words. Frequent words are looked up; long ones aren't kept."""
+    those of its words. Frequent words are looked up; long ones aren't kept. If the tokenizer lower-cases
+    texts and parts letters from signs, English letters with signs behind them go straight to its vocabulary model."""
 
     def __init__(self, tokenizer: str, kind: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
+        self.model = self.tokenizer.model
+        self.direct = all(self.of_parts(*PLAIN.fullmatch(w.lower()).groups()) == self.encode(w) for w in ("Word", "iT,", "It.", "a-)", "..."))
+
+    def encode(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def of_parts(self, *parts: str) -> list[int]:
+        return [token.id for part in parts if part for token in self.model.tokenize(part)]
 
     def __missing__(self, word: bytes) -> bytes:
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        ids = np.array(found, self.kind).tobytes()
+        text = word.decode("utf-8", "replace")
+        plain = self.direct and PLAIN.fullmatch(text.lower()) if text.isascii() else None
+        found = np.array(self.of_parts(*plain.groups()) if plain else self.encode(text), self.kind).tobytes()
         if len(word) <= LONGEST_KEPT and len(self) < WORDS_KEPT:
-            self[word] = ids
-        return ids
+            self[word] = found
+        return found
 
 
 @lru_cache(1)
