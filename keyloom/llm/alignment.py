@@ -15,6 +15,7 @@ The rest goes through a join, in which no pair can then be hot.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -29,12 +30,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import map_batches, read_table, stored
+from keyloom.llm.common import byte_of_letter, map_batches, read_table, stored
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MARK = "▁"
+SPECIAL = ("<|endoftext|>",)  # entries that stand for no text
+# How a byte-level BPE parts a text before merging: contractions, letters, numbers, other signs, white space.
+PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 SENT_PAIRS = 1 << 18
+SLICE = 500  # documents whose alignments a task holds at a time
 WORDS_KEPT, LONGEST_KEPT = 1 << 18, 50
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -69,26 +74,19 @@ def align(a_ends: list[int], b_ends: list[int]) -> tuple[list[tuple[int, int]],
     return groups, links
 
 
-def byte_of_letter() -> dict[str, int]:
-    """The byte for which each letter of a byte-level vocabulary stands: printable Latin-1
-    characters for themselves, those from U+0100 on for the other bytes in order."""
-    plain = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-
-
 class WordAlignments(dict):
     """Alignment of each word with the space before it: counts of tokens, groups and
     links, the links' pairs of ids and the groups as text; None if a tokenizer doesn't give the word back."""
 
     def __init__(self, first: str, second: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
         super().__init__()
-        self.a = Tokenizer.from_str(first)
-        self.a.encode_special_tokens = True
         letters = byte_of_letter()
-        self.a_bytes = {i: bytes(letters.get(c, 63) for c in entry) for entry, i in self.a.get_vocab().items()}
+        self.a_bytes = {i: bytes(letters[c] for c in entry) for entry, i in json.loads(first)["model"]["vocab"].items()
+                        if entry not in SPECIAL}
+        self.a = Encoding("first", pat_str=PRETOKENS, mergeable_ranks={b: i for i, b in self.a_bytes.items()}, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=second)
         names = [(i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes((int(name[3:5], 16),)) if self.b.is_byte(i) else name.replace(MARK, " ").encode() for i, name in names]
@@ -101,7 +99,7 @@ class WordAlignments(dict):
         return made
 
     def aligned(self, word: str) -> tuple | None:
-        a, b = self.a.encode(f" {word}", add_special_tokens=False).ids, self.b.encode(word)
+        a, b = self.a.encode_ordinary(f" {word}"), self.b.encode(word)
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == f" {word}".encode():
             return None
@@ -135,14 +133,14 @@ def aligned_text(known: WordAlignments, text: str | None) -> tuple[np.ndarray, b
 def align_tokens(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     """Groups and links of every document's tokens under two tokenizers.
 
-    ``first`` is the text of a byte-level BPE's file, ``second`` a SentencePiece
+    ``first`` is the text of a byte-level BPE's file (merges are taken in the order of its vocabulary), ``second`` a SentencePiece
     model. The result has ``row`` (a number for each document), ``doc_id``, the counts of :data:`COLUMNS`, ``groups``
     (``a1,a2|b1;a3|b2,b3``: ids of the first and second tokens of each group), ``pairs`` (the distinct linked pairs,
     each the first id times 2 ** 32 plus the second) and ``times`` (links of each pair). Null, empty and texts that a
     tokenizer doesn't give back have zeros, no groups and no pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = word_alignments(first, second), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             found = [aligned_text(known, text.as_py()) for text in batch.column(1)]
             counts = np.array([sums for sums, _, _ in found], np.int64).reshape(-1, len(COLUMNS))
             links = [np.unique(np.frombuffer(pairs, np.int64), return_counts=True) for _, pairs, _ in found]

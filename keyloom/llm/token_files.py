@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.common import map_batches, read_table, stored, texts
+from keyloom.llm.common import byte_of_letter, map_batches, read_table, stored, texts
 from keyloom.streaming.runner import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -40,7 +40,8 @@ LOW = np.uint64(1 << 31)  # a state lies from LOW to below LOW << 32
 WORD = np.uint64(32)
 HEADER = struct.Struct("<4sIQQII")  # mark, table checksum, tokens, words, steps, checkpoints
 WORDS_KEPT, LONGEST_KEPT = 1 << 19, 50
-PLAIN = re.compile(r"([a-z]*)([!-&(-/:-@\[-`{-~]*)")  # letters, then signs other than apostrophes
+PLAIN = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")  # letters, then signs other than apostrophes
+LETTERS = {byte: letter for letter, byte in byte_of_letter().items()}
 
 
 def share_slots(counts: np.ndarray) -> np.ndarray:
@@ -129,7 +130,7 @@ class WordIds(dict):
 
     Such a tokenizer never joins what white space parts, so a text's ids are
     those of its words. Frequent words are looked up; long ones aren't kept. If the tokenizer lower-cases
-    texts and parts letters from signs, English letters with signs behind them go straight to its vocabulary model."""
+    texts and parts letters from signs, Western letters with signs behind them go straight to its vocabulary model."""
 
     def __init__(self, tokenizer: str, kind: str):
         from tokenizers import Tokenizer
@@ -137,17 +138,17 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
         self.model = self.tokenizer.model
-        self.direct = all(self.of_parts(*PLAIN.fullmatch(w.lower()).groups()) == self.encode(w) for w in ("Word", "iT,", "It.", "a-)", "..."))
+        self.direct = all(self.of_parts(*PLAIN.fullmatch(w.lower()).groups()) == self.encode(w) for w in ("Word", "iT,", "It.", "a-)", "...", "Über,"))
 
     def encode(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def of_parts(self, *parts: str) -> list[int]:
-        return [token.id for part in parts if part for token in self.model.tokenize(part)]
+        return [token.id for part in parts if part for token in self.model.tokenize(part.encode().decode("latin-1").translate(LETTERS))]
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        plain = self.direct and PLAIN.fullmatch(text.lower()) if text.isascii() else None
+        plain = self.direct and PLAIN.fullmatch(text.lower())
         found = np.array(self.of_parts(*plain.groups()) if plain else self.encode(text), self.kind).tobytes()
         if len(word) <= LONGEST_KEPT and len(self) < WORDS_KEPT:
             self[word] = found
