@@ -42,6 +42,8 @@ BATCH_JOBS = {
     "user_profile_snapshot": purchases.run_user_profile_snapshot,
     "compact_user_profiles": purchases.run_compact_user_profiles,
     "account_statements": bank.run_account_statements,
+    "colour_trend": colours.run_colour_trend,
+    "stale_address_refresh": addresses.run_stale_address_refresh,
     "customer_directory": addresses.run_customer_directory,
     "late_address_repair": addresses.run_late_address_repair,
     "sales_by_segment": purchases.run_sales_by_segment,

@@ -168,6 +168,27 @@ def late_address_repair(spark: SparkSession, source_dir: str, piece_rows: int =
         "seq", "key", "repair.address_name", "repair.address_id", "customer_name", "customer_id", "repair.address_seq")
 
 
+def stale_address_refresh(spark: SparkSession, source_dir: str, piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Customers whose last enriched record shows an address that reads differently now, with the record to send again
+    and the address name that was sent."""
+    changes = read_table(spark, source_dir, ADDRESSES)
+    people = (latest_records(customer_fields(read_table(spark, source_dir, CUSTOMERS)), "customer_id")
+              .where(F.col("address_id").isNotNull()).withColumnRenamed("address_id", "key"))
+    sent = asof_join(people, address_fields(changes), table_value="address", out="sent", piece_rows=piece_rows)
+    both = lookup_join(sent, address_fields(table_snapshot(changes)).select("key", "address"), "key", "left")
+    same = [F.col(f"sent.{c}").eqNullSafe(F.col(f"address.{c}")) for c in ("address_name", "address_id")]
+    return both.where(~(same[0] & same[1])).select(
+        "seq", "key", "address.address_name", "address.address_id", "customer_name", "customer_id",
+        F.col("sent.address_name").alias("sent_address_name"))
+
+
+def run_stale_address_refresh(spark: SparkSession, source_dir: str, output_dir: str) -> str:
+    """Write the records to send again to an output of their own."""
+    path = os.path.join(output_dir, "stale_address_refresh")
+    write_table(stale_address_refresh(spark, source_dir), path)
+    return path
+
+
 def run_customer_directory(spark: SparkSession, source_dir: str, output_dir: str) -> str:
     path = os.path.join(output_dir, "customer_directory")
     write_table(customer_directory(spark, source_dir), path)
@@ -301,3 +322,14 @@ b AS (SELECT c.* FROM c ASOF LEFT JOIN a ON c.key = a.akey AND c.seq > a.aseq WH
 SELECT seq, key, r.address_name, r.address_id, customer_name, customer_id, rseq AS address_seq
 FROM b ASOF JOIN r ON b.key = r.rkey AND b.seq < r.rseq
 """
+
+# Reference result of stale_address_refresh in DuckDB.
+STALE_ADDRESS_REFRESH_SQL = f"""
+WITH p AS (SELECT seq, row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) AS rn
+           FROM ({_CUSTOMERS_SQL}) WHERE customer_id IS NOT NULL),
+a AS (SELECT key AS now_key, {field_text_sql('v', 'address_name')} AS now_name, {field_text_sql('v', 'address_id')} AS now_id
+      FROM (SELECT key, CAST(value AS JSON) AS v FROM ({ADDRESS_TABLE_SNAPSHOT_SQL}) WHERE json_valid(value)) WHERE json_type(v) = 'OBJECT')
+SELECT e.seq, e.key, now_name AS address_name, now_id AS address_id, customer_name, customer_id, e.address_name AS sent_address_name
+FROM ({CUSTOMER_ADDRESS_ENRICH_SQL}) e JOIN p ON p.seq = e.seq AND rn = 1 LEFT JOIN a ON now_key = e.key
+WHERE e.address_name IS DISTINCT FROM now_name OR e.address_id IS DISTINCT FROM now_id
+"""

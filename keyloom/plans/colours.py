@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import lowercase_text, split_field
@@ -27,13 +27,14 @@ LINES = "colour_lines"
 ALLOWED_COLOURS = ("red", "green", "blue")
 
 
-def valid_choices(lines: DataFrame) -> DataFrame:
-    """(seq, user_name, colour) for each valid choice."""
+def valid_choices(lines: DataFrame, *others: Column) -> DataFrame:
+    """(seq, user_name, colour) and ``others`` for each valid choice."""
     line = F.col("value")
     parsed = lines.where(line.isNotNull() & line.contains(",")).select(
         "seq",
         lowercase_text(split_field(line, 0)).alias("user_name"),
         lowercase_text(split_field(line, 1)).alias("colour"),
+        *others,
     )
     return parsed.where(F.col("colour").isin(*ALLOWED_COLOURS))
 
@@ -87,6 +88,31 @@ def favourite_colour_changelog(spark: SparkSession, source_dir: str,
     return running_group_counts(deltas, "colour", piece_rows=piece_rows)
 
 
+def colour_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(day, colour, users): users per favourite colour at the end of every UTC day, from the first to the last with a valid choice.
+
+    A user's choices are first reduced to the latest of each day, so an active user brings one row a day."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("log_time") / 86_400_000_000).cast("int")).alias("day")
+    choices = valid_choices(read_table(spark, source_dir, LINES), day)
+    daily = choices.groupBy("user_name", "day").agg(F.max(F.struct("seq", "colour")).alias("last"))
+    days = Window.partitionBy("user_name").orderBy("day")
+    moves = daily.select("day", F.max("last").over(days.rowsBetween(Window.unboundedPreceding, 0))["colour"].alias("new"),
+                         F.max("last").over(days.rowsBetween(Window.unboundedPreceding, -1))["colour"].alias("old"))
+    changes = moves.where(~F.col("new").eqNullSafe(F.col("old"))).select("day", F.inline(F.array(
+        F.struct(F.col("new").alias("colour"), F.lit(1).alias("change")), F.struct(F.col("old").alias("colour"), F.lit(-1).alias("change"))))).groupBy("day", "colour").sum("change")
+    calendar = (choices.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+                .select(F.explode(F.sequence("first", "last")).alias("day"))
+                .select("day", F.explode(F.array(*map(F.lit, ALLOWED_COLOURS))).alias("colour")))
+    so_far = F.sum(F.coalesce(F.col("sum(change)"), F.lit(0))).over(Window.partitionBy("colour").orderBy("day"))
+    return calendar.join(changes, ["day", "colour"], "left").select("day", "colour", so_far.alias("users"))
+
+
+def run_colour_trend(spark: SparkSession, source_dir: str, output_dir: str) -> str:
+    path = os.path.join(output_dir, "colour_trend")
+    write_table(colour_trend(spark, source_dir), path)
+    return path
+
+
 def run_favourite_colour(spark: SparkSession, source_dir: str, output_dir: str) -> str:
     """Write ``output_dir/favourite_colour`` from ``source_dir/colour_lines``."""
     path = os.path.join(output_dir, "favourite_colour")
@@ -141,3 +167,12 @@ SELECT seq, step, colour,
                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
 FROM ({COLOUR_COUNT_DELTAS_SQL})
 """
+
+# Reference result of colour_trend in DuckDB: every day's table of choices is built anew.
+COLOUR_TREND_SQL = f"""
+WITH c AS (SELECT v.*, CAST(timezone('UTC', l.log_time) AS DATE) AS day FROM ({VALID_COLOUR_CHOICES_SQL}) v JOIN colour_lines l USING (seq)),
+d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM c),
+u AS (SELECT d.day, user_name, arg_max(colour, seq) AS colour FROM d JOIN c ON c.day <= d.day GROUP BY ALL)
+SELECT d.day, k.colour, count(u.user_name)::BIGINT AS users
+FROM d CROSS JOIN (SELECT unnest(['red', 'green', 'blue']) AS colour) k LEFT JOIN u ON u.day = d.day AND u.colour = k.colour GROUP BY ALL
+"""

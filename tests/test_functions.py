@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.functions.binary import decode_int64, encode_int64
-from keyloom.functions.json import field_int, field_text, parse_object
+from keyloom.functions.json import field_int, field_text, parse_object, with_object
 from keyloom.functions.text import lowercase_text, split_field, tokenize_words
 from keyloom.functions.time import format_instant, parse_instant_millis
 
@@ -117,3 +117,17 @@ def test_int64_codec(spark, hexbytes, value):
     if value is not None:
         back = df.select(F.hex(encode_int64(decode_int64(F.col("b"))))).first()[0]
         assert back == hexbytes
+
+
+@pytest.mark.parametrize("text, order", [
+    ('{"order":3.90}', "3.90"), ('{"order":1e2}', "1e2"), ('{"order": 1.0}', "1.0"), ('{"order":-0}', "-0"), ('{"order":7}', "7"),
+    ('{"x":{"order":2.0},"order":2.00}', "2.00"), ('{"order":"3.90"}', "3.90"), ('{"order":true}', "true"), ('{"order":1,"order":2}', "2"),
+    ('{"order":1}] {}', None), ('{"order":1},"end",{"a":1}', None), ('{"order":1} x', None)])
+def test_numbers_as_written_in_strict_objects(spark, text, order):
+    rows = with_object(spark.createDataFrame([(text,)], "value string"))
+    assert rows.select(field_text(F.col("obj"), "order", F.col("value"))).first()[0] == order
+
+
+def test_an_instant_ends_with_its_zone(spark):
+    df = spark.createDataFrame([("2024-01-01T00:00:00Z",), ("2024-01-01T00:00:00Z\n",)], "t string")
+    assert [r[0] for r in df.select(parse_instant_millis(F.col("t"))).collect()] == [1704067200000, None]

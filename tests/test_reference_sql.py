@@ -58,6 +58,8 @@ CASES = [
     (bank.resent_balance_correction, bank.RESENT_BALANCE_CORRECTION_SQL),
     (addresses.customer_directory, addresses.CUSTOMER_DIRECTORY_SQL),
     (addresses.late_address_repair, addresses.LATE_ADDRESS_REPAIR_SQL),
+    (addresses.stale_address_refresh, addresses.STALE_ADDRESS_REFRESH_SQL),
+    (colours.colour_trend, colours.COLOUR_TREND_SQL),
     (logs.table_history, logs.TABLE_HISTORY_SQL),
     (logs.log_quality_report, logs.LOG_QUALITY_REPORT_SQL),
 ]

@@ -92,3 +92,10 @@ def test_quality_report_lists_empty_logs(spark, tmp_path):
     assert len(report) == 10 and all(report[name] == (0, 0, 0, 0, 0) for name in names)
     assert report["account_amounts"] == (2, 2, 1, 0, 1) and report["colour_lines"] == (3, 3, 3, 1, 1)
     assert report["bank_transactions"] == (3, 2, 1, 1, 1)
+
+
+def test_a_quantity_too_long_to_sum_is_set_apart(spark, tmp_path):
+    folder = write_logs(str(tmp_path / "logs"), purchase_records=[(1, "u", "qty=2;price=1.50"), (2, "u", "qty=99999999999999999999;price=1.00")],
+                        user_profiles=[(0, "u", "tier=gold;region=north")])
+    assert [r["units"] for r in purchases.sales_by_segment(spark, folder).collect()] == [2]
+    assert [r["seq"] for r in purchases.purchase_rejects(spark, folder).collect()] == [2]
