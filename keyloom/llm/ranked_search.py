@@ -2,9 +2,10 @@
 
 A document's score for a query is the inner product of two sparse vectors: the
 query's term weights and the document's damped term frequencies. Each task
-arranges its documents in ball trees: a node knows its documents' centroid and
-the radius of a ball around it that holds them all, so no document in it can
-score more than the query's product with the centroid plus its length times the radius.
+arranges its documents in ball trees: a node knows its documents' centroid, the radius of a ball around it
+that holds them all, and how far the ball's documents reach along each term. So no document in it can
+score more than the query's product with the centroid plus its length times the radius, nor
+more than the centroid plus those reaches gives. A query has few of all terms, which mostly makes the second bound the lower one.
 Nodes are visited in falling order of that bound, until it is below the worst of
 the results found so far. Bounds are rounded up by more than floating-point
 arithmetic can err. At the leaves scores are computed exactly, in integers.
@@ -31,7 +32,7 @@ from keyloom.llm.common import map_batches, read_table, stored, texts
 
 RESULTS = 10
 LEAF_ROWS = 256
-BLOCK_QUERIES = 10_000
+BLOCK_QUERIES = 2_000
 SLACK = 1e-10  # relative; sums of a million products in doubles err by less
 SPLITS = 64
 NO_ID = np.iinfo(np.int64).max
@@ -70,11 +71,13 @@ class BallTree:
         self.scale = scale
         self.centres: list[np.ndarray] = []
         self.radii: list[float] = []
+        self.reaches: list[np.ndarray] = []
         self.children: list[tuple[int, int] | None] = []
         self.leaves: list[Vectors | None] = []
         self._add(rows)
         self.centre_table = np.array(self.centres)
         self.radius_table = np.array(self.radii)
+        self.reach_table = np.array(self.reaches)
 
     def _add(self, rows: Vectors) -> int:
         node, count = len(self.centres), len(rows.ids)
@@ -85,6 +88,9 @@ class BallTree:
         distances = squares - 2 * scaled.dot(centre) + length
         self.centres.append(centre)
         self.radii.append(math.sqrt(max(0.0, distances.max()) + SLACK * (squares.max() + length)))
+        top = np.zeros(len(self.scale))
+        np.maximum.at(top, rows.places, scaled.values)
+        self.reaches.append(top - centre)
         self.children.append(None)
         self.leaves.append(rows if count <= LEAF_ROWS else None)
         if count > LEAF_ROWS:
@@ -102,8 +108,8 @@ class BallTree:
     def search(self, places: np.ndarray, weights: np.ndarray, best: list[tuple[int, int]], results: int) -> int:
         """Add the tree's best rows for a query to the heap ``best`` of (score, -id); the number of leaves scored."""
         query = weights / self.scale[places]
-        bounds = self.centre_table[:, places] @ query + math.sqrt(query @ query) * self.radius_table
-        bounds = bounds * (1 + SLACK) + 1
+        spread = np.minimum(math.sqrt(query @ query) * self.radius_table, self.reach_table[:, places] @ query)
+        bounds = (self.centre_table[:, places] @ query + spread) * (1 + SLACK) + 1
         dense = np.zeros(len(self.scale), np.int64)
         dense[places] = weights
         queue, scored = [(-bounds[0], 0)], 0
