@@ -72,14 +72,9 @@ def test_no_cross_or_nested_loop_joins(spark, sf001, query):
 
 
 def test_asof_join_shuffles_the_union_once(spark, sf001):
-    """One shuffle of all rows by (key, piece) feeds the scan; the only other
-    (key, piece) shuffle carries summaries of large keys, behind an inner join
-    with the large-key table; no sort-merge or range join."""
+    """Without busy keys one shuffle of all rows by key feeds the scan, and nothing is joined."""
     df = addresses.customer_address_enrich(spark, sf001)
     df.count()
     lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
-    by_piece = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(_k" in line and "_piece" in line]
-    assert len(by_piece) == 2
-    below_second = "\n".join(lines[by_piece[1]:])
-    assert "BroadcastHashJoin" in below_second and "Inner" in below_second
-    assert not any("SortMergeJoin" in line for line in lines)
+    assert len([line for line in lines if "Exchange hashpartitioning(_k" in line]) == 1
+    assert not any("Join" in line for line in lines)
