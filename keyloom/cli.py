@@ -54,15 +54,16 @@ BATCH_JOBS = {
 
 STREAM_JOBS = ("word_count", "word_count_changelog", "favourite_colour", "favourite_colour_changelog", "bank_balance_changelog", "bank_balance", "bank_balance_sum",
                "customer_address_enrich", "market_info_snapshot", "order_market_enrich",
-               "user_purchases_enrich", "land_bank_transactions", "bank_balance_log", "customer_address_log")
+               "user_purchases_enrich", "land_bank_transactions", "bank_balance_log", "customer_address_log", "word_count_log",
+               "favourite_colour_log", "amount_sum_log", "order_market_log", "user_purchase_log")
 
 
 def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str, files: int | None) -> None:
     def t(table: str) -> str:
         return table_path(src, table)
 
-    def log(table: str) -> DataFrame:
-        return read_log_stream(spark, t(table), max_files_per_trigger=files)
+    def log(table: str, binary_value: bool = False) -> DataFrame:
+        return read_log_stream(spark, t(table), binary_value, files)
 
     runs = {
         "word_count": lambda: jobs.run_word_count_stream(spark, t("text_lines"), out, checkpoint, files),
@@ -86,6 +87,13 @@ def _stream(name: str, spark: SparkSession, src: str, out: str, checkpoint: str,
             log("bank_transactions"), batch_folders(f"{out}/log"), batch_folders(f"{out}/rejects"), checkpoint),
         "customer_address_log": lambda: log_to_log.run_customer_address_log(
             log("customer_records"), log("address_changes"), batch_folders(out), checkpoint),
+        "word_count_log": lambda: log_to_log.run_word_count_log(log("text_lines"), batch_folders(out), checkpoint),
+        "favourite_colour_log": lambda: log_to_log.run_favourite_colour_log(log("colour_lines"), batch_folders(out), checkpoint),
+        "amount_sum_log": lambda: log_to_log.run_amount_sum_log(log("account_amounts", True), batch_folders(out), checkpoint),
+        "order_market_log": lambda: log_to_log.run_order_market_log(
+            log("market_orders"), log("market_info"), batch_folders(out), checkpoint),
+        "user_purchase_log": lambda: log_to_log.run_user_purchase_log(
+            log("purchase_records"), log("user_profiles"), batch_folders(f"{out}/left"), batch_folders(f"{out}/inner"), checkpoint),
     }
     if name not in runs:
         raise SystemExit(f"unknown streaming job {name}; try: {', '.join(sorted(runs))}")

@@ -13,7 +13,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyloom.functions.time import format_instant
 from keyloom.operators.custom import final_states, fold_states, readable_states
@@ -23,13 +22,11 @@ from keyloom.operators.tables import latest_records
 from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
 from keyloom.plans.amounts import decoded_amounts
 from keyloom.sources.logs import log_schema, read_log, table_path
-from keyloom.session import ship_package
-from keyloom.streaming import state as st
 from keyloom.streaming.runner import (
     BATCH_ID, batch_folders, file_system, fresh_dir, is_directory, read_batches, read_log_stream, read_upserts,
     run_until_caught_up,
 )
-from keyloom.streaming.tables import CurrentTable, continued_totals
+from keyloom.streaming.tables import CurrentTable, TableHistory, continued_totals
 
 Writer = Callable[[DataFrame, int], None]
 ALL = 2**63 - 1  # a mark that no arrival number passes
@@ -46,10 +43,13 @@ def run_word_count_stream(spark: SparkSession, lines_path: str, output: str, che
                           max_files_per_trigger: int | None = None) -> None:
     """Keep word counts in checkpointed state; each micro-batch writes the
     changed words' new counts to ``output/batch_id=N``."""
-    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
+    count_new_words(read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger), batch_folders(output), checkpoint)
+
+
+def count_new_words(lines: DataFrame, write: Writer, checkpoint: str) -> None:
+    """Give ``write`` the changed words' new counts (word, count) after every batch of a stream of lines."""
     counts = words.count_words(lines)
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_folders(output)),
-                        checkpoint, "word_count")
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, "word_count")
 
 
 def word_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,15 +88,14 @@ def word_count_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- bank balance ---------------------------------------------------------
 
-def _each_record_once(spark: SparkSession, path: str, checkpoint: str, binary_value: bool,
-                      max_files_per_trigger: int | None) -> DataFrame:
-    """The log at ``path`` as a stream in which no record comes twice.
+def each_record_once(log: DataFrame, checkpoint: str) -> DataFrame:
+    """A log stream in which no record comes twice.
 
     New records are landed first, beside ``checkpoint``. Copies are recognised
     there by looking them up, so a record that arrives after later ones still counts."""
     landed = f"{checkpoint}-landed"
-    land_log(spark, path, f"{landed}/log", f"{landed}/progress", binary_value, max_files_per_trigger)
-    return read_log_stream(spark, f"{landed}/log", binary_value)
+    land_stream(log, f"{landed}/log", f"{landed}/progress")
+    return read_log_stream(log.sparkSession, f"{landed}/log", isinstance(log.schema["value"].dataType, T.BinaryType))
 
 
 def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output: str, checkpoint: str,
@@ -105,7 +104,7 @@ def run_bank_balance_stream(spark: SparkSession, transactions_path: str, output:
 
     Rows go to ``output/changelog``, unreadable records to ``output/rejects``, one folder per batch. Each
     account's totals so far are kept beside the checkpoint."""
-    log = _each_record_once(spark, transactions_path, checkpoint, False, max_files_per_trigger)
+    log = each_record_once(read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger), checkpoint)
     fold_balances(log, batch_folders(f"{output}/changelog"), batch_folders(f"{output}/rejects"), f"{checkpoint}/totals",
                   f"{checkpoint}/changelog")
 
@@ -142,7 +141,7 @@ def run_bank_balance_resume(spark: SparkSession, transactions_path: str, output:
     """The per-account balance table under the stable query name
     ``bank_balance`` and ``checkpoint``: each run reads only new input, and changed
     accounts' rows replace the earlier ones in the table at ``output``."""
-    log = _each_record_once(spark, transactions_path, checkpoint, False, max_files_per_trigger)
+    log = each_record_once(read_log_stream(spark, transactions_path, max_files_per_trigger=max_files_per_trigger), checkpoint)
     accepted = bank.classify(keyed(log)).where(F.col("reason").isNull())
     totals = accepted.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("ms").alias("ms"))
     table = CurrentTable(spark, output, "key")
@@ -198,14 +197,18 @@ def balance_state_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_bank_balance_sum_stream(spark: SparkSession, amounts_path: str, output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> None:
     """Running sum per account after every counted amount, exactly once, one folder per batch."""
-    log = _each_record_once(spark, amounts_path, checkpoint, True, max_files_per_trigger)
-    totals, write = CurrentTable(spark, f"{checkpoint}-totals", "key"), batch_folders(f"{output}/changelog")
+    fold_amounts(read_log_stream(spark, amounts_path, True, max_files_per_trigger), batch_folders(f"{output}/changelog"), checkpoint)
+
+
+def fold_amounts(log: DataFrame, write: Writer, checkpoint: str) -> None:
+    """Give ``write`` (seq, key, balance) after every counted amount of a stream of 8-byte amounts."""
+    totals = CurrentTable(log.sparkSession, f"{checkpoint}-totals", "key")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         after = continued_totals(decoded_amounts(keyed(batch)), "key", ["seq"], totals, batch_id, sums={"balance": "amount"})
         write(after.select("seq", "key", "balance"), batch_id)
 
-    run_until_caught_up(log.writeStream.foreachBatch(fold), checkpoint, "bank_balance_sum")
+    run_until_caught_up(each_record_once(log, checkpoint).writeStream.foreachBatch(fold), checkpoint, "bank_balance_sum")
 
 
 def bank_balance_sum_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,17 +222,36 @@ def bank_balance_sum_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_favourite_colour_stream(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> None:
-    """Users per current colour. Each user's colour is keyed state; a change
-    emits -1 for the old colour and +1 for the new, and the per-colour sums
-    of those deltas are written as upserts per micro-batch."""
-    ship_package(spark)
-    lines = read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger)
-    deltas = (colours.valid_choices(lines).groupBy("user_name")
-              .applyInPandasWithState(st.colour_moves, st.DELTA_ROWS, st.COLOUR_STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    counts = deltas.groupBy("colour").agg(F.sum("delta").alias("count"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_folders(output)),
-                        checkpoint, "favourite_colour")
+    """Users per current colour: each micro-batch writes the new counts of its colours to ``output/batch_id=N``."""
+    count_colours(read_log_stream(spark, lines_path, max_files_per_trigger=max_files_per_trigger), batch_folders(output), checkpoint)
+
+
+def count_colours(lines: DataFrame, write: Writer, checkpoint: str) -> None:
+    """Give ``write`` (colour, count) for every colour that a batch of a stream of choices names or takes users from.
+
+    Each user's current choice and each colour's count are tables kept beside the checkpoint. Within a batch only a
+    user's last choice moves them, so a busy user is one row. A choice that arrives after a later one of its user has no effect."""
+    chosen = CurrentTable(lines.sparkSession, f"{checkpoint}/choices", "user_name")
+    counts = CurrentTable(lines.sparkSession, f"{checkpoint}/counts", "colour")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        choices, saved, totals = colours.valid_choices(batch), chosen.read(batch_id), counts.read(batch_id)
+        moved = colours.choice_table(choices).withColumn("old", F.lit(None).cast("string"))
+        if saved is not None:
+            last = saved.select("user_name", F.col("colour").alias("old"), F.col("seq").alias("last"))
+            moved = moved.drop("old").join(last, "user_name", "left").where(F.col("last").isNull() | (F.col("seq") > F.col("last")))
+        # A colour that was chosen only in passing is listed too.
+        changes = (moved.select("colour", F.lit(1).alias("users")).union(choices.select("colour", F.lit(0)))
+                   .union(moved.where("old is not null").select("old", F.lit(-1))))
+        after = changes.groupBy("colour").agg(F.sum("users").alias("count"))
+        if totals is not None:
+            before = totals.select("colour", F.col("count").alias("before"))
+            after = after.join(before, "colour", "left").select("colour", (F.col("count") + F.coalesce("before", F.lit(0))).alias("count"))
+        write(after, batch_id)
+        counts.merge(after, batch_id)
+        chosen.merge(moved.select("user_name", "colour", "seq"), batch_id)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(count), f"{checkpoint}/counting", "favourite_colour")
 
 
 def run_favourite_colour_changelog_stream(spark: SparkSession, lines_path: str, output: str,
@@ -293,16 +315,18 @@ def enrich_when_known(customers: DataFrame, changes: DataFrame, write: Writer, w
     is the arrival number up to which all address changes have been delivered. Without it the log counts as
     complete as soon as it holds anything. Waiting records are tried again in every run, so whichever log is ahead,
     and however both are cut, each customer gets the address its key held just before it. Pass :data:`ALL` if
-    the address log ends here, even an empty one."""
+    the address log ends here, even an empty one.
+
+    A batch reads the address table as it stood near its first customer, and the changes since."""
     spark = customers.sparkSession
     land_stream(customers, f"{work}/customers", f"{work}/landing-customers")
     land_stream(changes, f"{work}/addresses", f"{work}/landing-addresses")
     for name in ("customers", "addresses"):  # neither exists if nothing has arrived yet
         fs, folder = file_system(spark, f"{work}/{name}")
         fs.mkdirs(folder)
-    known = read_log(spark, f"{work}/addresses")
+    history = TableHistory(spark, f"{work}/addresses", f"{work}/history")
     if complete_to is None:
-        complete_to = ALL if known.limit(1).count() else -1
+        complete_to = ALL if read_log(spark, f"{work}/addresses").limit(1).count() else -1
     # The mark travels with the records, so every run has a batch and a replayed batch has its mark again.
     spark.range(1).select(F.lit(complete_to).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("key"),
                           F.lit(None).cast("string").alias("value"), F.current_timestamp().alias("log_time")
@@ -316,7 +340,10 @@ def enrich_when_known(customers: DataFrame, changes: DataFrame, write: Writer, w
         if batch_id:
             pending = pending.union(read_log(spark, f"{work}/waiting/{BATCH_ID}={batch_id - 1}"))
         ready = F.col("seq") <= F.lit(-1 if mark is None else mark)
-        write(addresses.enrich_customers(pending.where(ready), known), batch_id)
+        first, last = pending.where(ready).agg(F.min("seq"), F.max("seq")).first()
+        if first is not None:
+            history.keep(first)
+        write(addresses.enrich_customers(pending.where(ready), history.between(first or 0, last or 0)), batch_id)
         pending.where(~ready).write.mode("overwrite").parquet(f"{work}/waiting/{BATCH_ID}={batch_id}")
 
     run_until_caught_up(customers.union(marks).writeStream.foreachBatch(enrich), f"{work}/enriching", "customer_address_enrich")
@@ -365,18 +392,24 @@ def market_info_snapshot_stream(spark: SparkSession, source_dir: str) -> DataFra
     return read_market_table(spark, f"{work}/out")
 
 
-def _current_rows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
-    """The table of the changelog at ``path`` with all that has arrived; only new records are read."""
-    table = keep_current(read_log_stream(spark, path), f"{checkpoint}-table", f"{checkpoint}-merging").read()
-    return spark.createDataFrame([], log_schema()) if table is None else table
+def _current_rows(changes: DataFrame, checkpoint: str) -> DataFrame:
+    """The table of a changelog stream with all that has arrived; only new records are read."""
+    table = keep_current(changes, f"{checkpoint}-table", f"{checkpoint}-merging").read()
+    return changes.sparkSession.createDataFrame([], log_schema()) if table is None else table
 
 
 def run_order_market_enrich_stream(spark: SparkSession, orders_path: str, market_path: str,
                                    output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Enrich new orders with the market table as it is when the run starts. The table is kept beside the
+    """Enrich new orders, one folder per batch under ``output``; see :func:`enrich_new_orders`."""
+    enrich_new_orders(read_log_stream(spark, orders_path, max_files_per_trigger=max_files_per_trigger),
+                      read_log_stream(spark, market_path), batch_folders(output), checkpoint)
+
+
+def enrich_new_orders(orders: DataFrame, changes: DataFrame, write: Writer, checkpoint: str) -> None:
+    """Give ``write`` new orders with the market table as it is when the run starts. The table is kept beside the
     checkpoint. Orders are landed first, so one that is delivered again isn't written again."""
-    table = _current_rows(spark, market_path, checkpoint)
-    orders, write = _each_record_once(spark, orders_path, checkpoint, False, max_files_per_trigger), batch_folders(output)
+    table = _current_rows(changes, checkpoint)
+    orders = each_record_once(orders, checkpoint)
     run_until_caught_up(orders.writeStream.foreachBatch(lambda batch, batch_id: write(markets.enrich_orders(batch, table, "inner"), batch_id)),
                         checkpoint, "order_market_enrich")
 
@@ -392,17 +425,20 @@ def order_market_enrich_stream(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_user_purchases_enrich_stream(spark: SparkSession, purchases_path: str, profiles_path: str,
                                      output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Join new purchases to the profile table as it is when the run starts, and
-    write the left output to ``output/left`` and the inner one to ``output/inner``."""
-    table = _current_rows(spark, profiles_path, checkpoint)
-    stream = read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
+    """Join new purchases to their profiles; the left output goes to ``output/left`` and the inner one to ``output/inner``."""
+    enrich_new_purchases(read_log_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger),
+                         read_log_stream(spark, profiles_path), batch_folders(f"{output}/left"), batch_folders(f"{output}/inner"), checkpoint)
+
+
+def enrich_new_purchases(stream: DataFrame, changes: DataFrame, write_left: Writer, write_inner: Writer, checkpoint: str) -> None:
+    """Join new purchases to the profile table as it is when the run starts. ``write_left`` gets all of them,
+    ``write_inner`` those with a profile."""
+    table = _current_rows(changes, checkpoint)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        left = purchases.enrich_purchases(batch, table, "left")
-        left = left.persist()
-        left.write.mode("overwrite").parquet(os.path.join(output, "left", f"{BATCH_ID}={batch_id}"))
-        left.where(F.col("profile").isNotNull()).write.mode("overwrite").parquet(
-            os.path.join(output, "inner", f"{BATCH_ID}={batch_id}"))
+        left = purchases.enrich_purchases(batch, table, "left").persist()
+        write_left(left, batch_id)
+        write_inner(left.where(F.col("profile").isNotNull()), batch_id)
         left.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(enrich), checkpoint, "user_purchases_enrich")

@@ -9,10 +9,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from keyloom.plans import addresses, bank
+from keyloom.functions.binary import decode_int64
+from keyloom.operators.tables import latest_records
+from keyloom.plans import addresses, amounts, bank, colours, markets, purchases, words
+from keyloom.sources.logs import read_log
+from keyloom.streaming import log_to_log
 from keyloom.streaming.log_to_log import run_balance_log, run_customer_address_log
 from keyloom.streaming.runner import batch_folders, read_log_stream
-from tests.conftest import rows_of
+from keyloom.streaming.tables import TableHistory, complete_names
+from tests.conftest import log_table, rows_of
 
 
 def cut(source: str, folder: str, parts: int) -> list[str]:
@@ -78,3 +83,77 @@ def test_customers_wait_for_their_address(spark, data_root, tmp_path, late):
                                  batch_folders(str(tmp_path / "out")), str(tmp_path / "work"), complete_to)
     got = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(got, "seq", "key", "value") == rows_of(addresses.customer_address_enrich_json(spark, source))
+
+
+def run_in_two(tmp_path, source: str, table: str, run) -> None:
+    """``run`` a job over the first half of a log's files, then over the other half and a file that is delivered again."""
+    files = cut(os.path.join(source, f"{table}.parquet"), str(tmp_path / "all"), 4)
+    os.makedirs(tmp_path / "log")
+    for given in (files[:2], files[2:] + files[:1]):
+        for i, path in enumerate(given):
+            shutil.copy(path, tmp_path / "log" / f"{len(given)}-{i}-{os.path.basename(path)}")
+        run(str(tmp_path / "log"), str(tmp_path / "work"))
+
+
+@pytest.mark.parametrize("table, job, key, batch", [("text_lines", log_to_log.run_word_count_log, "word", words.word_count),
+                                                    ("colour_lines", log_to_log.run_favourite_colour_log, "colour", colours.favourite_colour)])
+def test_counts_sent_last_are_the_batch_counts(spark, data_root, tmp_path, table, job, key, batch):
+    source = os.path.join(data_root, "sf0.001")
+    run_in_two(tmp_path, source, table,
+               lambda log, work: job(read_log_stream(spark, log), batch_folders(str(tmp_path / "out")), work))
+    sent = latest_records(spark.read.parquet(str(tmp_path / "out")), "key", "batch_id", ["value"])
+    assert rows_of(sent.select("key", decode_int64(sent["value"]).alias("n"))) == rows_of(batch(spark, source), key, "count")
+
+
+def test_sums_are_sent_after_every_amount(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    run_in_two(tmp_path, source, "account_amounts", lambda log, work: log_to_log.run_amount_sum_log(
+        read_log_stream(spark, log, binary_value=True), batch_folders(str(tmp_path / "out")), work))
+    sent = spark.read.parquet(str(tmp_path / "out"))
+    assert (rows_of(sent.select("seq", "key", decode_int64(sent["value"]).alias("n")))
+            == rows_of(amounts.bank_balance_sum_changelog(spark, source), "seq", "key", "balance"))
+
+
+def test_orders_and_purchases_are_sent_with_the_current_tables(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+
+    def table(name):
+        return read_log_stream(spark, os.path.join(source, f"{name}.parquet"))
+
+    run_in_two(tmp_path / "orders", source, "market_orders", lambda log, work: log_to_log.run_order_market_log(
+        read_log_stream(spark, log), table("market_info"), batch_folders(str(tmp_path / "sent")), work))
+    assert rows_of(spark.read.parquet(str(tmp_path / "sent")), "seq", "key", "value") == rows_of(markets.order_market_enrich_json(spark, source))
+    run_in_two(tmp_path / "purchases", source, "purchase_records", lambda log, work: log_to_log.run_user_purchase_log(
+        read_log_stream(spark, log), table("user_profiles"), batch_folders(str(tmp_path / "left")), batch_folders(str(tmp_path / "inner")), work))
+    for name, batch in (("left", purchases.user_purchases_enrich_left), ("inner", purchases.user_purchases_enrich_inner)):
+        sent = spark.read.parquet(str(tmp_path / name)).selectExpr("seq", "key", "from_json(value, 'purchase string, profile string') v")
+        assert rows_of(sent.select("seq", "key", "v.*")) == rows_of(batch(spark, source).distinct())
+
+
+def test_history_gives_what_the_whole_log_gives(spark, tmp_path):
+    """Joins in time start from a base; changes that arrive late, and customers that do, still count."""
+    def land(batch_id, rows):
+        os.makedirs(tmp_path / "log" / f"batch_id={batch_id}")
+        pq.write_table(log_table(rows), tmp_path / "log" / f"batch_id={batch_id}" / "0.parquet")
+
+    def held(first, last):
+        rows = history.between(first, last).collect()
+        return {at: {k: max((r.seq, r.value) for r in rows if r.key == k and r.seq < at)[1]
+                     for k in {r.key for r in rows if r.seq < at}} for at in range(first, last + 1)}
+
+    history = TableHistory(spark, str(tmp_path / "log"), str(tmp_path / "history"))
+    land(0, [(1, "a", "old"), (3, "a", "new"), (5, "b", "kept"), (7, "b", None), (20, "a", "newer")])
+    history.keep(10)
+    assert len(complete_names(spark, str(tmp_path / "history"))) == 1
+    assert sorted(r.seq for r in history.between(10, 15).collect()) == [3, 7]
+    assert held(10, 21)[21] == {"a": "newer", "b": None}
+    assert held(2, 4) == {2: {"a": "old"}, 3: {"a": "old"}, 4: {"a": "new"}}
+    land(1, [(4, "a", "late"), (6, "c", "late too")])
+    assert held(10, 10)[10] == {"a": "late", "b": None, "c": "late too"}
+    history.keep(11)  # two records since the last base, which has two: not yet worth a new one
+    assert len(complete_names(spark, str(tmp_path / "history"))) == 1
+    land(2, [(9, "b", "back")])
+    history.keep(12)
+    assert len(complete_names(spark, str(tmp_path / "history"))) == 2
+    assert held(12, 12)[12] == {"a": "late", "b": "back", "c": "late too"}
+    assert read_log(spark, str(tmp_path / "log")).count() == 8
