@@ -200,6 +200,34 @@ def test_document_scores_match_word_counts(spark, model):
     assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows.values())
 
 
+@pytest.mark.parametrize("head", [3, 100_000])
+def test_document_scores_match_a_plain_sum_over_languages(spark, model, head):
+    """Twelve made-up languages, one of them without a name, with words of their own and shared ones."""
+    chooser = random.Random(4)
+    vocabularies = {lang: [f"{lang or 'x'}word{i}" for i in range(6)] + ["and", "42", "etc"] for lang in [None, *"abcdefghijk"]}
+    rows = [(n, " ".join(chooser.choices(vocabularies[lang], k=n % 9)), "s", lang, "n")
+            for n, lang in enumerate(chooser.choices(list(vocabularies), k=90))] + [(90, "new and " * 400, "s", "b", "n")]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("train", F.col("doc_id") % 4 != 2)
+    got = {r["doc_id"]: r["score"] for r in lattice_lm.score_documents(docs, model, head).collect()}
+
+    seen, ends = defaultdict(Counter), Counter()
+    for n, text, _, lang, _ in rows:
+        if n % 4 != 2:
+            seen[lang].update([*text.encode().split(), b"\n"])
+            ends[lang] += 1
+    every = sum(seen.values(), Counter())
+    total, unseen = every.total(), sum(n == 1 for n in every.values()) or 1
+    names, logs = lattice_lm.vocabulary(model)
+    uses = lattice_lm.Lattice(names, logs).expected(list(every), np.array(list(every.values())))[:len(names)] + 0.01
+    lattice = lattice_lm.Lattice(names, np.log(uses / uses.sum()))
+    for n, text, _, _, _ in rows:
+        words = [*text.encode().split(), b"\n"]
+        pieces_of = unseen / total * np.exp(lattice.forward(words))
+        by_language = [np.log(ends[lang] / ends.total()) + sum(np.log((1 - unseen / total) * (
+            0.95 * found[w] / found.total() + 0.05 * every[w] / total) + p) for w, p in zip(words, pieces_of)) for lang, found in seen.items()]
+        assert np.isclose(got[n], np.logaddexp.reduce(by_language) / np.log(10)), n
+
+
 def test_long_unseen_words_cost_by_their_length(spark, model):
     rows = [(0, "some words to learn from", "s", "en", "n")] + [(n, "\u16a0" * n, "s", "en", "n") for n in (20, 40, 400)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("train", F.col("doc_id") == 0)
