@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.common import map_batches, part_of, read_table, stored, texts
 
 VOCABULARY = "piece_bpe_32k.model"
-HEAD = 100_000
+HEAD = 200_000
 CHUNK = 20_000
 MARK = "▁"
 END = b"\n"  # stands for the end of a text; no word holds white space
