@@ -97,6 +97,24 @@ def test_mix_stays_within_one_block_of_every_weight(spark):
     assert mixing.mix_sources(odd_docs(spark)).count() == 7 and mixing.mix_sources(odd_docs(spark).limit(0)).count() == 0
 
 
+def test_mix_follows_one_rule_at_any_size(spark):
+    """Every block keeps its window, also after sources run out, and neither many rows nor many sources change the rule."""
+    generator = random.Random(6)
+    for _ in range(60):
+        blocks = [generator.choice([1, 2, 5, 50, 300]) for _ in range(generator.randrange(1, 12))]
+        schedule, total = mixing.FairSchedule(blocks, [generator.random() ** 6 + 1e-6 for _ in blocks]), sum(blocks)
+        whole = list(schedule.slots())
+        assert [slot for _, _, slot in whole] == list(range(total)) and len({row[:2] for row in whole}) == total
+        assert all(schedule.served(i, n)[0] <= slot < schedule.served(i, n + 1)[1] for i, n, slot in whole)
+
+    found = mixing.block_slots(spark, [40, 3, 17], [5.0, 1.0, 2.0], stretch=8).collect()
+    assert sorted(tuple(r) for r in found) == sorted(mixing.FairSchedule([40, 3, 17], [5.0, 1.0, 2.0]).slots())
+    docs = spark.range(1_060_000).selectExpr("id AS doc_id", "IF(id < 66000, id, -1) AS source")
+    found = mixing.mix_sources(docs, block_rows=1).groupBy("source").agg({"mix_block": "max"}).toDF("source", "last").groupBy("last").count()
+    # Each small source has a block of its own, and all blocks have one row, as asked for.
+    assert {tuple(r) for r in found.collect()} == {(0, 66_000), (993_999, 1)}
+
+
 def test_lines_on_many_sites_stay_once(spark):
     shared, near = "Subscribe to our letter today", "Only two sites say so here"
     rows = [(i, f"own text number {i} of this page\n{shared}\nshort\n" + (near if i < 2 else f"last line of page {i}"),
