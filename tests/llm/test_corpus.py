@@ -115,6 +115,14 @@ def test_mix_follows_one_rule_at_any_size(spark):
     assert {tuple(r) for r in found.collect()} == {(0, 66_000), (993_999, 1)}
 
 
+def test_corpus_of_very_many_sources_is_mixed_source_by_source(spark):
+    import corpus_pipeline
+
+    docs = spark.range(66_000).selectExpr("id AS doc_id", "65999 - id AS source")
+    order = [r["source"] for r in corpus_pipeline.mixed_sources(spark, docs, "").select("source").collect()]
+    assert order == list(range(66_000))  # equal sources of one block each come in their own order
+
+
 def test_lines_on_many_sites_stay_once(spark):
     shared, near = "Subscribe to our letter today", "Only two sites say so here"
     rows = [(i, f"own text number {i} of this page\n{shared}\nshort\n" + (near if i < 2 else f"last line of page {i}"),
