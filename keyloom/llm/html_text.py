@@ -5,7 +5,8 @@ item, ...) becomes a line. Text lengths are summed over sliding windows of
 lines. Where a sum rises from zero the text surges, where it falls back to
 zero it dives; the lines between are kept. Lines of links only count as empty.
 Lines inside elements whose tag, role, class or id names page furniture are cut.
-If the page marks its article, that mark decides instead of the sums.
+If the page marks its article, the lengths of its lines are those of their whole texts, links
+included, and all other lines count as empty: the sums then surge where the article begins.
 """
 
 from __future__ import annotations
@@ -132,17 +133,17 @@ def main_text(html: str) -> str:
 
     Furniture is cut first, so it doesn't part the text around it. Of the rest no text is
     dropped, however short; only runs of links before, after or beside the
-    article are. A marked article is kept with all its links. A page
+    article are. In a marked article links count as text, outside it nothing does. A page
     without article text gives an empty string."""
     lines = [(text, plain, article) for text, plain, furniture, article in page_lines(html) if not furniture]
-    if mark := max((article for _, _, article in lines), default=0):
-        return "\n\n".join(text for text, _, article in lines if article == mark)
     if not lines:
         return ""
-    lengths = np.array([plain for _, plain, _ in lines])
+    mark = max(article for _, _, article in lines)
+    lengths = np.array([plain if not mark else len(text) if article == mark else 0 for text, plain, article in lines])
     if not lengths.any():
         lengths = np.array([len(text) for text, _, _ in lines])
-    return "\n\n".join(text for (text, _, _), kept in zip(lines, text_blocks(lengths)) if kept)
+    # Lines between two marked articles belong to neither.
+    return "\n\n".join(text for (text, _, article), kept in zip(lines, text_blocks(lengths)) if kept and article == mark)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

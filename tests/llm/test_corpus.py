@@ -291,6 +291,14 @@ def test_article_text():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_surges_and_dives_choose_the_text_of_marked_pages_too(monkeypatch):
+    page = "<p>Before</p>" * 4 + "<article><h1><a href=/t>Title</a></h1><p>Text.</p></article>" + "<p>Between</p>" * 4 + "<article><p>More</p></article><p>After</p>"
+    seen, choose = [], html_text.text_blocks
+    monkeypatch.setattr(html_text, "text_blocks", lambda lengths: seen.append(lengths.tolist()) or choose(lengths))
+    assert html_text.main_text(page) == "Title\n\nText.\n\nMore"
+    assert seen == [[0] * 4 + [5, 5] + [0] * 4 + [4, 0]]
+
+
 @pytest.mark.parametrize("page, text", [
     ('<div class="layout has-sidebar"><article><p>Hello there</p></article></div>', "Hello there"),
     ('<!-- <script src=x> --><article><p>Hello</p></article>', "Hello"),
