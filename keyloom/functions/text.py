@@ -28,7 +28,8 @@ def tokenize_words(text: Column, keep_empty: bool = True) -> Column:
     if not keep_empty:
         return words
     leading_empty = (text == F.lit("")) | (
-        (F.size(words) > 0) & ~text.rlike("^" + WORD_CLASS)
+        # Not by the size of ``words``, for which the line would be cut twice.
+        text.rlike(WORD_CLASS) & ~text.rlike("^" + WORD_CLASS)
     )
     return F.when(leading_empty, F.concat(F.array(F.lit("")), words)).otherwise(words)
 

@@ -6,10 +6,12 @@ with a brute-force pandas computation over the same rows."""
 from __future__ import annotations
 
 import random
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from keyloom.operators import scan
 from keyloom.operators.joins import asof_join
 from keyloom.operators.scan import last_before, running_totals, with_pieces
 from keyloom.operators.tables import group_deltas
@@ -118,3 +120,16 @@ def test_a_burst_is_cut_into_even_pieces(spark):
     hot = sizes[sizes["key"] == "hot"]
     assert len(hot) >= 15 and hot["_large"].all() and hot["count"].max() < 2 * hot["count"].mean()
     assert sizes.loc[sizes["key"] == "quiet", "_piece"].tolist() == [0]
+
+
+def test_pieces_of_a_busy_key_are_scanned_by_different_tasks(spark, monkeypatch):
+    """The rows go to the windows by key and piece, in more tasks the more rows there are."""
+    df = spark.range(9000).selectExpr("IF(id % 3 > 0, 'busy', 'k' || id % 50) AS key", "id AS seq", "struct(id) AS v")
+    for task_rows, tasks in ((10_000, 8), (100, 90)):
+        monkeypatch.setattr(scan, "TASK_ROWS", task_rows)
+        for out in (running_totals(df, "key", ["seq"], counts=["n"], piece_rows=1000), last_before(df, "key", ["seq"], "v", "b", piece_rows=1000)):
+            plan = out._jdf.queryExecution().executedPlan().toString()
+            assert re.search(rf"Window .*\n.* Sort .*\n.* Exchange hashpartitioning\(key#\d+, _piece#\d+, {tasks}\)", plan), plan
+            assert out.count() == 9000
+    found = running_totals(df, "key", ["seq"], counts=["n"], piece_rows=1000).where("key = 'busy'").orderBy("seq")
+    assert [r["n"] for r in found.collect()] == list(range(1, 6001))
