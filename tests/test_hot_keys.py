@@ -16,6 +16,7 @@ from keyloom.operators.joins import asof_join
 from keyloom.operators.scan import last_before, running_totals, with_pieces
 from keyloom.operators.tables import group_deltas
 from keyloom.plans import bank, colours, words
+from keyloom.streaming.tables import CurrentTable, continued_totals
 
 
 def _skewed_rows(n: int, seed: int = 7):
@@ -133,3 +134,14 @@ def test_pieces_of_a_busy_key_are_scanned_by_different_tasks(spark, monkeypatch)
             assert out.count() == 9000
     found = running_totals(df, "key", ["seq"], counts=["n"], piece_rows=1000).where("key = 'busy'").orderBy("seq")
     assert [r["n"] for r in found.collect()] == list(range(1, 6001))
+
+
+def test_busy_keys_of_a_stream_are_scanned_by_different_tasks(spark, tmp_path):
+    df = spark.range(9000).selectExpr("IF(id % 3 > 0, 'busy', 'k' || id % 50) AS key", "id AS seq")
+    totals = CurrentTable(spark, str(tmp_path), "key")
+    for batch in (0, 1):
+        after = continued_totals(df, "key", ["seq"], totals, batch, counts=["n"], piece_rows=1000)
+        plan = after._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"Window .*\n.* Sort .*\n.* Exchange hashpartitioning\(key#\d+, _piece#\d+, ", plan), plan
+        found = after.where("key = 'busy'").orderBy("seq").collect()
+        assert [r["n"] for r in found] == list(range(6000 * batch + 1, 6000 * batch + 6001))
