@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -145,3 +146,24 @@ def test_busy_keys_of_a_stream_are_scanned_by_different_tasks(spark, tmp_path):
         assert re.search(r"Window .*\n.* Sort .*\n.* Exchange hashpartitioning\(key#\d+, _piece#\d+, ", plan), plan
         found = after.where("key = 'busy'").orderBy("seq").collect()
         assert [r["n"] for r in found] == list(range(6000 * batch + 1, 6000 * batch + 6001))
+
+
+def test_saved_totals_leave_a_busy_key_in_many_tasks(spark, tmp_path):
+    """Also if the table of totals is too large to be sent to every task."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in conf}
+    df = spark.range(9000).selectExpr("IF(id % 3 > 0, 'busy', 'k' || id % 50) AS key", "id AS seq", "id % 7 - 3 AS v")
+    totals = CurrentTable(spark, str(tmp_path), "key")
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        for batch in (0, 1):
+            after = continued_totals(df, "key", ["seq"], totals, batch, ["n"], {"total": "v"}, {"top": "v"}, piece_rows=1000)
+            rows = after.withColumn("task", F.spark_partition_id()).where("key = 'busy'").orderBy("seq").collect()
+            assert len({r["task"] for r in rows}) > 2
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    values = [i % 7 - 3 for i in range(9000) if i % 3] * 2
+    expected = [*zip(range(1, 12001), accumulate(values), accumulate(values, max))]
+    assert [(r["n"], r["total"], r["top"]) for r in rows] == expected[6000:]
